@@ -34,34 +34,38 @@ def _bucket(score: Column, buckets: int) -> Column:
     return F.floor(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)) * buckets).cast("int")
 
 
-def auc_counts(
+def score_counts(
     cells: DataFrame,
     keys: Sequence[str],
     y: str = "y",
     score: str = "score",
-    buckets: int = DEFAULT_BUCKETS,
-    extras: Mapping[str, Column] | None = None,
     cell_sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Per group: ``P``, ``N``, ``U2`` (twice the Mann-Whitney count), plus
-
-    * ``extras``: sums of expressions over the per-score rows, which may use
-      the columns ``score``, ``_pos``, ``_neg`` and ``_oth`` (cells whose y is
-      neither 0 nor 1);
-    * ``cell_sums``: sums of cell-level expressions (losses, confusion
-      indicators), so one pass over the cells serves several metrics.
-
-    Cells must have non-NULL, non-NaN scores."""
-    keys = list(keys)
-    extras = dict(extras or {})
+    """Stage 1: per (group, score) counts ``_pos``, ``_neg``, ``_oth`` (cells
+    whose y is neither 0 nor 1) and ``_x_<name>`` sums of cell-level
+    expressions. Partial aggregation shrinks the cells map-side; the result
+    can also be merged across increments by summing."""
     cell_sums = dict(cell_sums or {})
-    per_score = cells.groupBy(*keys, F.col(score).alias("score")).agg(
+    return cells.groupBy(*keys, F.col(score).alias("score")).agg(
         F.count_if(F.col(y) == 1.0).alias("_pos"),
         F.count_if(F.col(y) == 0.0).alias("_neg"),
         F.count_if(~F.coalesce(F.col(y).isin(0.0, 1.0), F.lit(False))).alias("_oth"),
         *[F.sum(v).alias(f"_x_{k}") for k, v in cell_sums.items()],
     )
-    extras_names = list(extras) + list(cell_sums)
+
+
+def auc_from_score_counts(
+    per_score: DataFrame,
+    keys: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+    extras: Mapping[str, Column] | None = None,
+    sums: Sequence[str] = (),
+) -> DataFrame:
+    """Stages 2 and 3 over per-score counts: ``P``, ``N``, ``U2`` per group,
+    plus the ``extras`` (per-score expressions) and the carried ``sums``."""
+    keys = list(keys)
+    extras = dict(extras or {})
+    names = list(extras) + list(sums)
     per_score = per_score.withColumn("_b", _bucket(F.col("score"), buckets))
     below = Window.partitionBy(*keys, "_b").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     per_score = per_score.withColumn("_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
@@ -70,7 +74,7 @@ def auc_counts(
         F.sum(F.col("_pos") * (2 * F.col("_below") + F.col("_neg"))).alias("_u2"),
         F.sum("_pos").alias("_p"),
         F.sum("_neg").alias("_n"),
-        *[F.sum(f"_x_{k}").alias(f"_x_{k}") for k in extras_names],
+        *[F.sum(f"_x_{k}").alias(f"_x_{k}") for k in names],
     )
     lower = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_nlow", F.coalesce(F.sum("_n").over(lower), F.lit(0)))
@@ -78,10 +82,31 @@ def auc_counts(
         F.sum("_p").alias("P"),
         F.sum("_n").alias("N"),
         F.sum(F.col("_u2") + 2 * F.col("_p") * F.col("_nlow")).alias("U2"),
-        *[F.sum(f"_x_{k}").alias(k) for k in extras_names],
+        *[F.sum(f"_x_{k}").alias(k) for k in names],
     )
 
 
+def auc_counts(
+    cells: DataFrame,
+    keys: Sequence[str],
+    y: str = "y",
+    score: str = "score",
+    buckets: int = DEFAULT_BUCKETS,
+    extras: Mapping[str, Column] | None = None,
+    cell_sums: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Per group: ``P``, ``N``, ``U2`` (twice the Mann-Whitney count), plus
+
+    * ``extras``: sums of expressions over the per-score rows, which may use
+      the columns ``score``, ``_pos``, ``_neg`` and ``_oth``;
+    * ``cell_sums``: sums of cell-level expressions (losses, confusion
+      indicators), so one pass over the cells serves several metrics.
+
+    Cells must have non-NULL, non-NaN scores."""
+    per_score = score_counts(cells, keys, y, score, cell_sums)
+    return auc_from_score_counts(per_score, keys, buckets, extras, list(dict(cell_sums or {})))
+
+
 def auc_ratio(u2: Column, p: Column, n: Column) -> Column:
     """U / (P * N); NULL when a class is absent."""
     return F.when((p > 0) & (n > 0), u2.cast("double") / (F.lit(2.0) * p.cast("double") * n.cast("double")))

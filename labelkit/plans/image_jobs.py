@@ -155,3 +155,14 @@ def augment_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Augmented training tensors for every training image and epoch 0-9."""
     s = _train_stats(spark, data_dir)
     return im.augment_images(_train_images(spark, data_dir), s[:3], s[3:])
+
+
+def batch_infer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of a small fixed network over the evaluation tensors of every
+    decodable image, computed in batches of 64 on the executors."""
+    from labelkit.operators.inference import batch_infer as infer
+    from labelkit.operators.inference import pooled_projection_network
+
+    tensors = preprocess_images(spark, data_dir)
+    out = infer(tensors, pooled_projection_network(), "tensor", "scores", input_size=3 * 224 * 224)
+    return out.select("origin", "scores")

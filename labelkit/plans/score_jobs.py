@@ -546,3 +546,14 @@ def sample_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean over images of the padded AUC across each image's labels."""
     r = row_padded_auc(scored_rows(spark, data_dir)).where(F.col("m") > 0)
     return r.groupBy(*G).agg(F.count(F.lit(1)).alias("rows"), F.avg("row_auc").alias("auc"))
+
+
+def run_export_predictions(spark: SparkSession, data_dir: str, out_file: str, **kw) -> DataFrame:
+    """Write the export as one CSV file with the header SUBJECT_ID,MORTALITY
+    (or the caller's names), failing when ids and probabilities differ in
+    number."""
+    from labelkit.sources.writers import write_single_csv
+
+    df = export_predictions(spark, data_dir, **kw)
+    write_single_csv(spark, df, out_file, expect_unique=df.columns[0])
+    return df
