@@ -32,7 +32,8 @@ def dedup_scores(scores: DataFrame, key: Sequence[str] = SCORE_KEY, cluster_by:
     src = scores.repartition(cluster_by) if cluster_by else scores
     first = F.min(F.struct("logged_at", "batch_id", "scores")).alias("_c")
     rest = [c for c in SCORE_COLUMNS if c not in key and c in ("batch_id", "scores", "logged_at")]
-    return src.groupBy(*key).agg(first).select(*key, *[F.col(f"_c.{c}").alias(c) for c in rest])
+    out = src.groupBy(*key).agg(first).select(*key, *[F.col(f"_c.{c}").alias(c) for c in rest])
+    return out.select(*[c for c in SCORE_COLUMNS if c in out.columns])
 
 
 def target_table(manifest: DataFrame, holdout: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
