@@ -101,12 +101,18 @@ def cell_pairs(rows: DataFrame, n: int = len(LABELS)) -> Column:
     return F.filter(pairs, lambda c: is_finite(c["s"]))
 
 
-def with_row_loss(rows: DataFrame, n: int = len(LABELS)) -> DataFrame:
-    """Add ``m`` (finite cells) and ``loss_sum`` (summed cross-entropy of those
-    cells, soft targets included) to each wide row, inside the row."""
-    cells = cell_pairs(rows, n)
-    loss = F.aggregate(cells, F.lit(0.0), lambda acc, c: acc + bce(c["y"], c["s"]))
-    return rows.withColumn("_cells", cells).withColumn("m", F.size("_cells")).withColumn("loss_sum", loss).drop("_cells")
+def row_losses(rows: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
+    """Per wide row with at least one finite cell: ``m`` (finite cells) and
+    ``loss_sum`` (their summed cross-entropy, soft targets included).
+
+    Cells are generated in whole-stage code and summed per row key; the key
+    contains ``path``, on which scored rows are already hash-partitioned, so
+    this adds no exchange."""
+    keys = ["run_id", "epoch", "split", "batch_id", "path"]
+    cells = finite_cells(to_cells(rows, labels, keep=keys))
+    return cells.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("m"), F.sum(bce(F.col("y"), F.col("score"))).alias("loss_sum")
+    )
 
 
 def finite_cells(cells: DataFrame) -> DataFrame:

@@ -107,11 +107,10 @@ def nonfinite_scores(spark: SparkSession, data_dir: str, strict: bool = False) -
 
 def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean binary cross-entropy per run, epoch and split over finite cells,
-    soft targets included. Summed inside each wide row first, so the label
-    cells are never materialized."""
-    rows = sc.with_row_loss(scored_rows(spark, data_dir)).where(F.col("m") > 0)
-    return rows.groupBy(*G).agg(
-        F.sum("m").alias("n"), (F.sum("loss_sum") / F.sum("m")).alias("loss")
+    soft targets included."""
+    cells = sc.finite_cells(_cells(spark, data_dir))
+    return cells.groupBy(*G).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(bce(F.col("y"), F.col("score"))).alias("loss")
     )
 
 
@@ -183,7 +182,7 @@ def batch_padded_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_table(rows: DataFrame) -> DataFrame:
     """Per batch: rows with a finite cell, cross-entropy and padded macro AUC."""
-    loss = sc.with_row_loss(rows).where(F.col("m") > 0).groupBy(*GB).agg(
+    loss = sc.row_losses(rows).groupBy(*GB).agg(
         F.count(F.lit(1)).alias("rows"), (F.sum("loss_sum") / F.sum("m")).alias("loss")
     )
     auc = batch_padded_auc_table(sc.to_cells(rows)).groupBy(*GB).agg(F.avg("auc").alias("auc"))
