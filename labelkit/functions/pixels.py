@@ -74,9 +74,10 @@ def resize(rgb: np.ndarray, out_h: int, out_w: int, box: tuple[float, float, flo
 
 def to_tensor(rgb: np.ndarray, mean=(0.0, 0.0, 0.0), std=(1.0, 1.0, 1.0)) -> np.ndarray:
     """Channel-first float32 tensor of (p / 255 - mean_c) / std_c."""
-    x = rgb.astype(np.float32).transpose(2, 0, 1) / np.float32(255.0)
-    m = np.asarray(mean, dtype=np.float32).reshape(3, 1, 1)
-    s = np.asarray(std, dtype=np.float32).reshape(3, 1, 1)
+    # computed in double precision, rounded once to float32 at the end
+    x = rgb.astype(np.float64).transpose(2, 0, 1) / 255.0
+    m = np.asarray(mean, dtype=np.float64).reshape(3, 1, 1)
+    s = np.asarray(std, dtype=np.float64).reshape(3, 1, 1)
     return ((x - m) / s).astype(np.float32).ravel()
 
 

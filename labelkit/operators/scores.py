@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from labelkit.functions.numeric import bce, is_finite
 from labelkit.operators import policies
+from labelkit.operators.joins import broadcast_if_small
 from labelkit.vocab import LABELS
 
 SCORE_KEY = ("run_id", "epoch", "split", "path")
@@ -60,10 +61,17 @@ def scored_rows(
     """De-duplicated score rows that have a target row, with the target vector
     ``y`` (the run's policy applied to training targets; holdout labels as they
     are). Rows without a target are left out."""
-    dedup = dedup_scores(scores).withColumn("src", _src_of(F.col("split")))
+    dedup = dedup_scores(scores)
     targets = target_table(manifest, holdout, labels)
-    joined = dedup.join(targets, ["path", "src"], "inner")
-    fills = policies.run_fills(runs, labels)
+    # Join on the path alone: the de-duplicated scores are already
+    # hash-partitioned on it, so only the target side moves. The side check
+    # follows as a filter, written as a CASE predicate so that the optimizer
+    # does not turn it into a second join key.
+    side_ok = F.when(F.col("split") == "test", F.col("src") == "holdout").otherwise(F.col("src") == "manifest")
+    joined = dedup.join(targets, "path", "inner").where(side_ok)
+    # one row per run: broadcast after a size check, so the rows of a heavy
+    # run are never shuffled onto one task by run_id
+    fills = broadcast_if_small(policies.run_fills(runs, labels))
     joined = joined.join(fills, "run_id", "left")
     y = F.when(
         F.col("src") == "holdout", F.col("raw")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from labelkit.functions.paths import patient_of, study_of
 from labelkit.operators import policies, splits
+from labelkit.operators.joins import broadcast_if_small
 from labelkit.sources.tables import MANIFEST_SCHEMA, read_table
 from labelkit.vocab import (
     DEFAULT_IMPLICIT,
@@ -202,7 +203,7 @@ def apply_run_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     count times the vocabulary, so it is broadcast and joined on the label;
     the output is inherently rows x runs x labels."""
     long, fills = _long_targets(spark, data_dir)
-    joined = long.join(F.broadcast(fills), "label")
+    joined = long.join(broadcast_if_small(fills), "label")
     target = policies.policy_target(F.col("raw"), F.col("fill_implicit"), F.col("fill_uncertain"))
     return joined.select("run_id", "path", "label", "raw", target.alias("target"))
 
@@ -213,7 +214,7 @@ def policy_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     value), so the per-run work is independent of the manifest size."""
     long, fills = _long_targets(spark, data_dir)
     counts = long.groupBy("label", "raw").agg(F.count(F.lit(1)).alias("_n"))
-    joined = counts.join(F.broadcast(fills), "label")
+    joined = counts.join(broadcast_if_small(fills), "label")
     t = policies.policy_target(F.col("raw"), F.col("fill_implicit"), F.col("fill_uncertain"))
     agg = joined.withColumn("_t", t).groupBy("run_id", "label").agg(
         F.sum("_n").alias("n"),

@@ -26,16 +26,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "label
     )
 
 
+_FALLBACK_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at storage every executor reaches. When it
-    is unset (a local test session) a fresh temporary folder is taken and
-    recorded in the session, so later calls agree."""
+    On a cluster this setting points at storage every executor reaches, and it
+    is only read here. When it is unset (a local development session), one
+    scratch folder is taken per application and remembered, and it becomes the
+    context's checkpoint folder."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf
-    path = tempfile.mkdtemp(prefix="labelkit-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    app = spark.sparkContext.applicationId
+    if app not in _FALLBACK_ROOTS:
+        path = tempfile.mkdtemp(prefix="labelkit-ckpt-")
+        spark.sparkContext.setCheckpointDir(path)
+        _FALLBACK_ROOTS[app] = path
+    return _FALLBACK_ROOTS[app]

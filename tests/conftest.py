@@ -7,14 +7,11 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     from labelkit.session import local_session
 
     s = local_session()
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        path = str(tmp_path_factory.mktemp("checkpoints"))
-        s.conf.set("spark.checkpoint.dir", path)
     yield s
 
 
