@@ -171,3 +171,11 @@ def padded_auc(cells: DataFrame, keys: Sequence[str], buckets: int = 64) -> Data
         F.lit(2.0) * (F.col("P") + 1).cast("double") * (F.col("N") + 1).cast("double")
     ) * (n + 2).cast("double") / n.cast("double")
     return c.where(n > 0).select(*keys, n.alias("n"), auc.alias("auc"))
+
+
+def soft_as_hit(cells: DataFrame, y: str = "y", score: str = "score") -> DataFrame:
+    """Replace each soft cell by a confident hit: y = 1, score = 1."""
+    hard = F.coalesce(F.col(y).isin(0.0, 1.0), F.lit(False))
+    return cells.withColumns(
+        {y: F.when(hard, F.col(y)).otherwise(F.lit(1.0)), score: F.when(hard, F.col(score)).otherwise(F.lit(1.0))}
+    )

@@ -362,3 +362,19 @@ def augment_images(
         return size, size, pixels.to_tensor(rgb, mean, std)
 
     return src.mapInArrow(_tensor_batches(make, extra=[("epoch", pa.int32())]), schema)
+
+
+def resolve_paths(df: DataFrame, root: str, path: str = "path", name: str = "file") -> DataFrame:
+    """Prefix each relative path with the data root."""
+    return df.withColumn(name, F.concat(F.lit(root), F.col(path)))
+
+
+def attach_images(listed: DataFrame, images: DataFrame, root: str = IMAGE_PREFIX, path: str = "path") -> tuple[DataFrame, DataFrame]:
+    """Pair listed rows with their decodable image (origin ``root`` + path).
+    Returns (rows with image columns, listed rows without a decodable
+    image). Copies of an image are collapsed first; the join shuffles both
+    sides on the path, so neither needs to fit in memory."""
+    files = unique_images(decodable(images)).withColumn(path, strip_prefix("origin", root))
+    with_image = listed.join(files, path, "inner")
+    missing = listed.join(files.select(path), path, "left_anti")
+    return with_image, missing

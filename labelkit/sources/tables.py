@@ -151,3 +151,19 @@ def read_channel_stats(spark: SparkSession, path: str) -> DataFrame:
         [T.StructField(n, T.DoubleType()) for n in ("mean_R", "mean_G", "mean_B", "std_R", "std_G", "std_B")]
     )
     return spark.read.csv(path, schema=schema, ignoreLeadingWhiteSpace=True, mode="FAILFAST")
+
+
+def read_images(spark: SparkSession, path: str, drop_invalid: bool = True, root: str | None = None) -> DataFrame:
+    """Decode every image file under ``path`` (a folder or glob) with Spark's
+    image source, flattened to origin, height, width, nChannels, mode, data.
+    Without ``drop_invalid`` an undecodable file is a row with height -1.
+    With ``root``, origins are made relative to it (the source reports
+    ``file:///...`` URIs)."""
+    from pyspark.sql import functions as F
+
+    df = spark.read.format("image").option("dropInvalid", drop_invalid).load(path).select("image.*")
+    if root is not None:
+        from labelkit.functions.paths import strip_prefix
+
+        df = df.withColumn("origin", strip_prefix("origin", root))
+    return df
