@@ -154,7 +154,7 @@ def soft_as_miss(cells: DataFrame, y: str = "y", score: str = "score") -> DataFr
     )
 
 
-def padded_auc(cells: DataFrame, keys: Sequence[str], buckets: int = 64) -> DataFrame:
+def padded_auc(cells: DataFrame, keys: Sequence[str], buckets: int = 16) -> DataFrame:
     """The padded batch AUC: soft cells as confident misses, two sentinel
     cells (y=0, score=1) and (y=1, score=0) added, AUC over the n + 2 cells,
     times (n + 2) / n. The sentinels enter in closed form."""

@@ -81,18 +81,15 @@ def scored_rows(
 
 def to_cells(rows: DataFrame, labels: Sequence[str] = LABELS, keep: Sequence[str] = ("run_id", "epoch", "split", "batch_id", "path")) -> DataFrame:
     """Wide score rows to one cell per label: (keep..., label, y, score).
-    ``score`` is NULL when the vector is NULL; NaN stays NaN."""
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("label"),
-                F.try_element_at(F.col("y"), F.lit(j + 1)).alias("y"),
-                F.try_element_at(F.col("scores"), F.lit(j + 1)).alias("score"),
-            )
-            for j, name in enumerate(labels)
-        ]
-    )
-    return rows.select(*keep, F.inline(cells))
+    ``score`` is NULL when the vector is NULL; NaN stays NaN. Vectors are cut
+    or padded to the vocabulary length, so every row gives one cell per
+    label."""
+    n = len(labels)
+    names = F.array(*[F.lit(name) for name in labels])
+    nulls = F.array_repeat(F.lit(None).cast("double"), n)
+    y = F.slice(F.coalesce(F.col("y"), nulls), 1, n)
+    s = F.slice(F.coalesce(F.col("scores"), nulls), 1, n)
+    return rows.select(*keep, F.inline(F.arrays_zip(names.alias("label"), y.alias("y"), s.alias("score"))))
 
 
 def cell_pairs(rows: DataFrame, n: int = len(LABELS)) -> Column:

@@ -501,44 +501,53 @@ def approx_patient_counts(spark: SparkSession, data_dir: str, rsd: float = 0.005
 # --- per-image AUC ----------------------------------------------------------
 
 
-def row_padded_auc(rows: DataFrame) -> DataFrame:
-    """Per wide row, the padded AUC across its labels, computed inside the row
-    with array functions (at most labels^2 comparisons, no shuffle): soft
-    cells as confident misses, sentinels (0, 1) and (1, 0) added, rescaled by
-    (m + 2) / m. Adds ``m`` and ``row_auc``."""
-
-    def hard(v):
-        return F.coalesce(v.isin(0.0, 1.0), F.lit(False))
-
-    cells = F.transform(
-        sc.cell_pairs(rows),
-        lambda c: F.struct(
-            F.when(hard(c["y"]), c["y"]).otherwise(F.lit(0.0)).alias("y"),
-            F.when(hard(c["y"]), c["s"]).otherwise(F.lit(1.0)).alias("s"),
-        ),
-    )
-    r = rows.withColumn("_c", cells)
-    c = F.col("_c")
-
-    def pair(a, b):
-        return F.when(
-            (a["y"] == 1.0) & (b["y"] == 0.0),
-            F.when(a["s"] > b["s"], F.lit(2.0)).when(a["s"] == b["s"], F.lit(1.0)).otherwise(F.lit(0.0)),
-        ).otherwise(F.lit(0.0))
-
-    u2 = F.aggregate(c, F.lit(0.0), lambda acc, a: acc + F.aggregate(c, F.lit(0.0), lambda acc2, b: acc2 + pair(a, b)))
-    pad2 = F.aggregate(
-        c,
-        F.lit(0.0),
-        lambda acc, a: acc
-        + F.when(a["y"] == 1.0, F.when(a["s"] > 1.0, 2.0).when(a["s"] == 1.0, 1.0).otherwise(0.0)).otherwise(
-            F.when(a["s"] < 0.0, 2.0).when(a["s"] == 0.0, 1.0).otherwise(0.0)
-        ),
-    )
-    pos = F.size(F.filter(c, lambda a: a["y"] == 1.0))
-    m = F.size(c)
-    auc = (u2 + pad2) / (F.lit(2.0) * (pos + 1) * (m - pos + 1)) * (m + 2) / m
-    return r.withColumn("m", m).withColumn("row_auc", F.when(m > 0, auc)).drop("_c")
+def _fixed(col: str, n: int):
+    """The array column padded with NULLs and cut to exactly ``n`` elements
+    (a NULL array becomes n NULLs)."""
+    nulls = F.array_repeat(F.lit(None).cast("double"), n)
+    return F.slice(F.concat(F.coalesce(F.col(col), nulls), nulls), 1, n)
+
+
+def _row_auc_batches(n: int):
+    import numpy as np
+    import pyarrow as pa
+
+    def matrix(col, k):
+        return col.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(k, n)
+
+    def run(batches):
+        for b in batches:
+            k = b.num_rows
+            Y, S = matrix(b.column("y"), k), matrix(b.column("scores"), k)
+            finite = ~np.isnan(S)
+            hard = (Y == 0.0) | (Y == 1.0)
+            y = np.where(hard, Y, 0.0)
+            s = np.where(hard, S, 1.0)
+            pos, neg = finite & (y == 1.0), finite & (y == 0.0)
+            m = finite.sum(1)
+            a, c = s[:, :, None], s[:, None, :]
+            u2 = ((pos[:, :, None] & neg[:, None, :]) * (2 * (a > c) + (a == c))).sum((1, 2))
+            pad2 = (pos * (2 * (s > 1.0) + (s == 1.0))).sum(1) + (neg * (2 * (s < 0.0) + (s == 0.0))).sum(1)
+            p, q = pos.sum(1), neg.sum(1)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                auc = (u2 + pad2) / (2.0 * (p + 1) * (q + 1)) * (m + 2) / m
+            auc = np.where(m > 0, auc, np.nan)
+            yield pa.RecordBatch.from_arrays(
+                [b.column("run_id"), b.column("epoch"), b.column("split"), pa.array(m.astype(np.int64)), pa.array(auc)],
+                names=["run_id", "epoch", "split", "m", "row_auc"],
+            )
+
+    return run
+
+
+def row_padded_auc(rows: DataFrame, n: int = len(LABELS)) -> DataFrame:
+    """Per wide row, ``m`` (finite cells) and ``row_auc``: the padded AUC
+    across its labels (soft cells as confident misses, sentinels (0, 1) and
+    (1, 0) added, rescaled by (m + 2) / m). Each Arrow batch of rows is
+    compared label against label in NumPy, with no shuffle."""
+    src = rows.select("run_id", "epoch", "split", _fixed("y", n).alias("y"), _fixed("scores", n).alias("scores"))
+    schema = "run_id bigint, epoch int, split string, m bigint, row_auc double"
+    return src.mapInArrow(_row_auc_batches(n), schema)
 
 
 def sample_auc(spark: SparkSession, data_dir: str) -> DataFrame:
