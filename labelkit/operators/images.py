@@ -162,9 +162,15 @@ TENSOR_SCHEMA = T.StructType(
 )
 
 
-def _tensor_batches(make: Callable[[dict], tuple[int, int, np.ndarray]], extra: Sequence[tuple[str, pa.DataType]] = ()):
-    """Arrow function emitting (origin, [extra...], height, width, tensor)."""
-    fields = [("origin", pa.string()), *extra, ("height", pa.int32()), ("width", pa.int32()), ("tensor", pa.list_(pa.float32()))]
+def _tensor_batches(
+    make: Callable[[dict], tuple[int, int, np.ndarray]],
+    extra: Sequence[tuple[str, pa.DataType]] = (),
+    as_bytes: bool = False,
+):
+    """Arrow function emitting (origin, [extra...], height, width, tensor);
+    with ``as_bytes`` the tensor is packed little-endian float32 bytes."""
+    tensor_type = pa.binary() if as_bytes else pa.list_(pa.float32())
+    fields = [("origin", pa.string()), *extra, ("height", pa.int32()), ("width", pa.int32()), ("tensor", tensor_type)]
     arrow = pa.schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,11 +188,11 @@ def _tensor_batches(make: Callable[[dict], tuple[int, int, np.ndarray]], extra:
             values = np.concatenate(tensors) if tensors else np.zeros(0, dtype=np.float32)
             cols = [pa.array([r["origin"] for r in rows], pa.string())]
             cols += [pa.array([r[name] for r in rows], typ) for name, typ in extra]
-            cols += [
-                pa.array(heights, pa.int32()),
-                pa.array(widths, pa.int32()),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.float32())),
-            ]
+            if as_bytes:
+                tensor = pa.array([t.astype("<f4").tobytes() for t in tensors], pa.binary())
+            else:
+                tensor = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.float32()))
+            cols += [pa.array(heights, pa.int32()), pa.array(widths, pa.int32()), tensor]
             yield pa.RecordBatch.from_arrays(cols, schema=arrow)
 
     return run
@@ -343,12 +349,19 @@ def augment_images(
     """Training chain per image and epoch, in one Arrow pass: RGB, resize,
     random flip, then with probability one half both colour jitter and a
     random resized crop, tensor, normalize. Draws come from seeded hashes of
-    (epoch, origin), so every epoch differs and reruns repeat exactly."""
+    (epoch, origin), so every epoch differs and reruns repeat exactly. The
+    tensor (3 x size x size, channel first) is packed as little-endian float32
+    bytes, the compact layout for training input (one row per image and
+    epoch)."""
     mean, std = tuple(float(v) for v in mean), tuple(float(v) for v in std)
     src = with_flip_flags(unique_images(decodable(images)).select(*IMAGE_COLS), epochs, seed)
     src = src.withColumn("_apply", seeded_hash(seed, F.col("epoch"), F.lit("apply"), F.col("origin")) < F.lit(2**31))
     src = src.withColumn("_rs", seeded_hash(seed, F.col("epoch"), F.lit("draw"), F.col("origin")))
-    schema = T.StructType([T.StructField("origin", T.StringType()), T.StructField("epoch", T.IntegerType())] + TENSOR_SCHEMA.fields[1:])
+    schema = T.StructType(
+        [T.StructField("origin", T.StringType()), T.StructField("epoch", T.IntegerType())]
+        + TENSOR_SCHEMA.fields[1:3]
+        + [T.StructField("tensor", T.BinaryType())]
+    )
 
     def make(row):
         rgb = pixels.resize(pixels.decode_rgb(row["data"], row["height"], row["width"], row["nChannels"]), size, size)
@@ -361,7 +374,7 @@ def augment_images(
             rgb = pixels.resize(rgb, size, size, pixels.crop_box(size, size, rng))
         return size, size, pixels.to_tensor(rgb, mean, std)
 
-    return src.mapInArrow(_tensor_batches(make, extra=[("epoch", pa.int32())]), schema)
+    return src.mapInArrow(_tensor_batches(make, extra=[("epoch", pa.int32())], as_bytes=True), schema)
 
 
 def resolve_paths(df: DataFrame, root: str, path: str = "path", name: str = "file") -> DataFrame:
@@ -378,3 +391,8 @@ def attach_images(listed: DataFrame, images: DataFrame, root: str = IMAGE_PREFIX
     with_image = listed.join(files, path, "inner")
     missing = listed.join(files.select(path), path, "left_anti")
     return with_image, missing
+
+
+def unpack_tensor(data: bytes) -> np.ndarray:
+    """The float32 values of a packed tensor."""
+    return np.frombuffer(data, dtype="<f4")

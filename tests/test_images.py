@@ -105,4 +105,22 @@ def test_augment_repeats_for_seed(spark):
     a = im.augment_images(_images(spark), (0.5,) * 3, (0.2,) * 3, epochs=[0, 1], size=8).orderBy("origin", "epoch").collect()
     b = im.augment_images(_images(spark), (0.5,) * 3, (0.2,) * 3, epochs=[0, 1], size=8).orderBy("origin", "epoch").collect()
     assert [r["tensor"] for r in a] == [r["tensor"] for r in b]
-    assert all(len(r["tensor"]) == 3 * 8 * 8 for r in a)
+    assert all(im.unpack_tensor(r["tensor"]).size == 3 * 8 * 8 for r in a)
+
+
+def test_augment_without_draws_equals_preprocess(spark):
+    """An epoch whose hashes pick neither flip nor jitter/crop gives exactly
+    the evaluation tensor."""
+    mean, std = (0.5, 0.4, 0.3), (0.2, 0.25, 0.3)
+    aug = im.augment_images(_images(spark), mean, std, epochs=range(12), size=8)
+    flags = im.with_flip_flags(im.unique_images(im.decodable(_images(spark))), range(12))
+    from labelkit.functions.hashing import seeded_hash
+    from pyspark.sql import functions as F
+
+    plain = flags.where(~F.col("flipped") & (seeded_hash("6250", F.col("epoch"), F.lit("apply"), F.col("origin")) >= F.lit(2**31)))
+    keys = {(r["origin"], r["epoch"]) for r in plain.select("origin", "epoch").collect()}
+    assert keys, "no epoch without augmentation among the draws"
+    pre = {r["origin"]: np.array(r["tensor"], dtype=np.float32) for r in im.preprocess_images(_images(spark), mean, std, size=8).collect()}
+    for r in aug.collect():
+        if (r["origin"], r["epoch"]) in keys:
+            assert np.array_equal(im.unpack_tensor(r["tensor"]), pre[r["origin"]])

@@ -140,3 +140,10 @@ def test_run_fill_overrides_last_wins(spark):
     f = {r["run_id"]: r for r in policies.run_fills(runs).collect()}
     assert f[1]["fill_implicit"][2] == 0.3 and f[1]["fill_uncertain"][2] == 0.4
     assert f[1]["fill_implicit"][0] == 0.0 and f[2]["fill_uncertain"][5] == 1.0
+
+
+def test_strict_nonfinite_fails(spark, sf001):
+    ok = score_jobs.nonfinite_scores(spark, sf001)
+    assert ok.where(~F.col("finite")).count() > 0  # the diverged run
+    with pytest.raises(Exception, match="non-finite scores"):
+        score_jobs.nonfinite_scores(spark, sf001, strict=True).collect()
