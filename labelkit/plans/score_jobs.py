@@ -473,19 +473,26 @@ def export_predictions(
 # --- estimates ------------------------------------------------------------
 
 
-def approx_label_auc(spark: SparkSession, data_dir: str, bins: int = 4096) -> DataFrame:
-    """AUC from a per-group histogram of ``bins`` equal score bins, pairs in
-    one bin counted as ties. Counts are exact; the error is at most half the
-    share of pairs that share a bin."""
+def approx_label_auc(spark: SparkSession, data_dir: str, bins: int = 4096, rel_tol: float = 0.01) -> DataFrame:
+    """AUC from per-group histograms of ``bins`` equal score bins, pairs in one
+    bin counted as ties; counts are exact.
+
+    Binning can only err on cross-class pairs that share a bin, so each group
+    carries the bound ``0.5 * shared pairs / (P * N)``. Groups whose bound
+    could exceed ``rel_tol`` of the value (in practice small groups) are
+    recomputed exactly from their cells; large groups keep the cheap
+    estimate."""
     cells = sc.hard_cells(_cells(spark, data_dir))
     binned = cells.withColumn("score", F.floor(F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)) * bins))
-    c = aucs.auc_counts(binned, GL, buckets=1)
-    return c.select(
-        *GL,
-        F.col("P").alias("positives"),
-        F.col("N").alias("negatives"),
-        aucs.auc_ratio(F.col("U2"), F.col("P"), F.col("N")).alias("auc"),
-    )
+    c = aucs.auc_counts(binned, GL, buckets=1, extras={"shared": F.col("_pos") * F.col("_neg")})
+    est = aucs.auc_ratio(F.col("U2"), F.col("P"), F.col("N"))
+    bound = F.try_divide(F.col("shared").cast("double"), F.lit(2.0) * F.col("P") * F.col("N"))
+    c = c.withColumn("auc", est).withColumn("_exact", F.coalesce(bound * (1 + rel_tol) > rel_tol * est, F.lit(False)))
+    cheap = c.where(~F.col("_exact")).select(*GL, F.col("P").alias("positives"), F.col("N").alias("negatives"), "auc")
+    redo = c.where(F.col("_exact")).select(*GL)
+    cond = [cells[k].eqNullSafe(redo[k]) for k in GL]
+    exact = aucs.exact_auc(cells.join(redo, cond, "left_semi"), GL)
+    return cheap.unionByName(exact)
 
 
 def approx_patient_counts(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
