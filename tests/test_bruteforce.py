@@ -199,3 +199,47 @@ def test_fit_heads_reach_the_minimum(spark, sf001, tables):
         # first-order optimality, relative to the loss scale
         grad = Xtr.T @ (p - Y[:, i]) / len(Xtr)
         assert np.max(np.abs(grad)) < 1e-4
+
+
+def _newton(X, y, l2, iters=60):
+    w = np.zeros(X.shape[1])
+    pen = np.eye(X.shape[1])
+    pen[-1, -1] = 0.0
+    for _ in range(iters):
+        p = 1 / (1 + np.exp(-(X @ w)))
+        g = X.T @ (p - y) / len(X) + l2 * pen @ w
+        H = (X * (p * (1 - p))[:, None]).T @ X / len(X) + l2 * pen + 1e-10 * np.eye(len(w))
+        step = np.linalg.solve(H, g)
+        w = w - step
+        if np.max(np.abs(step)) < 1e-12:
+            break
+    return w
+
+
+def test_compare_policies_matches_numpy(spark, sf001, tables):
+    j, X, raw = _samples(tables)
+    tr, va = (j.split == "train").to_numpy(), (j.split == "valid").to_numpy()
+    runs = pd.read_parquet(os.path.join(sf001, "training_runs.parquet"))
+    got = {(r["run_id"], r["label"]): r for r in model_jobs.compare_policies(spark, sf001).collect()}
+    checked = 0
+    for _, run in runs.iterrows():
+        overrides = {}
+        for o in run["label_overrides"] if run["label_overrides"] is not None else []:
+            overrides[o["label"]] = (o["implicit_fill"], o["uncertain_fill"])
+        for i, lab in enumerate(LABELS):
+            imp, unc = overrides.get(lab, (run["implicit_fill"], run["uncertain_fill"]))
+            y = _policy(raw[tr, i : i + 1], imp, unc)[:, 0]
+            w = _newton(X[tr], y, run["weight_decay"])
+            yv = raw[va, i]
+            hard = (yv == 0) | (yv == 1)
+            a = _auc(yv[hard], X[va][hard] @ w)
+            r = got[(run["run_id"], lab)]
+            assert r["n_valid"] == hard.sum()
+            assert (r["auc"] is None) == (a is None)
+            train_loss = _bce(y, 1 / (1 + np.exp(-(X[tr] @ w)))).mean()
+            # a separable label without weight decay has no minimizer: its
+            # ranking depends on where any solver stops, so it is not compared
+            if a is not None and (run["weight_decay"] > 0 or train_loss > 1e-6):
+                assert r["auc"] == pytest.approx(a, abs=1e-6)
+                checked += 1
+    assert checked > 200
