@@ -115,3 +115,31 @@ def test_merge_is_idempotent_and_order_free(spark, sf0001, tmp_path):
     ra = norm(a)
     assert ra == norm(a2) == norm(b)
     assert ra == norm(score_jobs.merge_scores(spark, sf0001))
+
+
+def test_alerts_match_earliest_bad_row(spark, odd, tmp_path):
+    import numpy as np
+    import pandas as pd
+
+    s = pd.read_parquet(os.path.join(odd, "scores.parquet"))
+    bad = s[s.scores.map(lambda v: v is None or bool(np.isnan(np.asarray(v, dtype=np.float64)).any()))]
+    bad = bad.sort_values(["logged_at", "batch_id", "path"])
+    want = {}
+    for run_id, g in bad.groupby("run_id"):
+        first = g.iloc[0]
+        want[run_id] = (None if pd.isna(first.epoch) else int(first.epoch), first.split, int(first.batch_id), len(g))
+    incs = _increments(spark, odd, str(tmp_path / "incs"), parts=3)
+    src = str(tmp_path / "stream")
+    _stage(incs, src)
+    state = str(tmp_path / "a")
+    live._run(live.start_live_nonfinite_alerts(spark, src, state, max_files_per_trigger=1))
+    got = {r["run_id"]: r for r in live.latest_per_run(spark, os.path.join(state, "parts"), "state", live._ALERT).collect()}
+    assert set(got) == set(want)
+    # every bad row the stream saw, the replayed increment's copies included
+    staged = pd.concat([pd.read_parquet(os.path.join(src, f)) for f in os.listdir(src) if f.endswith(".parquet")])
+    seen = staged[staged.scores.map(lambda v: v is None or bool(np.isnan(np.asarray(v, dtype=np.float64)).any()))]
+    counts = seen.groupby("run_id").size()
+    for run_id, (epoch, split, batch_id, _) in want.items():
+        r = got[run_id]
+        assert (r["epoch"], r["split"], r["batch_id"]) == (epoch, split, batch_id)
+        assert r["bad_rows"] == counts[run_id]
