@@ -149,6 +149,7 @@ def label_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def macro_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted mean of the per-label F1 values per run, epoch and split."""
     return label_f1(spark, data_dir).groupBy(*G).agg(F.count(F.lit(1)).alias("labels"), F.avg("f1").alias("f1"))
 
 
