@@ -60,10 +60,11 @@ def test_live_epoch_metrics_increments_and_restart(spark, sf0001, tmp_path):
     state = str(tmp_path / "state")
     m, h, r = (read_table(spark, sf0001, t) for t in ("manifest", "holdout", "training_runs"))
     _stage(incs[:2], src)
-    live._run(live.start_live_epoch_metrics(spark, src, m, h, r, state, max_files_per_trigger=1))
+    live._run(live.start_live_epoch_metrics(spark, src, m, h, r, state, max_files_per_trigger=1, compact_every=2))
     # stopped here; more increments land, including a replay, then restart
     _stage(incs[2:], src)
-    live._run(live.start_live_epoch_metrics(spark, src, m, h, r, state, max_files_per_trigger=1))
+    live._run(live.start_live_epoch_metrics(spark, src, m, h, r, state, max_files_per_trigger=1, compact_every=2))
+    assert os.path.isdir(os.path.join(state, "parts", "auc_base"))
     got = _rows(live.live_epoch_metrics_result(spark, state), ["run_id", "epoch", "split"])
     ce = score_jobs.cross_entropy(spark, sf0001)
     ma = score_jobs.macro_auc(spark, sf0001)
