@@ -573,3 +573,36 @@ def run_export_predictions(spark: SparkSession, data_dir: str, out_file: str, **
     df = export_predictions(spark, data_dir, **kw)
     write_single_csv(spark, df, out_file, expect_unique=df.columns[0])
     return df
+
+
+# --- study level ---------------------------------------------------------------
+
+
+def study_of_path(path: str = "path"):
+    """The study a view belongs to: the path up to its fourth segment
+    (root/side/patient/study), NULL when the path is shorter."""
+    parts = F.split(F.col(path), "/", -1)
+    return F.when(F.size(parts) >= 5, F.concat_ws("/", F.slice(parts, 1, 4)))
+
+
+def study_level_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC per run, epoch, split and label over studies instead of
+    images: views of one study share their labels, so each study is scored by
+    the highest score among its views (finite scores only) and its target is
+    the views' common target (the highest, if they disagree). Cells with a
+    target other than 0 or 1 are left out, ties count one half."""
+    cells = sc.finite_cells(_cells(spark, data_dir)).withColumn("study", study_of_path("path"))
+    per_study = (
+        cells.where(F.col("study").isNotNull())
+        .groupBy(*G, "label", "study")
+        .agg(F.max("score").alias("score"), F.max("y").alias("y"), F.count(F.lit(1)).alias("views"))
+    )
+    hard = per_study.where(F.col("y").isin(0.0, 1.0))
+    c = aucs.auc_counts(hard, GL, cell_sums={"views": F.col("views")})
+    return c.select(
+        *GL,
+        F.col("P").alias("positive_studies"),
+        F.col("N").alias("negative_studies"),
+        F.col("views").cast("bigint").alias("views"),
+        aucs.auc_ratio(F.col("U2"), F.col("P"), F.col("N")).alias("auc"),
+    )
