@@ -606,3 +606,18 @@ def study_level_auc(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("views").cast("bigint").alias("views"),
         aucs.auc_ratio(F.col("U2"), F.col("P"), F.col("N")).alias("auc"),
     )
+
+
+def calibration_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Reliability table per run, epoch, split and label: scores cut into
+    ``bins`` equal bins on [0, 1] (a score of exactly 1 joins the top bin),
+    with the cell count, the mean score and the observed share of positives
+    over cells whose target is 0 or 1. A calibrated model has mean score close
+    to the positive rate in every bin."""
+    cells = sc.hard_cells(_cells(spark, data_dir))
+    b = F.least(F.floor(F.greatest(F.col("score"), F.lit(0.0)) * bins), F.lit(bins - 1)).cast("int")
+    return cells.withColumn("bin", b).groupBy(*GL, "bin").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("score").alias("mean_score"),
+        F.avg("y").alias("positive_rate"),
+    )
