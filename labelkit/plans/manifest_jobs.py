@@ -239,3 +239,23 @@ def assign_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     into full batches of 64."""
     train = label_policy_split(spark, data_dir).where(F.col("split") == "train").select("path")
     return splits.assign_batches(train, epochs=range(10), batch_size=64).select("epoch", "path", "batch")
+
+
+def label_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pair of findings, how many manifest rows (repeats included)
+    are positive for both, for each alone, and the lift: both * rows /
+    (first * second), NULL when either never occurs. One aggregate over the
+    wide table; the pairs come from the fixed vocabulary, not from the data."""
+    m = read_table(spark, data_dir, "manifest")
+    pairs = [(a, b) for i, a in enumerate(LABELS) for b in LABELS[i + 1 :]]
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs += [F.count_if(F.col(c) == 1.0).alias(f"{c}__pos") for c in LABELS]
+    aggs += [F.count_if((F.col(a) == 1.0) & (F.col(b) == 1.0)).alias(f"{a}__{b}") for a, b in pairs]
+    wide = m.agg(*aggs)
+    stacked = F.stack(
+        F.lit(len(pairs)),
+        *[x for a, b in pairs for x in (F.lit(a), F.lit(b), F.col(f"{a}__{b}"), F.col(f"{a}__pos"), F.col(f"{b}__pos"))],
+    )
+    out = wide.select("_rows", stacked.alias("label_a", "label_b", "both", "a_positive", "b_positive"))
+    lift = F.try_divide(F.col("both") * F.col("_rows"), (F.col("a_positive") * F.col("b_positive")).cast("double"))
+    return out.select("label_a", "label_b", "both", "a_positive", "b_positive", lift.alias("lift"))
