@@ -92,20 +92,6 @@ def to_cells(rows: DataFrame, labels: Sequence[str] = LABELS, keep: Sequence[str
     return rows.select(*keep, F.inline(F.arrays_zip(names.alias("label"), y.alias("y"), s.alias("score"))))
 
 
-def cell_pairs(rows: DataFrame, n: int = len(LABELS)) -> Column:
-    """Per wide row, the array of finite (y, score) cells."""
-    pairs = F.array(
-        *[
-            F.struct(
-                F.try_element_at(F.col("y"), F.lit(j + 1)).alias("y"),
-                F.try_element_at(F.col("scores"), F.lit(j + 1)).alias("s"),
-            )
-            for j in range(n)
-        ]
-    )
-    return F.filter(pairs, lambda c: is_finite(c["s"]))
-
-
 def row_losses(rows: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """Per wide row with at least one finite cell: ``m`` (finite cells) and
     ``loss_sum`` (their summed cross-entropy, soft targets included).

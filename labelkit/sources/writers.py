@@ -28,7 +28,3 @@ def write_single_csv(spark: SparkSession, df: DataFrame, out_file: str, expect_u
         raise OSError(f"expected one part file in {tmp}")
     files.rename(spark, os.path.join(tmp, parts[0]), out_file)
 
-
-def write_text_line(df: DataFrame, out_dir: str) -> None:
-    """Write a one-column DataFrame of text lines (one row) to ``out_dir``."""
-    df.coalesce(1).write.mode("overwrite").text(out_dir)

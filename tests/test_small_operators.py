@@ -71,3 +71,47 @@ def test_read_images_png(spark, tmp_path):
     assert rows["img/bad.png"]["height"] == -1
     m = {r["channel"]: r["mean"] for r in images.image_moments(df).collect()}
     assert m["R"] == pytest.approx(111.75)
+
+
+def test_manifest_csv_round_trip(spark, sf0001, tmp_path):
+    from labelkit.sources.tables import read_manifest_csv, read_table
+
+    m = read_table(spark, sf0001, "manifest")
+    m.write.option("header", True).csv(str(tmp_path / "m"))
+    back = read_manifest_csv(spark, str(tmp_path / "m"))
+    assert back.schema == m.schema
+    def key(r):
+        return repr(tuple(r))  # NULL and NaN compare by their text
+    assert sorted(map(key, back.collect())) == sorted(map(key, m.collect()))
+
+
+def test_fill_then_map_equals_policy(spark):
+    from labelkit.operators import policies
+    from labelkit.sources.tables import MANIFEST_SCHEMA
+    from labelkit.vocab import LABELS
+
+    rows = [("p", "M", 1, "Frontal", "AP", *([None, -1.0, 0.0, 1.0] * 4)[: len(LABELS)])]
+    df = spark.createDataFrame(rows, MANIFEST_SCHEMA)
+    a = policies.map_uncertain(policies.fill_implicit(df, 0.33), 0.66).first()
+    b = policies.apply_policy(df, 0.33, 0.66).first()
+    assert a == b
+    # a second application changes nothing when the fills are hard values
+    once = policies.apply_policy(df, 0.0, 1.0)
+    assert policies.apply_policy(once, 0.0, 1.0).first() == once.first()
+
+
+def test_rows_for_groups(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "patient string, v int")
+    groups = spark.createDataFrame([("a",)], "patient string")
+    assert sorted(r["v"] for r in splits.rows_for_groups(df, groups).collect()) == [1, 3]
+
+
+def test_heads_round_trip(spark, tmp_path):
+    import numpy as np
+
+    from labelkit.operators import heads as hd
+    from labelkit.vocab import LABELS
+
+    W = np.arange(len(LABELS) * 4, dtype=float).reshape(len(LABELS), 4)
+    hd.save_heads(hd.heads_frame(spark, W), str(tmp_path / "h"))
+    assert np.array_equal(hd.heads_matrix(hd.load_heads(spark, str(tmp_path / "h")).collect()), W)
