@@ -115,3 +115,13 @@ def test_heads_round_trip(spark, tmp_path):
     W = np.arange(len(LABELS) * 4, dtype=float).reshape(len(LABELS), 4)
     hd.save_heads(hd.heads_frame(spark, W), str(tmp_path / "h"))
     assert np.array_equal(hd.heads_matrix(hd.load_heads(spark, str(tmp_path / "h")).collect()), W)
+
+
+def test_hash_sample_is_exact_top_k(spark):
+    from labelkit.functions.hashing import seeded_hash
+
+    df = spark.createDataFrame([(f"k{i}",) for i in range(5000)], "key string")
+    want = [r["key"] for r in df.withColumn("h", seeded_hash("6250", F.col("key"))).orderBy("h", "key").limit(300).collect()]
+    got = [r["key"] for r in splits.hash_sample(df, 300, "key").collect()]
+    assert sorted(got) == sorted(want)
+    assert splits.hash_sample(df, 9000, "key").count() == 5000
