@@ -33,12 +33,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting points at storage every executor reaches, and it
-    is only read here. When it is unset (a local development session), one
-    scratch folder is taken per application and remembered, and it becomes the
-    context's checkpoint folder."""
+    is only read here; a cluster session without it is an error. When it is
+    unset in a local session, one scratch folder is taken per application and
+    remembered, and it becomes the context's checkpoint folder."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name storage shared by all executors")
     app = spark.sparkContext.applicationId
     if app not in _FALLBACK_ROOTS:
         path = tempfile.mkdtemp(prefix="labelkit-ckpt-")
