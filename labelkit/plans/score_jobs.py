@@ -253,11 +253,16 @@ def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning_curves_table(epoch_metrics(spark, data_dir))
 
 
+# AUC means are float sums whose last bits depend on summation order; values
+# closer than this count as equal when epochs are compared.
+TIE = 1e-12
+
+
 def best_so_far(valid: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("run_id").orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
     best_before = F.greatest(F.lit(0.0), F.coalesce(F.max("auc").over(earlier), F.lit(0.0)))
     return valid.select(
-        "run_id", "epoch", "auc", F.coalesce(F.col("auc") > best_before, F.lit(False)).alias("is_best")
+        "run_id", "epoch", "auc", F.coalesce(F.col("auc") > best_before + TIE, F.lit(False)).alias("is_best")
     )
 
 
@@ -269,8 +274,10 @@ def best_so_far_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_of(valid: DataFrame, key: str = "run_id") -> DataFrame:
-    """Per key, the epoch with the highest auc, earliest on ties."""
-    best = F.max(F.struct(F.col("auc"), (-F.col("epoch")).alias("neg_epoch"))).alias("_b")
+    """Per key, the epoch with the highest auc, earliest on ties (values
+    within ``TIE`` of each other tie)."""
+    rank = F.round(F.col("auc") / TIE) * TIE
+    best = F.max(F.struct(rank.alias("r"), (-F.col("epoch")).alias("neg_epoch"), F.col("auc"))).alias("_b")
     return (
         valid.where(F.col("auc").isNotNull())
         .groupBy(key)
