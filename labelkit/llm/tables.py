@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from labelkit.session import checkpoint_root
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A corpus table by name. The path goes to Spark as it is, so any store works."""
@@ -16,3 +20,11 @@ def replace_columns(df: DataFrame, row: str, **new) -> DataFrame:
     taken = {name.lower() for name in new}
     kept = [df[row][f.name].alias(f.name) for f in df.schema[row].dataType.fields if f.name.lower() not in taken]
     return df.select(*kept, *(c.alias(name) for name, c in new.items()))
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back, which
+    cuts its lineage: later steps don't depend on the executors that made it."""
+    path = f"{checkpoint_root(df.sparkSession)}/corpus-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
