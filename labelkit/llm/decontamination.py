@@ -78,7 +78,7 @@ class LatentItems:
         rows *= self.weight
         rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
         basis = randomised_basis(rows, rank)
-        self.vectors = np.vstack([(basis * self.weight).T, np.zeros(len(basis))]).astype(np.float32)
+        self.vectors = np.ascontiguousarray((basis * self.weight).T, np.float32)
         self.items = (rows @ basis.T).astype(np.float32)
 
     def candidates(self, words: np.ndarray, first: np.ndarray, near: float) -> list[tuple[int, int, int, float]]:
@@ -86,8 +86,7 @@ class LatentItems:
         Every ``STEP`` words of a row begin a passage of ``PASSAGE`` words."""
         at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         known = self.vocabulary[at] == words
-        at = np.where(known, at, len(self.vocabulary))
-        square = np.where(known, np.r_[self.weight, 0][at], self.rare) ** 2
+        square = np.where(known, self.weight[at], self.rare) ** 2
         have = np.diff(first)
         cells = -(-have // STEP)
         row = np.repeat(np.arange(len(have)), cells)
@@ -99,8 +98,13 @@ class LatentItems:
         for a in range(0, len(start), 4096):
             b = min(a + 4096, len(start))
             low, high = start[a], start[b] if b < len(start) else len(words)
-            sums = np.add.reduceat(self.vectors[at[low:high]], start[a:b] - low, axis=0)
             norms = np.add.reduceat(square[low:high], start[a:b] - low)
+            held = np.flatnonzero(known[low:high])
+            cell = np.searchsorted(start[a:b], held + low, "right") - 1
+            begin = np.flatnonzero(np.diff(cell, prepend=-1))
+            sums = np.zeros((b - a, self.items.shape[1]), np.float32)
+            if len(held):
+                sums[cell[begin]] = np.add.reduceat(self.vectors[at[low:high][held]], begin, axis=0)
             # a passage is a cell and the next one of the same row; the last cell of a chunk stands alone
             follows = np.r_[row[a + 1 : b] == row[a : b - 1], False]
             sums[:-1] += sums[1:] * follows[:-1, None]
