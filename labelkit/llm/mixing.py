@@ -114,11 +114,13 @@ def plan_mix(
     )
 
 
-def mixed_rows(planned: DataFrame, seed: str = "mix") -> DataFrame:
+def mixed_rows(planned: DataFrame, keys: tuple[str, ...] = ("doc_id",), seed: str = "mix") -> DataFrame:
     """The mix itself: one row per copy, with its output ``shard`` and its ``place``, a
-    seeded number by which each shard is shuffled when written."""
-    out = planned.select("*", F.posexplode("copy_shards").alias("copy", "shard")).drop("copy_shards")
-    return out.withColumn("place", seeded_unit(seed, "shard", "copy", *(c for c in ("doc_id",) if c in out.columns)))
+    seeded number by which each shard is shuffled when written. Old columns named ``copy``,
+    ``shard`` or ``place`` are replaced."""
+    kept = [c for c in planned.columns if c.lower() not in ("copy", "shard", "place", "copy_shards")]
+    out = planned.select(*kept, F.posexplode("copy_shards").alias("copy", "shard"))
+    return out.withColumn("place", seeded_unit(seed, "shard", "copy", *(F.col(k) for k in keys)))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
