@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from labelkit.llm.tables import read_corpus, settle
 from labelkit.llm.words import chunks, mix
 
-#: Bytes of an anchor.
-ANCHOR = 12
+#: Bytes of an anchor: longer ones are shared less often by chance, but there are more of them.
+ANCHOR = 20
 #: Segments whose suffixes are sorted together; UTF-8 never holds the byte END.
 SHARD, END = 4096, 255
 
@@ -137,8 +137,10 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
         return pa.table({"segment": pa.array([segments[i] for i in unique], pa.binary()), "owners": pa.array(owners, pa.list_(pa.int64()))})
 
     found = distinct.groupBy(F.pmod("anchor", F.lit(tasks)).alias("task")).applyInArrow(compare, "segment binary, owners array<bigint>")
-    found = found.groupBy("segment").agg(F.first("owners").alias("owners"))
-    taken = held.join(found, "segment").select("id", "first", F.transform("owners", lambda o: o < F.col("id")).alias("repeats"))
+    # results find their way back by digest, so that segments are not shuffled again
+    digest = F.unhex(F.md5("segment")).alias("digest")
+    found = found.select(digest, "owners").groupBy("digest").agg(F.first("owners").alias("owners"))
+    taken = held.select("id", "first", digest).join(found, "digest").select("id", "first", F.transform("owners", lambda o: o < F.col("id")).alias("repeats"))
     taken = taken.where(F.exists("repeats", lambda r: r))
     starts = F.filter(F.transform("repeats", lambda r, i: F.when(r, F.col("first") + i)), lambda s: s.isNotNull())
     return taken.select("id", starts.alias("starts")).groupBy("id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
