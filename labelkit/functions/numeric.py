@@ -44,3 +44,13 @@ def has_nan(arr) -> Column:
 def safe_ratio(num, den, zero=0.0) -> Column:
     """num / den, or ``zero`` when den is 0 or NULL."""
     return F.coalesce(F.try_divide(_col(num).cast("double"), _col(den).cast("double")), F.lit(zero))
+
+
+def exact_sum(value: Column) -> Column:
+    """Sum of doubles to 16 decimals, the same in whatever order the rows come."""
+    return F.sum(value.cast("decimal(38,16)")).cast("double")
+
+
+def exact_mean(value: Column) -> Column:
+    """Mean of the non-NULL values, independent of row order."""
+    return F.try_divide(exact_sum(value), F.count(value))

@@ -61,9 +61,12 @@ def _triangle_weights(in_size: int, out_size: int, start: float = 0.0, span: flo
 
 def resize(rgb: np.ndarray, out_h: int, out_w: int, box: tuple[float, float, float, float] | None = None) -> np.ndarray:
     """Antialiased bilinear resize of an (H, W, 3) uint8 image, ignoring the
-    aspect ratio. ``box`` = (top, left, height, width) crops first."""
+    aspect ratio. ``box`` = (top, left, height, width) crops first: pixels
+    outside it have no influence."""
+    top, left, bh, bw = box if box is not None else (0.0, 0.0, *map(float, rgb.shape[:2]))
+    rgb = rgb[int(top) : int(np.ceil(top + bh)), int(left) : int(np.ceil(left + bw))]
     h, w = rgb.shape[:2]
-    top, left, bh, bw = box if box is not None else (0.0, 0.0, float(h), float(w))
+    top, left = top % 1, left % 1
     wy = _triangle_weights(h, out_h, top, bh)
     wx = _triangle_weights(w, out_w, left, bw)
     x = rgb.astype(np.float64)

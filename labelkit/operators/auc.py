@@ -28,9 +28,12 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 1024
 
 
-def _bucket(score: Column, buckets: int) -> Column:
-    # Monotone in the score; values outside [0, 1] share the end buckets, where
-    # the in-bucket order still separates them exactly.
+def _bucket(score: Column, buckets: int, logit: bool) -> Column:
+    # Monotone in the score. Probabilities outside [0, 1] share the end buckets,
+    # where the in-bucket order still separates them exactly. Logits have no
+    # bounds; their buckets widen with the distance from 0.
+    if logit:
+        return F.floor(F.signum(score) * F.log1p(F.abs(score)) * (buckets / 8)).cast("int")
     return F.floor(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)) * buckets).cast("int")
 
 
@@ -60,13 +63,14 @@ def auc_from_score_counts(
     buckets: int = DEFAULT_BUCKETS,
     extras: Mapping[str, Column] | None = None,
     sums: Sequence[str] = (),
+    logit: bool = False,
 ) -> DataFrame:
     """Stages 2 and 3 over per-score counts: ``P``, ``N``, ``U2`` per group,
     plus the ``extras`` (per-score expressions) and the carried ``sums``."""
     keys = list(keys)
     extras = dict(extras or {})
     names = list(extras) + list(sums)
-    per_score = per_score.withColumn("_b", _bucket(F.col("score"), buckets))
+    per_score = per_score.withColumn("_b", _bucket(F.col("score"), buckets, logit))
     below = Window.partitionBy(*keys, "_b").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     per_score = per_score.withColumn("_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
     per_score = per_score.withColumns({f"_x_{k}": v for k, v in extras.items()})
@@ -94,6 +98,7 @@ def auc_counts(
     buckets: int = DEFAULT_BUCKETS,
     extras: Mapping[str, Column] | None = None,
     cell_sums: Mapping[str, Column] | None = None,
+    logit: bool = False,
 ) -> DataFrame:
     """Per group: ``P``, ``N``, ``U2`` (twice the Mann-Whitney count), plus
 
@@ -102,9 +107,10 @@ def auc_counts(
     * ``cell_sums``: sums of cell-level expressions (losses, confusion
       indicators), so one pass over the cells serves several metrics.
 
-    Cells must have non-NULL, non-NaN scores."""
+    Cells must have non-NULL, non-NaN scores: probabilities, or with ``logit``
+    any numbers."""
     per_score = score_counts(cells, keys, y, score, cell_sums)
-    return auc_from_score_counts(per_score, keys, buckets, extras, list(dict(cell_sums or {})))
+    return auc_from_score_counts(per_score, keys, buckets, extras, list(dict(cell_sums or {})), logit)
 
 
 def auc_ratio(u2: Column, p: Column, n: Column) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from labelkit.functions import pixels
 from labelkit.functions.hashing import seeded_hash
 from labelkit.functions.paths import strip_prefix
+from labelkit.session import written
 from labelkit.vocab import DEFAULT_SEED, IMAGE_PREFIX, PRETRAINED_MEAN, PRETRAINED_STD, TRAIN_PREFIX
 
 IMAGE_COLS = ("origin", "height", "width", "nChannels", "mode", "data")
@@ -39,8 +40,22 @@ def under(images: DataFrame, side_prefix: str = TRAIN_PREFIX, root: str = IMAGE_
 
 
 def unique_images(images: DataFrame) -> DataFrame:
-    """One row per origin (rows repeating an origin are copies)."""
-    return images.dropDuplicates(["origin"])
+    """One row per origin (rows repeating an origin are copies).
+
+    The repeated origins are found first, from that column alone, and written, so that
+    Spark knows their size and can broadcast them; only their pixels are shuffled."""
+    repeated = written(images.groupBy("origin").count().where("count > 1").select("origin"), "repeated-origins")
+    copies = images.join(repeated, "origin", "left_semi").dropDuplicates(["origin"])
+    return images.join(repeated, "origin", "left_anti").unionByName(copies)
+
+
+#: Images that one output batch is made from: few enough for its bytes to stay small.
+BATCH_IMAGES = 64
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for start in range(0, batch.num_rows, BATCH_IMAGES):
+        yield batch.slice(start, BATCH_IMAGES)
 
 
 def _map_rows(df: DataFrame, fn: Callable[[dict], list[dict]], schema: T.StructType, arrow: pa.Schema) -> DataFrame:
@@ -48,10 +63,9 @@ def _map_rows(df: DataFrame, fn: Callable[[dict], list[dict]], schema: T.StructT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[dict] = []
-            for row in batch.to_pylist():
-                out.extend(fn(row))
-            yield pa.RecordBatch.from_pylist(out, schema=arrow)
+            for part in _slices(batch):
+                out = [made for row in part.to_pylist() for made in fn(row)]
+                yield pa.RecordBatch.from_pylist(out, schema=arrow)
 
     return df.mapInArrow(run, schema)
 
@@ -174,8 +188,8 @@ def _tensor_batches(
     arrow = pa.schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.to_pylist()
+        for part in (part for batch in batches for part in _slices(batch)):
+            rows = part.to_pylist()
             heights, widths, tensors = [], [], []
             for row in rows:
                 h, w, t = make(row)

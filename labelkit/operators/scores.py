@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from labelkit.functions.numeric import bce, is_finite
 from labelkit.operators import policies
-from labelkit.operators.joins import broadcast_if_small
 from labelkit.vocab import LABELS
 
 SCORE_KEY = ("run_id", "epoch", "split", "path")
@@ -69,9 +68,9 @@ def scored_rows(
     # does not turn it into a second join key.
     side_ok = F.when(F.col("split") == "test", F.col("src") == "holdout").otherwise(F.col("src") == "manifest")
     joined = dedup.join(targets, "path", "inner").where(side_ok)
-    # one row per run: broadcast after a size check, so the rows of a heavy
-    # run are never shuffled onto one task by run_id
-    fills = broadcast_if_small(policies.run_fills(runs, labels))
+    # one row per run: Spark broadcasts it by its size; a shuffle join would
+    # split a heavy run's rows (adaptive skew join)
+    fills = policies.run_fills(runs, labels)
     joined = joined.join(fills, "run_id", "left")
     y = F.when(
         F.col("src") == "holdout", F.col("raw")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from labelkit.functions.paths import patient_of, study_of
 from labelkit.operators import policies, splits
-from labelkit.operators.joins import broadcast_if_small
 from labelkit.sources.tables import MANIFEST_SCHEMA, read_table
 from labelkit.vocab import (
     DEFAULT_IMPLICIT,
@@ -24,7 +23,7 @@ from labelkit.vocab import (
 SPLIT_COLUMNS = [*MANIFEST_META, "patient", "split", *LABELS]
 
 # A well-formed training path: root, side, 8-digit patient, study, view.
-TRAIN_PATH_PATTERN = r"^cxr-small/train/patient[0-9]{8}/study[0-9]+/view[0-9]+_(frontal|lateral)\.jpg$"
+TRAIN_PATH_PATTERN = r"^cxr-small/train/patient[0-9]{8}/study[0-9]+/view[0-9]+_(frontal|lateral)\.jpg\z"
 
 
 def policy_split(
@@ -49,9 +48,9 @@ def label_policy_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_policy_split(df: DataFrame, out_dir: str, fmt: str = "csv") -> None:
     """Write each side to its own folder (``split=train``, ``split=valid``),
-    with a header for CSV. Rows with a NULL side land in Spark's default
+    with a header for CSV. Every task writes its own files on both sides. Rows with a NULL side land in Spark's default
     partition folder instead of being dropped. A rerun replaces the output."""
-    writer = df.repartition("split").write.mode("overwrite").partitionBy("split")
+    writer = df.write.mode("overwrite").partitionBy("split")
     if fmt == "csv":
         writer.option("header", True).csv(out_dir)
     else:
@@ -203,7 +202,7 @@ def apply_run_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     count times the vocabulary, so it is broadcast and joined on the label;
     the output is inherently rows x runs x labels."""
     long, fills = _long_targets(spark, data_dir)
-    joined = long.join(broadcast_if_small(fills), "label")
+    joined = long.join(fills, "label")
     target = policies.policy_target(F.col("raw"), F.col("fill_implicit"), F.col("fill_uncertain"))
     return joined.select("run_id", "path", "label", "raw", target.alias("target"))
 
@@ -214,7 +213,7 @@ def policy_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     value), so the per-run work is independent of the manifest size."""
     long, fills = _long_targets(spark, data_dir)
     counts = long.groupBy("label", "raw").agg(F.count(F.lit(1)).alias("_n"))
-    joined = counts.join(broadcast_if_small(fills), "label")
+    joined = counts.join(fills, "label")
     t = policies.policy_target(F.col("raw"), F.col("fill_implicit"), F.col("fill_uncertain"))
     agg = joined.withColumn("_t", t).groupBy("run_id", "label").agg(
         F.sum("_n").alias("n"),

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelkit.functions.numeric import bce, has_nan, is_finite, safe_ratio
+from labelkit.functions.numeric import bce, exact_mean, exact_sum, has_nan, is_finite, safe_ratio
 from labelkit.functions.paths import patient_of
 from labelkit.operators import auc as aucs
 from labelkit.operators import classification as cls
@@ -186,7 +186,7 @@ def batch_table(rows: DataFrame) -> DataFrame:
     loss = sc.row_losses(rows).groupBy(*GB).agg(
         F.count(F.lit(1)).alias("rows"), (F.sum("loss_sum") / F.sum("m")).alias("loss")
     )
-    auc = batch_padded_auc_table(sc.to_cells(rows)).groupBy(*GB).agg(F.avg("auc").alias("auc"))
+    auc = batch_padded_auc_table(sc.to_cells(rows)).groupBy(*GB).agg(exact_mean(F.col("auc")).alias("auc"))
     return join_null_safe(loss, auc, GB, "left")
 
 
@@ -194,7 +194,7 @@ def epoch_table(batches: DataFrame) -> DataFrame:
     return batches.groupBy(*G).agg(
         F.count(F.lit(1)).alias("batches"),
         (F.sum(F.col("rows") * F.col("loss")) / F.sum("rows")).alias("loss"),
-        (F.sum(F.col("rows") * F.col("auc")) / F.sum("rows")).alias("auc"),
+        (exact_sum(F.col("rows") * F.col("auc")) / F.sum("rows")).alias("auc"),
     )
 
 
@@ -253,16 +253,11 @@ def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning_curves_table(epoch_metrics(spark, data_dir))
 
 
-# AUC means are float sums whose last bits depend on summation order; values
-# closer than this count as equal when epochs are compared.
-TIE = 1e-12
-
-
 def best_so_far(valid: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("run_id").orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
     best_before = F.greatest(F.lit(0.0), F.coalesce(F.max("auc").over(earlier), F.lit(0.0)))
     return valid.select(
-        "run_id", "epoch", "auc", F.coalesce(F.col("auc") > best_before + TIE, F.lit(False)).alias("is_best")
+        "run_id", "epoch", "auc", F.coalesce(F.col("auc") > best_before, F.lit(False)).alias("is_best")
     )
 
 
@@ -274,10 +269,8 @@ def best_so_far_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_of(valid: DataFrame, key: str = "run_id") -> DataFrame:
-    """Per key, the epoch with the highest auc, earliest on ties (values
-    within ``TIE`` of each other tie)."""
-    rank = F.round(F.col("auc") / TIE) * TIE
-    best = F.max(F.struct(rank.alias("r"), (-F.col("epoch")).alias("neg_epoch"), F.col("auc"))).alias("_b")
+    """Per key, the epoch with the highest auc, earliest on ties."""
+    best = F.max(F.struct("auc", (-F.col("epoch")).alias("neg_epoch"))).alias("_b")
     return (
         valid.where(F.col("auc").isNotNull())
         .groupBy(key)
@@ -317,7 +310,7 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         aucs.auc_ratio(F.col("U2"), F.col("P"), F.col("N")).alias("auc"),
         cls.f1_score(F.col("tp"), F.col("fp"), F.col("P") - F.col("tp")).alias("f1"),
     )
-    per_group = per_label.groupBy(*G).agg(F.avg("auc").alias("auc"), F.avg("f1").alias("f1"))
+    per_group = per_label.groupBy(*G).agg(exact_mean(F.col("auc")).alias("auc"), F.avg("f1").alias("f1"))
     valid = per_group.where(F.col("split") == "valid").select("run_id", "epoch", "auc")
     best = best_of(valid).select("run_id", F.col("epoch").alias("best_epoch"), F.col("auc").alias("best_valid_auc"))
     test = per_group.where(F.col("split") == "test").groupBy("run_id").agg(
@@ -384,8 +377,11 @@ def missing_test_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and label on the test set: cross-entropy, ROC AUC, confusion
-    counts at 0.5 and F1, all from one pass over the cells."""
+    counts at 0.5 and F1, all from one pass over the cells. A run whose test
+    scores are all missing or NaN has rows with ``n`` 0."""
     cells = test_cells(spark, data_dir)
+    runs = _scores(spark, data_dir).where(F.col("split") == "test").select("run_id").distinct()
+    groups = runs.select("run_id", F.explode(F.array(*map(F.lit, LABELS))).alias("label"))
     y, p = F.col("y"), cls.predicted(F.col("score"))
     sums = {
         "cells": F.lit(1),
@@ -396,11 +392,12 @@ def evaluate_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
         "tn": ((y == 0.0) & (p == 0)).cast("int"),
     }
     c = aucs.auc_counts(cells, ["run_id", "label"], cell_sums=sums)
+    c = groups.join(c, ["run_id", "label"], "left").fillna(0, ["cells", "P", "N", "tp", "fp", "fn", "tn"])
     return c.select(
         "run_id",
         "label",
         F.col("cells").cast("bigint").alias("n"),
-        (F.col("loss_sum") / F.col("cells")).alias("loss"),
+        F.try_divide("loss_sum", "cells").alias("loss"),
         aucs.auc_ratio(F.col("U2"), F.col("P"), F.col("N")).alias("auc"),
         *[F.col(k).cast("bigint").alias(k) for k in ("tp", "fp", "fn", "tn")],
         cls.f1_score(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"),
@@ -481,26 +478,15 @@ def export_predictions(
 # --- estimates ------------------------------------------------------------
 
 
-def approx_label_auc(spark: SparkSession, data_dir: str, bins: int = 4096, rel_tol: float = 0.01) -> DataFrame:
-    """AUC from per-group histograms of ``bins`` equal score bins, pairs in one
-    bin counted as ties; counts are exact.
+def approx_label_auc(spark: SparkSession, data_dir: str, bins: int = 1 << 20) -> DataFrame:
+    """AUC from per-group histograms of ``bins`` equal score bins; counts are exact.
 
-    Binning can only err on cross-class pairs that share a bin, so each group
-    carries the bound ``0.5 * shared pairs / (P * N)``. Groups whose bound
-    could exceed ``rel_tol`` of the value (in practice small groups) are
-    recomputed exactly from their cells; large groups keep the cheap
-    estimate."""
+    Only pairs of both classes that share a bin can err, by one half each. Bins of a
+    millionth keep that far below 1 percent of the value, also in small groups, and a
+    group's histogram never grows beyond ``bins`` rows."""
     cells = sc.hard_cells(_cells(spark, data_dir))
-    binned = cells.withColumn("score", F.floor(F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)) * bins))
-    c = aucs.auc_counts(binned, GL, buckets=1, extras={"shared": F.col("_pos") * F.col("_neg")})
-    est = aucs.auc_ratio(F.col("U2"), F.col("P"), F.col("N"))
-    bound = F.try_divide(F.col("shared").cast("double"), F.lit(2.0) * F.col("P") * F.col("N"))
-    c = c.withColumn("auc", est).withColumn("_exact", F.coalesce(bound * (1 + rel_tol) > rel_tol * est, F.lit(False)))
-    cheap = c.where(~F.col("_exact")).select(*GL, F.col("P").alias("positives"), F.col("N").alias("negatives"), "auc")
-    redo = c.where(F.col("_exact")).select(*GL)
-    cond = [cells[k].eqNullSafe(redo[k]) for k in GL]
-    exact = aucs.exact_auc(cells.join(redo, cond, "left_semi"), GL)
-    return cheap.unionByName(exact)
+    share = F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0))
+    return aucs.exact_auc(cells.withColumn("score", F.floor(share * bins) / bins), GL)
 
 
 def approx_patient_counts(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:

@@ -1,12 +1,9 @@
 """Keyed merge (upsert) of score increments into a clean score table.
 
-The table lives in versioned folders ``<target>/v=<n>`` and a version is
-visible once its ``_SUCCESS`` marker exists. Merging increment ``i`` reads the
-latest version, unions the increment, keeps one row per key (the earliest
-``logged_at``) and writes version ``i``. Keeping the earliest copy makes the
-merge idempotent and order-independent; because each increment has a fixed
-version number, a rerun after a stop resumes from the last merged increment
-and rewriting an increment's version changes nothing.
+Each increment is cleaned and written once, to ``<target>/increment=<n>``, and counts
+once its ``_SUCCESS`` marker exists. The merged table is read from all of them, keeping
+one row per key (the earliest ``logged_at``). So increments may arrive in any order and
+more than once, a merge writes no rows but its own, and a stopped merge is simply redone.
 """
 
 from __future__ import annotations
@@ -21,39 +18,30 @@ from labelkit.sources import files
 from labelkit.sources.tables import SCORES_SCHEMA
 
 
-def versions(spark: SparkSession, target: str) -> list[int]:
-    out = []
-    for name in files.list_names(spark, target):
-        if name.startswith("v=") and files.committed(spark, os.path.join(target, name)):
-            out.append(int(name[2:]))
-    return sorted(out)
+def merged_increments(spark: SparkSession, target: str) -> list[int]:
+    """Numbers of the increments that the table holds."""
+    names = [n for n in files.list_names(spark, target) if n.startswith("increment=")]
+    return sorted(int(n.split("=")[1]) for n in names if files.committed(spark, os.path.join(target, n)))
 
 
-def current(spark: SparkSession, target: str) -> DataFrame:
-    """The latest committed version of the merged table (empty if none)."""
-    v = versions(spark, target)
-    if not v:
+def current(spark: SparkSession, target: str, key: Sequence[str] = SCORE_KEY) -> DataFrame:
+    """The merged table (empty if there are no increments)."""
+    paths = [os.path.join(target, f"increment={n}") for n in merged_increments(spark, target)]
+    if not paths:
         return spark.createDataFrame([], SCORES_SCHEMA)
-    return spark.read.schema(SCORES_SCHEMA).parquet(os.path.join(target, f"v={v[-1]}"))
+    return dedup_scores(spark.read.schema(SCORES_SCHEMA).parquet(*paths), key).select(*SCORE_COLUMNS)
 
 
 def merge_increment(spark: SparkSession, target: str, increment: DataFrame, number: int, key: Sequence[str] = SCORE_KEY) -> DataFrame:
-    """Merge increment ``number`` into ``target``. Increments must be merged in
-    increasing number; an already merged number is skipped."""
-    done = versions(spark, target)
-    if number in done:
-        return current(spark, target)
-    if done and number < done[-1]:
-        raise ValueError(f"increment {number} is older than merged version {done[-1]}")
-    merged = dedup_scores(current(spark, target).unionByName(increment.select(*SCORE_COLUMNS)), key)
-    path = os.path.join(target, f"v={number}")
-    merged.select(*SCORE_COLUMNS).write.mode("overwrite").parquet(path)
-    return spark.read.schema(SCORES_SCHEMA).parquet(path)
+    """Merge increment ``number`` into ``target``; one that is there already is skipped."""
+    if number not in merged_increments(spark, target):
+        clean = dedup_scores(increment.select(*SCORE_COLUMNS), key).select(*SCORE_COLUMNS)
+        clean.write.mode("overwrite").parquet(os.path.join(target, f"increment={number}"))
+    return current(spark, target, key)
 
 
 def merge_all(spark: SparkSession, target: str, increments: Sequence[DataFrame]) -> DataFrame:
-    """Merge increments 0..n-1 in order, resuming after the last merged one."""
-    out = current(spark, target)
-    for i, inc in enumerate(increments):
-        out = merge_increment(spark, target, inc, i)
-    return out
+    """Merge increments 0..n-1, skipping those that are there already."""
+    for i, increment in enumerate(increments):
+        merge_increment(spark, target, increment, i)
+    return current(spark, target)
