@@ -191,10 +191,12 @@ def batch_table(rows: DataFrame) -> DataFrame:
 
 
 def epoch_table(batches: DataFrame) -> DataFrame:
+    """Weighted means per epoch. The AUC has 12 decimals, so that epochs of equal AUC
+    compare as equal."""
     return batches.groupBy(*G).agg(
         F.count(F.lit(1)).alias("batches"),
         (F.sum(F.col("rows") * F.col("loss")) / F.sum("rows")).alias("loss"),
-        (exact_sum(F.col("rows") * F.col("auc")) / F.sum("rows")).alias("auc"),
+        F.round(exact_sum(F.col("rows") * F.col("auc")) / F.sum("rows"), 12).alias("auc"),
     )
 
 
@@ -310,7 +312,7 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         aucs.auc_ratio(F.col("U2"), F.col("P"), F.col("N")).alias("auc"),
         cls.f1_score(F.col("tp"), F.col("fp"), F.col("P") - F.col("tp")).alias("f1"),
     )
-    per_group = per_label.groupBy(*G).agg(exact_mean(F.col("auc")).alias("auc"), F.avg("f1").alias("f1"))
+    per_group = per_label.groupBy(*G).agg(F.round(exact_mean(F.col("auc")), 12).alias("auc"), F.avg("f1").alias("f1"))
     valid = per_group.where(F.col("split") == "valid").select("run_id", "epoch", "auc")
     best = best_of(valid).select("run_id", F.col("epoch").alias("best_epoch"), F.col("auc").alias("best_valid_auc"))
     test = per_group.where(F.col("split") == "test").groupBy("run_id").agg(
