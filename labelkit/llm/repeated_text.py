@@ -1,41 +1,47 @@
 """Remove passages that earlier documents hold already, by merging Burrows-Wheeler transforms.
 
 Byte strings of ``length`` are brought together by an anchor that each contains: the
-smallest hash of the short byte runs in it. Strings whose anchor stands in one document only
-cannot repeat and stay where they are. The others meet in tasks by anchor. There the
-segments are sorted in shards, and the shards' transforms are merged by refining their
-interleave one symbol a round, which also tells which strings share a prefix of that length.
-No suffixes of different shards are ever compared or sorted again."""
+smallest hash of the short byte runs in it. Neighbouring strings with the same anchor form a
+segment. Documents are dealt to blocks, and each block sends the hashes of its distinct
+segments, but no text, to be matched by anchor. What comes back is two bits a segment: whether an
+earlier document holds all of it, and whether an earlier one has its anchor in other text.
+
+Only the latter segments travel as bytes, once each however many copies there are. They are
+sorted in shards, and the shards' transforms are merged by refining their interleave one
+symbol a round, which also tells which strings share a prefix of that length. No suffixes of
+different shards are ever compared or sorted again."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelkit.llm.tables import read_corpus, settle
-from labelkit.llm.words import chunks, mix
+from labelkit.llm.tables import read_corpus
+from labelkit.llm.words import chunks, run_hasher
 
 #: Bytes of an anchor: longer ones are shared less often by chance, but there are more of them.
 ANCHOR = 20
 #: Segments whose suffixes are sorted together; UTF-8 never holds the byte END.
 SHARD, END = 4096, 255
+#: Bytes of text in a block of documents, on average.
+BLOCK_BYTES = 1 << 23
 
+_BYTE = np.random.default_rng(13).integers(1, 1 << 63, 256, dtype=np.uint64)
 
-def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Row, anchor, first and last start of every run of strings of ``length`` bytes that share
-    their anchor's place. Each string within a row lies in exactly one run."""
-    none = (np.empty(0, np.int64),) * 4
-    grams = len(data) - ANCHOR + 1
+
+def segments_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Row, anchor, digest, first and last start (in the row) of every segment: a run of strings of
+    ``length`` bytes that share their anchor's place. Each string of a row lies in one segment."""
     if len(data) < length:
-        return none
-    code = np.zeros(grams, np.uint64)
-    for i in range(ANCHOR):
-        code = code * np.uint64(0x100000001B3) + data[i : i + grams] + np.uint64(1)
-    lowest = (mix(code) >> np.uint64(32) << np.uint64(32)) | np.arange(grams, dtype=np.uint64)
+        return (np.empty(0, np.int64),) * 5
+    hashes = run_hasher(_BYTE[data])
+    grams = len(data) - ANCHOR + 1
+    lowest = hashes(slice(0, grams), slice(ANCHOR, None)) >> np.uint64(32) << np.uint64(32) | np.arange(grams, dtype=np.uint64)
     width, window = 1, length - ANCHOR + 1
     while width * 2 <= window:
         lowest = np.minimum(lowest[:-width], lowest[width:])
@@ -44,11 +50,94 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(lowest)]
     starts = np.flatnonzero(np.arange(len(lowest)) + length <= offsets[row + 1])
     if not len(starts):
-        return none
+        return (np.empty(0, np.int64),) * 5
     picked = lowest[starts]
-    first = np.flatnonzero(np.r_[True, (picked[1:] != picked[:-1]) | (np.diff(starts) != 1)])
-    last = np.r_[first[1:], len(starts)] - 1
-    return row[starts[first]], (picked[first] >> np.uint64(32)).astype(np.int64), starts[first], starts[last]
+    begin = np.flatnonzero(np.r_[True, (picked[1:] != picked[:-1]) | (np.diff(starts) != 1)])
+    first, last = starts[begin], starts[np.r_[begin[1:], len(starts)] - 1]
+    digest = hashes(first, last + length).view(np.int64)
+    row = row[first]
+    return row, (picked[begin] >> np.uint64(32)).astype(np.int64), digest, first - offsets[row], last - offsets[row]
+
+
+def to_planes(values: np.ndarray) -> bytes:
+    """64-bit numbers with their bytes of equal weight side by side, which lets compression drop
+    those that hardly change."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
+class Block(NamedTuple):
+    """The segments of a block's documents and its entries: the distinct segments in an order that
+    depends on the documents alone, each with its bucket and the smallest id that holds it."""
+
+    row: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    entry: np.ndarray
+    bucket: np.ndarray
+    anchor: np.ndarray
+    digest: np.ndarray
+    owner: np.ndarray
+    sample: np.ndarray
+
+
+def read_block(table: pa.Table, length: int, buckets: int) -> Block:
+    """Cut a block's documents (``id``, ``text``) into segments; ``sample`` is one segment of each
+    entry, taken from its owner."""
+    ids = table.column("id").to_numpy()
+    text = table.column("text").cast(pa.large_string()).combine_chunks()
+    parts = [(begin, segments_of(data, offsets, length)) for begin, data, offsets in chunks(text)]
+    row = np.concatenate([begin + p[0] for begin, p in parts])
+    anchor, digest, first, last = (np.concatenate([p[i] for _, p in parts]) for i in range(1, 5))
+    order = np.lexsort((ids[row], digest, anchor))
+    new = np.diff(anchor[order], prepend=-1) != 0
+    new[1:] |= digest[order][1:] != digest[order][:-1]
+    sample = order[new]
+    owner, bucket = ids[row[sample]], anchor[sample] % buckets
+    rank = np.lexsort((digest[sample], anchor[sample], owner, bucket))
+    place = np.empty_like(rank)
+    place[rank] = np.arange(len(rank))
+    entry = np.empty(len(order), np.int64)
+    entry[order] = place[np.cumsum(new) - 1]
+    sample = sample[rank]
+    return Block(row, first, last, entry, bucket[rank], anchor[sample], digest[sample], owner[rank], sample)
+
+
+def match_entries(table: pa.Table) -> pa.Table:
+    """For the entries of all blocks in one bucket, two bit strings a block: ``repeated`` (an earlier
+    document of another block holds the segment) and ``unclear`` (the entry stands for all copies
+    of its segment, and different segments of other documents share its anchor)."""
+    anchors, digests = (table.column(c).combine_chunks() for c in ("anchors", "digests"))
+    sizes = anchors.value_lengths().to_numpy()
+    anchor, digest = anchors.flatten().to_numpy(), digests.flatten().to_numpy()
+    owner = np.concatenate([from_planes(x) for x in table.column("owners").to_pylist()])
+    order = np.lexsort((owner, digest, anchor))
+    anchor, digest, owner = anchor[order], digest[order], owner[order]
+    other = np.r_[True, anchor[1:] != anchor[:-1]]
+    new = other | np.r_[True, digest[1:] != digest[:-1]]
+    lowest = owner[new]
+    begin = np.flatnonzero(other[new])
+    several = np.minimum.reduceat(lowest, begin) != np.maximum.reduceat(lowest, begin)
+    marks = np.zeros((2, len(order)), bool)
+    marks[0, order] = lowest[np.cumsum(new) - 1] < owner
+    marks[1, order] = new & several[np.cumsum(other) - 1]
+    cuts = np.cumsum(sizes)[:-1]
+    repeated, unclear = ([np.packbits(m).tobytes() for m in np.split(x, cuts)] for x in marks)
+    columns = {"repeated": pa.array(repeated, pa.binary()), "unclear": pa.array(unclear, pa.binary())}
+    return pa.table({"block": table.column("block"), "bucket": table.column("bucket")} | columns)
+
+
+def read_marks(block: Block, table: pa.Table, name: str) -> np.ndarray:
+    """One of the bits that ``match_entries`` found, for each entry of the block."""
+    out = np.zeros(len(block.bucket), bool)
+    for bucket, bits in zip(table.column("bucket").to_pylist(), table.column(name).to_pylist()):
+        if bits is not None:
+            a, b = np.searchsorted(block.bucket, [bucket, bucket + 1])
+            out[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
+    return out
 
 
 def shard_transform(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,45 +194,21 @@ def first_owners(segments: list[bytes], owner: np.ndarray, length: int) -> list[
     return np.split(found, begin[1:-1])
 
 
-def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``id`` and ``spans`` (array of first byte and end) for documents (``id``, ``text``) that hold a
-    string of ``length`` bytes which also starts in a document of a smaller id."""
-
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin, data, offsets in chunks(batch.column("text")):
-                row, anchor, first, last = anchored_runs(data, offsets, length)
-                ids = batch.column("id").take(pa.array(begin + row))
-                places = [(x - offsets[row]).astype(np.int32) for x in (first, last)]
-                yield pa.RecordBatch.from_arrays([ids, pa.array(anchor), *map(pa.array, places)], ["id", "anchor", "first", "last"])
-
-    runs = docs.mapInArrow(anchors, "id bigint, anchor bigint, first int, last int")
-    shared = runs.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    runs = runs.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
-    held = docs.select("id", F.encode("text", "UTF-8").alias("bytes")).join(runs, "id").select("id", "bytes", F.explode("runs").alias("run"))
-    size = F.col("run.last") - F.col("run.first") + length
-    held = held.select("id", "run.anchor", "run.first", F.substring("bytes", F.col("run.first") + 1, size).alias("segment"))
-    held = settle(held)
-    # copies of a segment count once, with the smallest id, before tasks are formed
-    distinct = held.groupBy("anchor", "segment").agg(F.min("id").alias("id"))
-    tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def compare_segments(length: int):
+    """Find the strings of each segment that an earlier document holds too."""
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("segment")
-        segments, owner = table.column("segment").to_pylist(), table.column("id").to_numpy()
-        unique = [i for i, s in enumerate(segments) if not i or s != segments[i - 1]]
-        lowest = np.minimum.reduceat(owner, unique)
-        owners = first_owners([segments[i] for i in unique], lowest, length)
-        return pa.table({"segment": pa.array([segments[i] for i in unique], pa.binary()), "owners": pa.array(owners, pa.list_(pa.int64()))})
-
-    found = distinct.groupBy(F.pmod("anchor", F.lit(tasks)).alias("task")).applyInArrow(compare, "segment binary, owners array<bigint>")
-    # results find their way back by digest, so that segments are not shuffled again
-    digest = F.unhex(F.md5("segment")).alias("digest")
-    found = found.select(digest, "owners").groupBy("digest").agg(F.first("owners").alias("owners"))
-    taken = held.select("id", "first", digest).join(found, "digest").select("id", "first", F.transform("owners", lambda o: o < F.col("id")).alias("repeats"))
-    taken = taken.where(F.exists("repeats", lambda r: r))
-    starts = F.filter(F.transform("repeats", lambda r, i: F.when(r, F.col("first") + i)), lambda s: s.isNotNull())
-    return taken.select("id", starts.alias("starts")).groupBy("id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        segments, owner = table.column("segment").to_pylist(), table.column("owner").to_numpy()
+        unique = np.array([i for i, s in enumerate(segments) if not i or s != segments[i - 1]])
+        found = first_owners([segments[i] for i in unique], np.minimum.reduceat(owner, unique), length)
+        which = np.searchsorted(unique, np.arange(len(segments)), "right") - 1
+        places = [np.flatnonzero(found[w] < o).astype(np.int32) for w, o in zip(which, owner)]
+        some = np.flatnonzero([len(p) for p in places])
+        out = table.select(["block", "entry"]).take(some)
+        return out.append_column("places", pa.array([places[i] for i in some], pa.list_(pa.int32())))
+
+    return compare
 
 
 def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
@@ -152,29 +217,80 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     A byte goes if a string of ``length`` bytes around it also starts in a document with a
     smaller key; repeats within one document stay. Null texts are empty; texts shorter than
     ``length`` stay whole. ``key`` is a whole number that tells documents apart; rows with a
-    null key stay whole."""
+    null key stay whole and take nothing from others."""
     docs = df.select(df[key].cast("long").alias("id"), F.coalesce(df[text], F.lit("")).alias("text"))
-    joined = docs.join(repeated_spans(docs.where("id is not null"), length), "id", "left")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for value, starts in zip(batch.column("text"), batch.column("starts")):
-                data = value.as_py().encode()
-                edge = np.zeros(len(data) + 1, np.int64)
-                if starts.is_valid:
-                    at = starts.values.to_numpy()
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # a bucket takes about as many entries as a block sends
+    blocks = buckets = math.ceil(size / BLOCK_BYTES) + 1
+    # every use below reads the same shuffle, so texts move once
+    known = docs.where("id is not null").withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).repartition("block")
+
+    def send(table: pa.Table) -> pa.Table:
+        block = read_block(table, length, buckets)
+        held, begin = np.unique(block.bucket, return_index=True)
+        ends = pa.array(np.r_[begin, len(block.bucket)].astype(np.int32))
+        anchors, digests = (pa.ListArray.from_arrays(ends, pa.array(x)) for x in (block.anchor.astype(np.uint32).view(np.int32), block.digest))
+        owners = pa.array([to_planes(x) for x in np.split(block.owner, begin[1:])] if len(held) else [], pa.binary())
+        number = pa.array(np.full(len(held), table.column("block")[0].as_py(), np.int32))
+        return pa.table([pa.array(held.astype(np.int32)), number, anchors, digests, owners], ["bucket", "block", "anchors", "digests", "owners"])
+
+    entries = known.groupBy("block").applyInArrow(send, "bucket int, block int, anchors array<int>, digests array<bigint>, owners binary")
+    marks = entries.groupBy("bucket").applyInArrow(match_entries, "block int, bucket int, repeated binary, unclear binary")
+
+    def fetch(table: pa.Table, marks: pa.Table) -> pa.Table:
+        block = read_block(table, length, buckets)
+        entry = np.flatnonzero(read_marks(block, marks, "unclear"))
+        sample = block.sample[entry]
+        texts, row = table.column("text").combine_chunks(), None
+        segments = []
+        for at in np.argsort(block.row[sample], kind="stable"):
+            if block.row[sample[at]] != row:
+                row = block.row[sample[at]]
+                data = texts[row].as_py().encode()
+            segments.append((at, data[block.first[sample[at]] : block.last[sample[at]] + length]))
+        segments = [s for _, s in sorted(segments)]
+        number = pa.array(np.full(len(entry), marks.column("block")[0].as_py() if len(marks) else 0, np.int32))
+        columns = [pa.array(block.bucket[entry].astype(np.int32)), number, pa.array(entry), pa.array(block.owner[entry]), pa.array(segments, pa.binary())]
+        return pa.table(columns, ["bucket", "block", "entry", "owner", "segment"])
+
+    unclear = known.groupBy("block").cogroup(marks.groupBy("block"))
+    unclear = unclear.applyInArrow(fetch, "bucket int, block int, entry bigint, owner bigint, segment binary")
+    places = unclear.groupBy("bucket").applyInArrow(compare_segments(length), "block int, entry bigint, places array<int>")
+
+    def cut(table: pa.Table, found: pa.Table) -> pa.Table:
+        if not len(table):
+            return pa.table([[]] * 5, schema=kept_schema)
+        block = read_block(table, length, buckets)
+        ids = table.column("id").to_numpy()
+        whole = read_marks(block, found, "repeated")[block.entry] | (block.owner[block.entry] < ids[block.row])
+        some = found.filter(found.column("entry").is_valid())
+        partly = dict(zip(some.column("entry").to_pylist(), some.column("places")))
+        by_row = np.argsort(block.row, kind="stable")
+        begin = np.searchsorted(block.row[by_row], np.arange(len(ids) + 1))
+        rows = []
+        for i, value in enumerate(table.column("text")):
+            data = value.as_py().encode()
+            edge = np.zeros(len(data) + 1, np.int64)
+            own = by_row[begin[i] : begin[i + 1]]
+            gone = own[whole[own]]
+            np.add.at(edge, block.first[gone], 1)
+            np.add.at(edge, block.last[gone] + length, -1)
+            for segment in own[~whole[own]] if partly else ():
+                if (at := partly.get(int(block.entry[segment]))) is not None:
+                    at = at.values.to_numpy() + block.first[segment]
                     np.add.at(edge, at, 1)
                     np.add.at(edge, at + length, -1)
-                gone = np.cumsum(edge)[:-1] > 0
-                spans = np.count_nonzero(gone & ~np.r_[False, gone[:-1]])
-                rows.append((len(data), int(gone.sum()), int(spans), np.frombuffer(data, np.uint8)[~gone].tobytes()))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else ((),) * 4, kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    out = joined.mapInArrow(cut, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-    return out.withColumnRenamed("id", key)
+            out = np.cumsum(edge)[:-1] > 0
+            spans = np.count_nonzero(out & ~np.r_[False, out[:-1]])
+            rows.append((int(ids[i]), len(data), int(out.sum()), spans, np.frombuffer(data, np.uint8)[~out].tobytes()))
+        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), kept_schema)], schema=kept_schema)
+
+    kept_schema = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
+    found = marks.drop("unclear").unionByName(places, allowMissingColumns=True)
+    out = known.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(cut, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    data = F.encode("text", "UTF-8")
+    nameless = docs.where("id is null").select("id", F.octet_length("text").cast("long"), F.lit(0).cast("long"), F.lit(0).cast("long"), data)
+    return out.union(nameless).withColumnRenamed("id", key)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +33,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def run_hasher(values: np.ndarray) -> Callable[..., np.ndarray]:
+    """A function that hashes runs of ``values`` (one random number for each byte), given their
+    first places and ends. Equal runs have equal hashes wherever they stand."""
+    up, down = _powers(max(CHUNK, 1 << int(len(values)).bit_length()))
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[: len(values)], out=total[1:])
+    return lambda first, end: mix((total[end] - total[first]) * down[first])
+
+
 def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut an Arrow string array into chunks: the first row, the bytes, and the rows' offsets
     in them, one more than there are rows. Nulls are empty."""
@@ -58,11 +67,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     before, after = np.r_[False, inside[:-1]], np.r_[inside[1:], False]
     starts = np.flatnonzero(inside & ~(before & ~edge[:-1]))
     ends = np.flatnonzero(inside & ~(after & ~edge[1:])) + 1
-    length = max(CHUNK, 1 << int(len(data)).bit_length())
-    up, down = _powers(length)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, offsets)
+    return run_hasher(_BYTE[data])(starts, ends), np.searchsorted(starts, offsets)
 
 
 def hash_shingles(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
