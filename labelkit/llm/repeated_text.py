@@ -27,7 +27,9 @@ from labelkit.llm.words import chunks, run_hasher
 #: Bytes of an anchor: longer ones are shared less often by chance, but there are more of them.
 ANCHOR = 20
 #: Segments whose suffixes are sorted together; UTF-8 never holds the byte END.
-SHARD, END = 4096, 255
+SHARD, END = 512, 255
+#: Segments whose shards are merged together, as long as one anchor does not have more.
+MERGED = 2048
 #: Bytes of text in a block of documents, on average.
 BLOCK_BYTES = 1 << 23
 
@@ -164,14 +166,14 @@ def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarr
     and sorting them stably gives the order by one symbol more."""
     symbols = np.concatenate(transforms)
     shard = np.repeat(np.arange(len(transforms), dtype=np.int32), [len(t) for t in transforms])
-    interval = np.zeros(len(shard), np.int64)
+    interval = np.zeros(len(shard), np.int32 if len(shard) < 1 << 31 else np.int64)
     small = np.uint8 if len(transforms) <= 256 else np.int32
     for _ in range(depth):
         merged = np.empty_like(symbols)
         merged[np.argsort(shard.astype(small), kind="stable")] = symbols
         order = np.argsort(merged, kind="stable")
         shard, symbol, interval = shard[order], merged[order], interval[order]
-        interval = np.cumsum(np.r_[False, (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])])
+        interval = np.cumsum(np.r_[False, (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])], dtype=interval.dtype)
     return shard, interval
 
 
@@ -197,7 +199,7 @@ def first_owners(segments: list[bytes], owner: np.ndarray, length: int) -> list[
 def compare_segments(length: int):
     """Find the strings of each segment that an earlier document holds too."""
 
-    def compare(table: pa.Table) -> pa.Table:
+    def compare_some(table: pa.Table) -> pa.Table:
         table = table.sort_by("segment")
         segments, owner = table.column("segment").to_pylist(), table.column("owner").to_numpy()
         unique = np.array([i for i, s in enumerate(segments) if not i or s != segments[i - 1]])
@@ -208,6 +210,13 @@ def compare_segments(length: int):
         out = table.select(["block", "entry"]).take(some)
         return out.append_column("places", pa.array([places[i] for i in some], pa.list_(pa.int32())))
 
+    def compare(table: pa.Table) -> pa.Table:
+        # strings under different anchors differ, so a few anchors are compared at a time
+        table = table.sort_by("anchor")
+        begin = np.flatnonzero(np.diff(table.column("anchor").to_numpy(), prepend=-1))
+        cuts = begin[np.diff(begin // MERGED, prepend=-1) > 0]
+        return pa.concat_tables([compare_some(table.slice(a, b - a)) for a, b in zip(cuts, np.r_[cuts[1:], len(table)])])
+
     return compare
 
 
@@ -250,11 +259,12 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
             segments.append((at, data[block.first[sample[at]] : block.last[sample[at]] + length]))
         segments = [s for _, s in sorted(segments)]
         number = pa.array(np.full(len(entry), marks.column("block")[0].as_py() if len(marks) else 0, np.int32))
-        columns = [pa.array(block.bucket[entry].astype(np.int32)), number, pa.array(entry), pa.array(block.owner[entry]), pa.array(segments, pa.binary())]
-        return pa.table(columns, ["bucket", "block", "entry", "owner", "segment"])
+        columns = [pa.array(block.bucket[entry].astype(np.int32)), number, pa.array(entry)]
+        columns += [pa.array(block.anchor[entry]), pa.array(block.owner[entry]), pa.array(segments, pa.binary())]
+        return pa.table(columns, ["bucket", "block", "entry", "anchor", "owner", "segment"])
 
     unclear = known.groupBy("block").cogroup(marks.groupBy("block"))
-    unclear = unclear.applyInArrow(fetch, "bucket int, block int, entry bigint, owner bigint, segment binary")
+    unclear = unclear.applyInArrow(fetch, "bucket int, block int, entry bigint, anchor bigint, owner bigint, segment binary")
     places = unclear.groupBy("bucket").applyInArrow(compare_segments(length), "block int, entry bigint, places array<int>")
 
     def cut(table: pa.Table, found: pa.Table) -> pa.Table:
