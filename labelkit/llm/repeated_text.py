@@ -196,6 +196,28 @@ def first_owners(segments: list[bytes], owner: np.ndarray, length: int) -> list[
     return np.split(found, begin[1:-1])
 
 
+def may_repeat(segments: pa.Array, anchor: np.ndarray, length: int) -> np.ndarray:
+    """Whether each of the distinct ``segments`` can share a string of ``length`` bytes with another.
+    Such a string reaches past the anchor, on one side or the other, by half of its remaining bytes,
+    so segments that agree with no other on either side are done."""
+    segments = segments.cast(pa.large_binary())
+    offsets = np.frombuffer(segments.buffers()[1], np.int64)[segments.offset : segments.offset + len(segments) + 1]
+    data = np.frombuffer(segments.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    begin, end = offsets[:-1] - offsets[0], offsets[1:] - offsets[0]
+    hashes = run_hasher(_BYTE[data])
+    grams = hashes(slice(0, len(data) - ANCHOR + 1), slice(ANCHOR, None)) >> np.uint64(32)
+    own = np.repeat(np.arange(len(segments)), end - begin)[: len(grams)]
+    at = np.flatnonzero(grams == anchor[own].astype(np.uint64))
+    at = at[at + ANCHOR <= end[own[at]]]
+    at = at[np.diff(own[at], prepend=-1) > 0]
+    out, half = np.zeros(len(segments), bool), (length - ANCHOR) // 2
+    for low, high in ((at - half, at + ANCHOR), (at, at + ANCHOR + half)):
+        whole = np.flatnonzero((low >= begin) & (high <= end))
+        _, which, count = np.unique(hashes(low[whole], high[whole]), return_inverse=True, return_counts=True)
+        out[whole[count[which] > 1]] = True
+    return out
+
+
 def compare_segments(length: int):
     """Find the strings of each segment that an earlier document holds too."""
 
@@ -212,7 +234,10 @@ def compare_segments(length: int):
 
     def compare(table: pa.Table) -> pa.Table:
         # strings under different anchors differ, so a few anchors are compared at a time
-        table = table.sort_by("anchor")
+        shared = may_repeat(table.column("segment").combine_chunks(), table.column("anchor").to_numpy(), length)
+        table = table.filter(pa.array(shared)).sort_by("anchor")
+        if not len(table):
+            return pa.table([[]] * 3, schema=pa.schema([("block", pa.int32()), ("entry", pa.int64()), ("places", pa.list_(pa.int32()))]))
         begin = np.flatnonzero(np.diff(table.column("anchor").to_numpy(), prepend=-1))
         cuts = begin[np.diff(begin // MERGED, prepend=-1) > 0]
         return pa.concat_tables([compare_some(table.slice(a, b - a)) for a, b in zip(cuts, np.r_[cuts[1:], len(table)])])

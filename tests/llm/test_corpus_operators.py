@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,6 +142,21 @@ def test_merged_transforms_find_first_owners(monkeypatch):
             assert low == min(o for s, o in zip(segments, owner) if segment[k : k + 6] in s)
 
 
+def test_segments_without_common_strings_are_set_aside():
+    rng = random.Random(4)
+    made = lambda n: bytes(rng.choice(b"abcdefgh") for _ in range(n))
+    middle = [made(60) for _ in range(40)]
+    texts = [made(rng.randint(0, 40)) + m[rng.randint(0, 4) : rng.randint(55, 60)] + made(40) for m in middle for _ in range(3)]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.r_[0, np.cumsum([len(t) for t in texts])]
+    row, anchor, _, first, last = repeated_text.segments_of(data, offsets, 50)
+    pieces = {(a, texts[r][f : l + 50]) for r, a, f, l in zip(row, anchor, first, last)}
+    anchors, segments = zip(*sorted(pieces))
+    strings = [{s[k : k + 50] for k in range(len(s) - 49)} for s in segments]
+    shared = np.array([any(i != j and own & other for j, other in enumerate(strings)) for i, own in enumerate(strings)])
+    kept = repeated_text.may_repeat(pa.array(segments, pa.binary()), np.array(anchors), 50)
+    assert shared.any() and kept[shared].all() and not kept.all()
+
+
 def test_license_templates():
     automaton = licenses.TokenAutomaton({"a b [c d] {2} e": "x", "b b": "y"})
     find = lambda text: sorted(automaton.matches([w.encode() for w in text.split()]))
