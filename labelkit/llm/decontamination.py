@@ -1,13 +1,13 @@
 """Find benchmark items that leaked into documents, word for word or rephrased.
 
-Items and document passages are compared in the latent space that a randomised singular
-value decomposition of the items' TF-IDF vectors spans. Passages near an item are candidates;
+Passages that hold enough of an item's rarest words are candidates;
 the longest common subsequence of words and a check for the item's answer decide."""
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from labelkit.llm.tables import read_corpus
 from labelkit.llm.words import chunks, hash_words
 
-#: Items decomposed together: as many as the latent space has dimensions, so none is blurred.
-BLOCK = 256
-PASSAGE, STEP = 32, 16
+#: Every ``STEP`` words of a document begin a passage (more often for items of under twice as many words).
+STEP = 16
+#: Words are counted by this many slots of their hash, and the counts are summed in so many slices.
+SLOTS, SLICES = 1 << 16, 8
 
 
 def _word_lists(texts: list[str | None]) -> list[np.ndarray]:
@@ -30,89 +31,110 @@ def _word_lists(texts: list[str | None]) -> list[np.ndarray]:
     return out
 
 
-def document_frequency(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int, np.ndarray]:
-    """The number of documents, and how many of them hold each word hash of ``vocabulary``."""
+def slot_of(words: np.ndarray) -> np.ndarray:
+    return (words % np.uint64(SLOTS)).astype(np.int64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen = 0, np.zeros(len(vocabulary), np.int64)
-        for batch in batches:
-            total += batch.num_rows
-            for _, data, offsets in chunks(batch.column("text")):
+
+def summed(docs: DataFrame, partial: Callable[[Iterator[pa.Array]], np.ndarray], kind: type) -> np.ndarray:
+    """The sum of what ``partial`` makes of each partition's texts: numbers of ``kind``, as many for
+    each slot. The partitions' results are added slice by slice, each slice in a task of its own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = np.split(partial(batch.column("text") for batch in batches).astype(kind), SLICES)
+        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([x.tobytes() for x in pieces])], ["slice", "sums"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer(), kind) for x in table.column("sums"))
+        return pa.table({"slice": table.column("slice")[:1], "sums": pa.array([total.tobytes()])})
+
+    schema = "slice int, sums binary"
+    rows = docs.select("text").mapInArrow(run, schema).groupBy("slice").applyInArrow(add, schema).collect()
+    return np.concatenate([np.frombuffer(r["sums"], kind) for r in sorted(rows)] or [np.zeros(SLOTS, kind)])
+
+
+def word_weights(docs: DataFrame) -> np.ndarray:
+    """The weight of the words of each slot: the logarithm of how rare they are among the documents."""
+
+    def count(texts: Iterator[pa.Array]) -> np.ndarray:
+        seen = np.zeros((SLOTS, 2), np.int64)
+        for text in texts:
+            seen[0, 1] += len(text)
+            for _, data, offsets in chunks(text):
                 words, first = hash_words(data, offsets)
-                at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-                known = vocabulary[at] == words
-                doc = np.repeat(np.arange(len(offsets) - 1), np.diff(first))[known]
-                pairs = np.unique(doc * len(vocabulary) + at[known])
-                seen += np.bincount(pairs % len(vocabulary), minlength=len(vocabulary))
-        there = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, there]), pa.array(np.r_[total, seen[there]])], ["term", "n"])
-
-    rows = docs.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
-    found = rows.toPandas()
-    frequency = np.zeros(len(vocabulary), np.int64)
-    terms = found[found["term"] >= 0]
-    frequency[terms["term"]] = terms["n"]
-    return int(found.loc[found["term"] < 0, "n"].sum()), frequency
-
-
-def randomised_basis(rows: np.ndarray, rank: int, seed: int = 3) -> np.ndarray:
-    """The leading right singular vectors of ``rows`` (one per row of the result), from a random
-    projection refined by two power steps."""
-    rank = min(rank, *rows.shape)
-    sample = rows @ np.random.default_rng(seed).standard_normal((rows.shape[1], min(rank + 10, rows.shape[0])))
-    for _ in range(2):
-        sample = rows @ (rows.T @ np.linalg.qr(sample)[0])
-    frame = np.linalg.qr(sample)[0]
-    return np.linalg.svd(frame.T @ rows, full_matrices=False)[2][:rank]
-
-
-class LatentItems:
-    """One block of items: its vocabulary, word vectors in latent space, and the items' own."""
-
-    def __init__(self, ids: list[int], words: list[np.ndarray], answers: list[np.ndarray], vocabulary, weight, rank: int):
-        self.ids, self.words, self.answers = ids, words, answers
-        self.vocabulary, self.weight, self.rare = vocabulary, weight[:-1], weight[-1]
-        rows = np.zeros((len(ids), len(vocabulary)))
-        for row, w in zip(rows, words):
-            np.add.at(row, np.searchsorted(vocabulary, w), 1)
-        rows *= self.weight
-        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
-        basis = randomised_basis(rows, rank)
-        self.vectors = np.ascontiguousarray((basis * self.weight).T, np.float32)
-        self.items = (rows @ basis.T).astype(np.float32)
-
-    def candidates(self, words: np.ndarray, first: np.ndarray, near: float) -> list[tuple[int, int, int, float]]:
-        """Row, first word of the passage, item and cosine wherever the cosine is ``near`` or more.
-        Every ``STEP`` words of a row begin a passage of ``PASSAGE`` words."""
+                pairs = np.repeat(np.arange(len(offsets) - 1), np.diff(first)) * SLOTS + slot_of(words)
+                pairs.sort()
+                seen[:, 0] += np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % SLOTS, minlength=SLOTS)
+        return seen
+
+    found = summed(docs, count, np.int64).reshape(-1, 2)
+    return np.log((found[0, 1] + 1) / (found[:, 0] + 1)) + 0.01
+
+
+def cosine(a: np.ndarray, b: np.ndarray, weight: np.ndarray) -> float:
+    """The cosine of two word lists, each word weighted by its rarity."""
+    slots, at = np.unique(slot_of(np.r_[a, b]), return_inverse=True)
+    x, y = (np.bincount(i, minlength=len(slots)) * weight[slots] for i in (at[: len(a)], at[len(a) :]))
+    return float(x @ y / max(np.linalg.norm(x) * np.linalg.norm(y), 1e-12))
+
+
+class ItemIndex:
+    """Finds every passage that can hold ``share`` of an item's words in order.
+
+    Such a passage lacks few of the item's words, so it holds some of any larger choice of them.
+    The rarest are chosen: they are seldom met by chance, and no passage is missed however
+    many documents there are."""
+
+    def __init__(self, words: list[np.ndarray], answers: list[np.ndarray], weight: np.ndarray, share: float):
+        self.size = np.array([len(w) for w in words])
+        self.step = np.clip(self.size // 2, 1, STEP)
+        self.vocabulary = np.unique(np.concatenate([*words, *answers]))
+        rarity = weight[slot_of(self.vocabulary)]
+        least, chosen = [], []
+        for own in words:
+            terms = np.searchsorted(self.vocabulary, own)
+            terms = terms[np.lexsort((terms, -rarity[terms]))]
+            needed = max(1, math.ceil(share * len(own) - 1e-9))
+            rare = np.unique(terms[: len(own) - needed + 1 + needed // 4])
+            least.append(needed - np.count_nonzero(~np.isin(terms, rare)))
+            chosen.append(rare)
+        #: How many words of a passage must be among the item's chosen ones.
+        self.least = np.array(least)
+        terms = np.concatenate(chosen)
+        order = np.argsort(terms, kind="stable")
+        self.item = np.repeat(np.arange(len(words)), [len(c) for c in chosen])[order]
+        self.begin = np.searchsorted(terms[order], np.arange(len(self.vocabulary) + 1))
+
+    def known(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place in the vocabulary, and whether it is there."""
         at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
-        known = self.vocabulary[at] == words
-        square = np.where(known, self.weight[at], self.rare) ** 2
-        have = np.diff(first)
-        cells = -(-have // STEP)
-        row = np.repeat(np.arange(len(have)), cells)
-        nth = np.arange(len(row)) - np.repeat(np.cumsum(cells) - cells, cells)
-        start = first[row] + nth * STEP
-        if not len(start):
-            return []
-        out = []
-        for a in range(0, len(start), 4096):
-            b = min(a + 4096, len(start))
-            low, high = start[a], start[b] if b < len(start) else len(words)
-            norms = np.add.reduceat(square[low:high], start[a:b] - low)
-            held = np.flatnonzero(known[low:high])
-            cell = np.searchsorted(start[a:b], held + low, "right") - 1
-            begin = np.flatnonzero(np.diff(cell, prepend=-1))
-            sums = np.zeros((b - a, self.items.shape[1]), np.float32)
-            if len(held):
-                sums[cell[begin]] = np.add.reduceat(self.vectors[at[low:high][held]], begin, axis=0)
-            # a passage is a cell and the next one of the same row; the last cell of a chunk stands alone
-            follows = np.r_[row[a + 1 : b] == row[a : b - 1], False]
-            sums[:-1] += sums[1:] * follows[:-1, None]
-            norms[:-1] += norms[1:] * follows[:-1]
-            cosine = (sums @ self.items.T) / np.sqrt(np.maximum(norms, 1e-12))[:, None]
-            for i, j in zip(*np.nonzero(cosine >= near)):
-                out.append((int(row[a + i]), int(start[a + i]), int(j), float(cosine[i, j])))
-        return out
+        return at, self.vocabulary[at] == words
+
+    def candidates(self, at: np.ndarray, known: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Row, item, and the first and last passage of every run of passages to look at."""
+        place = np.flatnonzero(known)
+        have = np.diff(self.begin)[at[place]]
+        row = np.repeat(np.arange(len(first) - 1), np.diff(first))[place]
+        nth = np.arange(have.sum()) - np.repeat(np.cumsum(have) - have, have)
+        item = self.item[np.repeat(self.begin[at[place]], have) + nth]
+        row, place = np.repeat(row, have), np.repeat(place, have)
+        order = np.lexsort((place, row, item))
+        item, row, place = item[order], row[order], place[order]
+        end = np.arange(len(item)) + self.least[item] - 1
+        start = np.flatnonzero(end < len(item))
+        end = end[start]
+        near = (item[end] == item[start]) & (row[end] == row[start]) & (place[end] - place[start] < 3 * self.size[item[start]])
+        start, end = start[near], end[near]
+        item, row = item[start], row[start]
+        size, step = self.size[item], self.step[item]
+        low = np.maximum(-((2 * size - 1 - place[end] + first[row]) // step), 0)
+        high = np.minimum(place[start] - first[row] + size, first[row + 1] - first[row] - 1) // step
+        some = low <= high
+        item, row, low, high = item[some], row[some], low[some], high[some]
+        new = np.ones(len(item), bool)
+        new[1:] = (item[1:] != item[:-1]) | (row[1:] != row[:-1]) | (low[1:] > high[:-1] + 1)
+        begin = np.flatnonzero(new)
+        if len(begin):
+            yield from zip(*(x.tolist() for x in (row[begin], item[begin], low[begin], high[np.r_[begin[1:], len(item)] - 1])))
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -139,17 +161,16 @@ def find_leaks(
     items: DataFrame,
     key: str = "doc_id",
     text: str = "text",
-    near: float = 0.33,
     overlap: float = 0.75,
     rephrased: float = 0.55,
 ) -> DataFrame:
     """One row per document and benchmark item that leaked into it: ``key``, ``item_id``,
-    ``cosine``, ``overlap`` (the share of the item's words found in order near the passage) and
-    ``answer`` (that share for the item's answer).
+    ``cosine`` (of the item and a passage as long as it), ``overlap`` (the share of the item's words
+    found in order near the passage) and ``answer`` (that share for the item's answer).
 
     An item leaked if ``overlap`` of its words are there, or ``rephrased`` of them with nearly all
-    of its answer. ``items`` (``item_id``, ``text``, optionally ``answer``) is the query set: it is
-    taken in blocks of ``BLOCK``, and each block meets every passage of every document.
+    of its answer. Near means at most the item's length before or after the passage.
+    ``items`` has ``item_id``, ``text`` and optionally ``answer``, and meets every document.
     Null and empty texts and items hold no words and match nothing. Repeated rows of a
     document give one row per item."""
     docs = docs.select(docs[key].alias("key"), docs[text].alias("text"))
@@ -162,38 +183,42 @@ def find_leaks(
     schema = f"key {kind}, item_id bigint, cosine double, overlap double, answer double"
     if not listed:
         return docs.sparkSession.createDataFrame([], schema).withColumnRenamed("key", key)
-    vocabulary = np.unique(np.concatenate([w for _, w, _ in listed]))
-    total, frequency = document_frequency(docs, vocabulary)
-    weight = np.log((total + 1) / (np.r_[frequency, 0] + 1)) + 0.01
-
-    def search(block: LatentItems):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                best: dict[tuple[int, int], tuple[float, float, float]] = {}
-                for begin, data, offsets in chunks(batch.column("text")):
-                    hashed, first = hash_words(data, offsets)
-                    for row, at, j, cosine in block.candidates(hashed, first, near):
-                        item, ending = block.words[j], block.answers[j]
-                        around = hashed[max(first[row], at - len(item)) : min(first[row + 1], at + PASSAGE + len(item))]
-                        share = common_subsequence(item, around) / len(item)
-                        ended = common_subsequence(ending, around) / max(len(ending), 1)
+    ids, words, answers = zip(*listed)
+    weight = word_weights(docs)
+    index = ItemIndex(words, answers, weight, min(overlap, rephrased))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best: dict[tuple[int, int], tuple[float, float, float]] = {}
+            for begin, data, offsets in chunks(batch.column("text")):
+                hashed, first = hash_words(data, offsets)
+                at, known = index.known(hashed)
+                for row, j, low, high in index.candidates(at, known, first):
+                    item, ending, step, size = words[j], answers[j], int(index.step[j]), len(words[j])
+
+                    def held(part: np.ndarray, low: int, high: int) -> float:
+                        a, b = max(first[row], first[row] + low * step - size), min(first[row + 1], first[row] + high * step + 2 * size)
+                        return common_subsequence(part, hashed[a:b][known[a:b]]) / max(len(part), 1)
+
+                    # what all passages of the run hold together bounds what each of them holds
+                    if held(item, low, high) < min(overlap, rephrased):
+                        continue
+                    for k in range(low, high + 1):
+                        share = held(item, k, k)
+                        if share < min(overlap, rephrased):
+                            continue
+                        ended = held(ending, k, k)
                         if share >= overlap or share >= rephrased and ended >= 0.9:
-                            place = (begin + row, block.ids[j])
-                            best[place] = max(best.get(place, (0.0, 0.0, 0.0)), (share, cosine, ended))
-                rows = pa.array([r for r, _ in best], pa.int64())
-                share, cosine, ended = (pa.array(x, pa.float64()) for x in (zip(*best.values()) if best else ((), (), ())))
-                found = [batch.column("key").take(rows), pa.array([i for _, i in best], pa.int64()), cosine, share, ended]
-                yield pa.RecordBatch.from_arrays(found, ["key", "item_id", "cosine", "overlap", "answer"])
-
-        return docs.mapInArrow(run, schema)
-
-    out = None
-    for a in range(0, len(listed), BLOCK):
-        ids, own, endings = zip(*listed[a : a + BLOCK])
-        terms = np.unique(np.concatenate(own))
-        block = LatentItems(ids, own, endings, terms, np.r_[weight[np.searchsorted(vocabulary, terms)], weight[-1]], BLOCK)
-        out = search(block) if out is None else out.union(search(block))
-    best = out.groupBy("key", "item_id").agg(*(F.max(c).alias(c) for c in ("cosine", "overlap", "answer")))
+                            start = first[row] + k * step
+                            alike = cosine(item, hashed[start : min(start + size, first[row + 1])], weight)
+                            place = (begin + row, ids[j])
+                            best[place] = max(best.get(place, (0.0, 0.0, 0.0)), (share, alike, ended))
+            rows = pa.array([r for r, _ in best], pa.int64())
+            share, alike, ended = (pa.array(x, pa.float64()) for x in (zip(*best.values()) if best else ((), (), ())))
+            found = [batch.column("key").take(rows), pa.array([i for _, i in best], pa.int64()), alike, share, ended]
+            yield pa.RecordBatch.from_arrays(found, ["key", "item_id", "cosine", "overlap", "answer"])
+
+    best = docs.mapInArrow(run, schema).groupBy("key", "item_id").agg(*(F.max(c).alias(c) for c in ("cosine", "overlap", "answer")))
     return best.withColumnRenamed("key", key)
 
 

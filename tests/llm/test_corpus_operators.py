@@ -216,6 +216,21 @@ def test_leaks_found_word_for_word_and_rephrased(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(1, 7), (3, 3), (6, 7)}
 
 
+def test_leaks_among_rare_words_and_of_long_items(spark):
+    """Invented items: one of common words, with every fifth replaced, among words of no other
+    document, and one much longer than the others."""
+    rng = random.Random(11)
+    common = sorted({made_text(rng, 1) for _ in range(60)})
+    items = [(0, " ".join(rng.sample(common, 40))), (1, made_text(rng, 600))]
+    only_here = iter(f"word{i}" for i in range(1000))
+    around = lambda text: " ".join([*(next(only_here) for _ in range(50)), text, *(next(only_here) for _ in range(50))])
+    changed = " ".join(next(only_here) if i % 5 == 4 else w for i, w in enumerate(items[0][1].split()))
+    docs = [(1, around(changed)), (2, around(items[1][1])), (3, around(""))]
+    docs += [(i, " ".join(rng.sample(common, 20))) for i in range(10, 2000)]
+    got = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(1, 0), (2, 1)}
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
