@@ -28,13 +28,16 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 #: Elements inside a line of text.
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
-#: Words in class, id and role that name furniture.
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|modal|nav|"
-    r"navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|"
-    r"toolbar|widget)(?:$|[\s_-])",
-    re.I,
+#: Elements that hold the whole page or its article, whatever their names say about its layout.
+CONTENT = {"html", "body", "main", "article"}
+_NAMES = (
+    "(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|modal|nav|"
+    "navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|"
+    "toolbar|widget)"
 )
+#: Names in class, id and role that stand for furniture: such words alone or joined, as in
+#: ``cookie-banner``, but not ``has-sidebar``.
+FURNITURE_NAMES = re.compile(rf"(?<!\S){_NAMES}(?:[_-]+{_NAMES})*(?!\S)", re.I)
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(?P<raw>script|style|template|noscript|textarea|title|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
     r"|<(?P<close>/)?(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|(?P<text>[^<]+|<)",
@@ -67,7 +70,7 @@ def walk(page: str) -> Iterator[tuple[str, str, str]]:
                 if names and names[-1] in CLOSED_BY.get(tag, "").split():
                     names.pop(), path.pop()
                 named = " ".join(v.strip("\"'") for v in NAMED.findall(m["rest"]))
-                dropped = tag in FURNITURE or tag in HIDDEN or tag == "header" or bool(FURNITURE_NAMES.search(named))
+                dropped = tag in FURNITURE or tag in HIDDEN or tag == "header" or tag not in CONTENT and bool(FURNITURE_NAMES.search(named))
                 names.append(tag)
                 path.append(f"{'-' if dropped else ''}{tag}")
 
@@ -133,22 +136,21 @@ def infer_wrappers(pages: DataFrame, parts: int = 16) -> DataFrame:
 
 
 def main_slots(wrapper: str) -> set[str]:
-    """The paths of the wrapper's main text: those in ``article``, else in ``main``, else in the
-    whole page, without furniture."""
+    """The paths of the wrapper's slots that lie in no furniture."""
     slots = [s.rstrip("+?") for s in wrapper.split("\n")]
-    clear = [s for s in slots if not any(e.startswith("-") for e in s.split("/"))]
-    for element in ("article", "main"):
-        inside = {s for s in clear if element in s.split("/")}
-        if inside:
-            return inside
-    return set(clear)
+    return {s for s in slots if not any(e.startswith("-") for e in s.split("/"))}
 
 
 def main_text(page: str, slots: set[str]) -> str:
-    """The texts of a page's main slots: character references decoded, white space runs as one
-    space, blocks joined by one space."""
-    pieces = [" " if kind == "break" else text for kind, path, text in walk(page) if kind == "break" or path in slots]
-    return " ".join(html.unescape("".join(pieces)).split())
+    """The texts of a page's main slots: those in ``article``, else in ``main``, else in the whole page,
+    as the page itself has them. Character references are decoded, white space runs are one
+    space, and blocks are joined by one space."""
+    parts = [(kind, path.split("/"), text) for kind, path, text in walk(page) if kind == "break" or path in slots]
+    for element in ("article", "main"):
+        if any(kind == "text" and element in path and text.strip() for kind, path, text in parts):
+            parts = [p for p in parts if p[0] == "break" or element in p[1]]
+            break
+    return " ".join(html.unescape("".join(" " if kind == "break" else text for kind, _, text in parts)).split())
 
 
 def extract_main_text(df: DataFrame, url: str = "url", page: str = "html") -> DataFrame:

@@ -198,6 +198,17 @@ def test_main_text_of_pages(spark):
     assert {r["page_id"]: r["text"] for r in got} == {1: "Head&line One bold text Two", 2: "", 3: "", 4: "Only <this>"}
 
 
+def test_pages_of_one_host_are_built_differently(spark):
+    pages = [
+        "<article><p>First</p></article><p>Around</p>",
+        "<body class='has-sidebar'><main class='no-sidebar'><p>Second</p></main><p>Around</p>",
+        "<div class='with-sidebar'><p>Third</p><div class='cookie-banner'>Accept</div><div class='box sidebar'>More</div></div>",
+    ]
+    rows = [(i, url, page) for url in ("http://a.example/x", None) for i, page in enumerate(pages)]
+    got = html_wrappers.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert sorted((r["page_id"], r["text"]) for r in got) == [(i, t) for i, t in enumerate(["First", "Second", "Third"]) for _ in range(2)]
+
+
 def test_wrappers_take_in_optional_and_repeated_groups():
     wrapper = html_wrappers.align(["a/h1", "a/p"], ["a/h1", "a/div", "a/p+"])
     assert wrapper == ["a/h1", "a/div?", "a/p+"]
