@@ -2,9 +2,10 @@
 
 A page is a stream of tags and texts. Pages of one host come from few templates, so
 their streams align. Aligning them one after the other gives the host's wrapper, a regular
-expression without alternatives: texts become slots, adjacent repeats become one repeated
-group, and what some pages lack becomes optional. The wrapper's slots that lie in
-the article and in no menu, notice or other furniture are the main text."""
+expression without alternatives: texts that differ become slots, adjacent repeats become one
+repeated group, and slots that some pages lack become optional. Texts that all pages share are the
+site's own. What a page has in slots of its article, and in no menu, notice or other
+furniture, is its main text."""
 
 from __future__ import annotations
 
@@ -12,6 +13,9 @@ import html
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import reduce
+from hashlib import blake2b
+from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
@@ -75,34 +79,44 @@ def walk(page: str) -> Iterator[tuple[str, str, str]]:
                 path.append(f"{'-' if dropped else ''}{tag}")
 
 
+def blocks(page: str) -> Iterator[tuple[str, str]]:
+    """Path and text of every block of text in a page: character references decoded, white space
+    runs as one space."""
+    pieces: list[str] = []
+    place = ""
+    for kind, path, text in chain(walk(page), [("break", "", "")]):
+        if kind == "text":
+            pieces.append(text)
+            place = path
+        elif pieces:
+            if whole := " ".join(html.unescape("".join(pieces)).split()):
+                yield place, whole
+            pieces = []
+
+
+def in_furniture(path: str) -> bool:
+    return path.startswith("-") or "/-" in path
+
+
+def worded(path: str, text: str) -> str:
+    """A token for this very text in this place."""
+    return f"{path}={blake2b(text.encode(), digest_size=8).hexdigest()}"
+
+
 def skeleton(page: str) -> list[str]:
-    """The slots of a page in order, each named by its path; adjacent repeats are one ``path+``."""
-    slots: list[str] = []
-    for kind, path, text in walk(page):
-        if kind == "text" and text.strip():
-            if slots and slots[-1].rstrip("+") == path:
-                slots[-1] = f"{path}+"
-            else:
-                slots.append(path)
-    return slots
+    """The tokens of a page in order: its texts with their wording, and furniture as slots."""
+    return fold([path if in_furniture(path) else worded(path, text) for path, text in blocks(page)])
 
 
-def align(wrapper: list[str], page: list[str]) -> list[str]:
-    """The wrapper widened to accept ``page`` too. Slots are written ``path``, with ``+`` if repeated
-    and ``?`` if optional; slots found on one side only become optional."""
-    bare = lambda slots: [s.rstrip("+?") for s in slots]
-    marks = lambda s: s[len(s.rstrip("+?")) :]
-    both = lambda a, b: a.rstrip("+?") + "".join(m for m in "+?" if m in marks(a) + marks(b))
-    optional = lambda s: s if "?" in marks(s) else f"{s}?"
-    out: list[str] = []
-    for kind, a, b, c, d in SequenceMatcher(None, bare(wrapper), bare(page), autojunk=False).get_opcodes():
-        if kind == "equal":
-            out += map(both, wrapper[a:b], page[c:d])
-        else:
-            out += map(optional, wrapper[a:b] + page[c:d])
+def marks(slot: str) -> str:
+    return slot[len(slot.rstrip("+?")) :]
+
+
+def fold(slots: list[str]) -> list[str]:
+    """Adjacent slots of one path as one repeated slot, which is optional if all of them are."""
     folded: list[str] = []
-    for slot in out:
-        if folded and folded[-1].rstrip("+?") == slot.rstrip("+?"):
+    for slot in slots:
+        if folded and "=" not in slot and folded[-1].rstrip("+?") == slot.rstrip("+?"):
             needed = "?" not in marks(folded[-1]) or "?" not in marks(slot)
             folded[-1] = slot.rstrip("+?") + ("+" if needed else "+?")
         else:
@@ -110,47 +124,105 @@ def align(wrapper: list[str], page: list[str]) -> list[str]:
     return folded
 
 
+def loosen(tokens: list[str]) -> list[str]:
+    """Texts turned into slots, which take any wording."""
+    return fold([t.split("=")[0] for t in tokens])
+
+
+def align(wrapper: list[str], page: list[str]) -> list[str]:
+    """The wrapper widened to accept ``page`` too. Texts that both have keep their wording
+    (``path=hash``), all others become slots. Slots are written ``path``, with ``+`` if repeated and ``?``
+    if optional; slots found on one side only become optional."""
+    bare = lambda slots: [s.rstrip("+?") for s in slots]
+    both = lambda a, b: a.rstrip("+?") + "".join(m for m in "+?" if m in marks(a) + marks(b))
+    optional = lambda s: s if "?" in marks(s) else f"{s}?"
+    fixed = [[i for i, t in enumerate(tokens) if "=" in t] for tokens in (wrapper, page)]
+    texts = SequenceMatcher(None, [wrapper[i] for i in fixed[0]], [page[i] for i in fixed[1]], autojunk=False)
+    same = [(fixed[0][a + k], fixed[1][b + k]) for a, b, n in texts.get_matching_blocks() for k in range(n)]
+    out: list[str] = []
+    i = j = 0
+    for end, stop in [*same, (len(wrapper), len(page))]:
+        left, right = loosen(wrapper[i:end]), loosen(page[j:stop])
+        for kind, a, b, c, d in SequenceMatcher(None, bare(left), bare(right), autojunk=False).get_opcodes():
+            if kind == "equal":
+                out += map(both, left[a:b], right[c:d])
+            else:
+                out += map(optional, left[a:b] + right[c:d])
+        out += wrapper[end : end + 1]
+        i, j = end + 1, stop + 1
+    return fold(out)
+
+
+def join_wrappers(one: tuple[list[str], int], other: tuple[list[str], int]) -> tuple[list[str], int]:
+    """Align two wrappers, each with the number of different articles that it was made of.
+
+    Two pages with half of their texts in common are copies of one article: they don't tell its
+    texts from the site's, so only the first counts."""
+    (wrapper, n), (page, m) = one, other
+    known = {t.rstrip("+?") for t in wrapper}
+    if n > 1 and not any("=" in t for t in wrapper) and known.issuperset(t.split("=")[0].rstrip("+?") for t in page):
+        return wrapper, n + m
+    if n == m == 1:
+        own, others = ({t for t in tokens if "=" in t} for tokens in (wrapper, page))
+        if 2 * len(own & others) >= min(len(own), len(others)):
+            return one
+    return align(wrapper, page), n + m
+
+
 def infer_wrappers(pages: DataFrame, parts: int = 16) -> DataFrame:
     """``host`` and ``wrapper`` for every host of ``pages`` (``host``, ``html``).
 
-    Equal skeletons are counted before any shuffle, so a host with a third of all pages
-    sends few rows. Each host's skeletons are aligned in ``parts`` first, and then the parts."""
+    Pages are aligned where they are read, so a host with a third of all pages sends few
+    rows. Each host's wrappers are aligned in ``parts`` first, and then the parts. Pages without
+    text tell nothing, and pages without a host have no wording in common."""
 
-    def skeletons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, tuple[list[str], int]] = {}
         for batch in batches:
-            made = ["\n".join(skeleton(page or "")) for page in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(made, pa.string())], ["host", "wrapper"])
+            for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+                tokens = skeleton(page or "")
+                if any("=" in t for t in tokens):
+                    new = (tokens if host else loosen(tokens), 1 if host else 2)
+                    found[host] = join_wrappers(found[host], new) if host in found else new
+        columns = [pa.array(list(found), pa.string()), pa.array(["\n".join(w) for w, _ in found.values()], pa.string())]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array([n for _, n in found.values()], pa.int64())], ["host", "wrapper", "n"])
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
-        ordered = group.sort_values(["n", "wrapper"], ascending=[False, True])["wrapper"]
-        wrapper = ordered.iloc[0].split("\n")
-        for other in ordered.iloc[1:]:
-            wrapper = align(wrapper, other.split("\n"))
-        return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": ["\n".join(wrapper)], "n": [int(group["n"].sum())]})
-
-    found = pages.select("host", "html").mapInArrow(skeletons, "host string, wrapper string")
-    counted = found.groupBy("host", "wrapper").agg(F.count("*").alias("n"))
-    schema = "host string, wrapper string, n bigint"
-    partly = counted.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(parts))).applyInPandas(merge, schema)
-    return partly.groupBy("host").applyInPandas(merge, schema).drop("n")
+        ordered = group.sort_values(["n", "wrapper"], ascending=[False, True])
+        wrapper, n = reduce(join_wrappers, ((w.split("\n"), int(n)) for w, n in zip(ordered["wrapper"], ordered["n"])))
+        return pd.DataFrame({"host": group["host"].iloc[:1].tolist(), "wrapper": ["\n".join(wrapper)], "n": [n]})
 
+    def finish(group: pd.DataFrame) -> pd.DataFrame:
+        merged = merge(group)
+        if merged["n"][0] == 1:
+            merged["wrapper"] = ["\n".join(loosen(merged["wrapper"][0].split("\n")))]
+        return merged
 
-def main_slots(wrapper: str) -> set[str]:
-    """The paths of the wrapper's slots that lie in no furniture."""
-    slots = [s.rstrip("+?") for s in wrapper.split("\n")]
-    return {s for s in slots if not any(e.startswith("-") for e in s.split("/"))}
+    schema = "host string, wrapper string, n bigint"
+    found = pages.select("host", "html").mapInArrow(local, schema)
+    partly = found.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(parts))).applyInPandas(merge, schema)
+    return partly.groupBy("host").applyInPandas(finish, schema).drop("n")
 
 
-def main_text(page: str, slots: set[str]) -> str:
-    """The texts of a page's main slots: those in ``article``, else in ``main``, else in the whole page,
-    as the page itself has them. Character references are decoded, white space runs are one
-    space, and blocks are joined by one space."""
-    parts = [(kind, path.split("/"), text) for kind, path, text in walk(page) if kind == "break" or path in slots]
+def main_text(page: str, fixed: list[str]) -> str:
+    """The texts that a page puts into its wrapper's slots: those in ``article``, else in ``main``, else
+    in the whole page, without furniture and the wrapper's ``fixed`` texts. Blocks are joined by one space."""
+    parts = [(path, text) for path, text in blocks(page) if not in_furniture(path)]
+    if fixed:
+        at, slots = 0, []
+        for path, text in parts:
+            token = worded(path, text)
+            if token in fixed[at:]:
+                at = fixed.index(token, at) + 1
+            else:
+                slots.append((path, text))
+    else:
+        slots = parts
     for element in ("article", "main"):
-        if any(kind == "text" and element in path and text.strip() for kind, path, text in parts):
-            parts = [p for p in parts if p[0] == "break" or element in p[1]]
+        if any(element in path.split("/") for path, _ in parts):
+            slots = [(path, text) for path, text in slots if element in path.split("/")]
             break
-    return " ".join(html.unescape("".join(" " if kind == "break" else text for kind, _, text in parts)).split())
+    return " ".join(text for _, text in slots)
 
 
 def extract_main_text(df: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
@@ -168,13 +240,13 @@ def extract_main_text(df: DataFrame, url: str = "url", page: str = "html") -> Da
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema] + ["text string"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, set[str]] = {}
+        known: dict[str | None, list[str]] = {}
         for batch in batches:
             texts = []
             for body, wrapper in zip(batch.column(page).to_pylist(), batch.column("wrapper").to_pylist()):
                 if wrapper not in known:
                     known = {} if len(known) > 10_000 else known
-                    known[wrapper] = main_slots(wrapper or "")
+                    known[wrapper] = [t for t in (wrapper or "").split("\n") if "=" in t]
                 texts.append(main_text(body or "", known[wrapper]))
             columns = [batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], [*names, "text"])

@@ -209,6 +209,17 @@ def test_pages_of_one_host_are_built_differently(spark):
     assert sorted((r["page_id"], r["text"]) for r in got) == [(i, t) for i, t in enumerate(["First", "Second", "Third"]) for _ in range(2)]
 
 
+def test_texts_of_all_pages_of_a_host_are_not_main_text(spark):
+    """Invented pages: three articles with one notice, a near copy of the first, and a site of copies."""
+    page = lambda name, n: "<article><h1>" + name + "</h1>" + "".join(f"<p>{name} {i}</p>" for i in range(n)) + "<p>Read <b>all</b> for 1 euro</p><p>end " + name
+    pages = [page("One", 3), page("Two", 1), page("Three", 5), page("One", 4), ""]
+    rows = [(i, "http://a.example/x", p) for i, p in enumerate(pages)] + [(i + 10, "http://b.example", pages[0]) for i in range(3)]
+    got = html_wrappers.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    text = lambda name, n, notice="": " ".join([name, *(f"{name} {i}" for i in range(n))]) + f"{notice} end {name}"
+    want = {0: text("One", 3), 1: text("Two", 1), 2: text("Three", 5), 3: text("One", 4), 4: ""}
+    assert {r["page_id"]: r["text"] for r in got} == want | {i: text("One", 3, " Read all for 1 euro") for i in (10, 11, 12)}
+
+
 def test_wrappers_take_in_optional_and_repeated_groups():
     wrapper = html_wrappers.align(["a/h1", "a/p"], ["a/h1", "a/div", "a/p+"])
     assert wrapper == ["a/h1", "a/div?", "a/p+"]
