@@ -58,16 +58,23 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         row = end
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word (between ASCII white space, A-Z taken as a-z), and each row's
-    first word, with the number of words at the end."""
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First bytes and ends of all words (between ASCII white space), and each row's first word,
+    with the number of words at the end."""
     inside = _IN_WORD[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before, after = np.r_[False, inside[:-1]], np.r_[inside[1:], False]
     starts = np.flatnonzero(inside & ~(before & ~edge[:-1]))
     ends = np.flatnonzero(inside & ~(after & ~edge[1:])) + 1
-    return run_hasher(_BYTE[data])(starts, ends), np.searchsorted(starts, offsets)
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word (between ASCII white space, A-Z taken as a-z), and each row's
+    first word, with the number of words at the end."""
+    starts, ends, first = word_places(data, offsets)
+    return run_hasher(_BYTE[data])(starts, ends), first
 
 
 def hash_shingles(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
