@@ -25,7 +25,7 @@ from labelkit.llm.words import CHUNK, chunks, mix, run_hasher, word_places
 #: Words of a minimiser: single words are too frequent to spread windows evenly.
 GRAM = 3
 #: Bytes of text whose runs are packed together, and bytes of text for each bucket.
-PACKED, BUCKET_BYTES = 1 << 23, 1 << 24
+PACKED, BUCKET_BYTES = 1 << 23, 1 << 22
 
 _BYTE = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64)
 RUNS = "bucket int, n_bytes bigint, ids array<bigint>, prints array<bigint>, places array<int>, sizes array<int>, packed binary"

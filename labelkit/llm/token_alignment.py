@@ -12,13 +12,17 @@ join; links themselves never travel."""
 
 from __future__ import annotations
 
+import base64
 import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,14 +30,15 @@ from pyspark.sql import functions as F
 from labelkit.llm.tables import read_corpus, settle
 
 #: Characters of text in a block.
-BLOCK = 1 << 23
+BLOCK = 1 << 22
 #: A space and the word behind it; other white space stays between words, and the end with the last.
 WORD = re.compile(r" \s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?")
+#: How byte-level vocabularies cut a text before they merge bytes.
+PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCKS = (
-    "block bigint, key bigint, words array<int>, "
-    "counts array<struct<a:int,b:int,n:bigint>>, n_a array<int>, n_b array<int>, groups array<string>, links array<array<int>>"
-)
+#: What is known of a block's distinct pairs of tokens (with the number of their links), words and links.
+LISTS = ["a", "b", "n", "n_a", "n_b", "n_groups", "n_links", "links", "groups"]
+BLOCKS = f"block bigint, key bigint, words array<int>, {', '.join(f'{c} array<int>' for c in LISTS[:-1])}, groups array<string>"
 ALIGNED = "key bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
 
 Encoder = tuple[Callable[[list[str]], list[list[int]]], list[bytes]]
@@ -49,8 +54,9 @@ def byte_alphabet() -> dict[str, int]:
 
 def load_encoder(model: bytes, kind: str) -> Encoder:
     """A function from texts that begin with a space to token ids, and the bytes of every token. The
-    file is a byte-level one of ``tokenizers`` (``json``), or one of SentencePiece (``model``) that puts the
-    first space there itself. Special tokens' strings in a text are plain text."""
+    file is a byte-level one of ``tokenizers`` (``json``) or its ranks (``tiktoken``), which cut alike but
+    several times faster, or one of SentencePiece (``model``) that puts the first space there itself.
+    Special tokens' strings in a text are plain text."""
     if kind == "json":
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -63,6 +69,15 @@ def load_encoder(model: bytes, kind: str) -> Encoder:
         names = (tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size()))
         table = [b"" if i in added else bytes(alphabet[c] for c in name) for i, name in enumerate(names)]
         return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], table
+    if kind == "tiktoken":
+        from tiktoken import Encoding
+
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, model.splitlines())}
+        encoding = Encoding("ranks", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={})
+        table = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            table[rank] = token
+        return lambda texts: [*map(encoding.encode_ordinary, texts)], table
     if kind == "model":
         from sentencepiece import SentencePieceProcessor
 
@@ -106,40 +121,55 @@ def common_cuts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sort(np.concatenate(found)) if found else np.empty(0, np.int64)
 
 
-def align_words(words: list[str], encoders: tuple[Encoder, Encoder]) -> dict[str, list]:
-    """For each word its number of tokens of both kinds, its groups as text (ids joined by commas,
-    kinds by a bar, groups by semicolons; null if the tokens' bytes are not the word's) and the
-    pairs of tokens that share bytes, as places in the list of distinct pairs ``pairs``."""
+class Words(NamedTuple):
+    """Aligned words: for each its numbers of tokens of both kinds and of groups and links, and its
+    groups as text (null if a tokenizer does not give the word back); for each link its place in
+    ``pairs``, the distinct pairs of ids, the first id in the upper half."""
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    n_links: np.ndarray
+    groups: list[str | None]
+    links: np.ndarray
+    pairs: np.ndarray
+
+
+def align_words(words: list[str], encoders: tuple[Encoder, Encoder]) -> Words:
+    """Align the tokens of each word. All words stand on one line, where the end of each is a cut."""
     ids = [encode(words) for encode, _ in encoders]
-    right = np.ones(len(words), bool)
+    wrong = set()
     for found, (_, table) in zip(ids, encoders):
-        for i, (word, tokens) in enumerate(zip(words, found)):
-            right[i] &= b"".join([table[t] for t in tokens]) == word.encode()
-    ids = [[tokens if ok else [] for tokens, ok in zip(found, right)] for found in ids]
-    # all words stand on one line, where the end of each is a cut
+        if b"".join(map(table.__getitem__, chain.from_iterable(found))) != "".join(words).encode():
+            wrong.update(i for i, (w, tokens) in enumerate(zip(words, found)) if b"".join([table[t] for t in tokens]) != w.encode())
+    for i in wrong:
+        ids[0][i] = ids[1][i] = []
     counts = [np.fromiter(map(len, found), np.int64, len(words)) for found in ids]
-    flat = [np.fromiter((t for tokens in found for t in tokens), np.int64, n.sum()) for found, n in zip(ids, counts)]
+    flat = [np.fromiter(chain.from_iterable(found), np.int64, n.sum()) for found, n in zip(ids, counts)]
     ends = [np.cumsum(np.fromiter(map(len, table), np.int64, len(table))[tokens]) for tokens, (_, table) in zip(flat, encoders)]
-    if not len(flat[0]):
-        return {"n_a": counts[0], "n_b": counts[1], "groups": ["" if ok else None for ok in right], "links": [[]] * len(words), "pairs": np.empty((0, 2), np.int64)}
     cuts = ends[0][common_cuts(*ends)]
+    stops = [np.r_[0, e][np.cumsum(n)] for e, n in zip(ends, counts)]
+    n_groups = np.diff(np.searchsorted(cuts, stops[0], "right"), prepend=0)
 
     # between two neighbouring ends of any kind lies one pair of tokens
     either = np.union1d(*ends)
-    codes = np.searchsorted(ends[0], either), np.searchsorted(ends[1], either)
-    pairs, place = np.unique(flat[0][codes[0]] << 32 | flat[1][codes[1]], return_inverse=True)
-    word_ends = np.r_[0, ends[0]][np.cumsum(counts[0])]
-    links = np.split(place.astype(np.int32), np.searchsorted(either, word_ends, "right")[:-1])
-
-    stops = [np.searchsorted(e, cuts, "right") for e in ends]
-    texts = [[*map(str, tokens.tolist())] for tokens in flat]
-    begin_a, begin_b, made = 0, 0, []
-    for end_a, end_b in zip(*(s.tolist() for s in stops)):
-        made.append(",".join(texts[0][begin_a:end_a]) + "|" + ",".join(texts[1][begin_b:end_b]))
-        begin_a, begin_b = end_a, end_b
-    last = np.searchsorted(cuts, word_ends, "right").tolist()
-    groups = [";".join(made[i:j]) if ok else None for i, j, ok in zip([0, *last], last, right)]
-    return {"n_a": counts[0], "n_b": counts[1], "groups": groups, "links": links, "pairs": np.stack([pairs >> 32, pairs & 0xFFFFFFFF], 1)}
+    codes = [tokens[np.searchsorted(e, either)] for tokens, e in zip(flat, ends)]
+    pairs, links = np.unique(codes[0] << 32 | codes[1], return_inverse=True)
+    n_links = np.diff(np.searchsorted(either, stops[0], "right"), prepend=0)
+
+    # write tokens group by group, first those of one kind, then those of the other
+    group = [np.searchsorted(cuts, e) for e in ends]
+    order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+    last = [np.diff(g, append=-1) != 0 for g in group]
+    kind = np.concatenate([last[0] * 1, last[1] * 2])[order]
+    size = max(len(table) for _, table in encoders)
+    names = [f"{i}{mark}" for mark in ",|;" for i in range(size)]
+    text = [*map(names.__getitem__, (np.concatenate(flat)[order] + size * kind).tolist())]
+    end = np.cumsum(counts[0] + counts[1]).tolist()
+    groups = ["".join(text[i:j])[:-1] for i, j in zip([0, *end], end)]
+    for i in wrong:
+        groups[i] = None
+    return Words(*counts, n_groups, n_links, groups, links, pairs)
 
 
 def split_words(text: str) -> list[str]:
@@ -153,37 +183,27 @@ def align_blocks(models: list[tuple[bytes, str]]):
 
     def block_rows(number: int, keys: list[int], texts: list[str], encoders) -> pa.RecordBatch:
         known: dict[str, int] = {}
-        words = [[known.setdefault(w, len(known)) for w in split_words(t)] for t in texts]
+        words = [np.array([known.setdefault(w, len(known)) for w in split_words(t)], np.int32) for t in texts]
         found = align_words(list(known), encoders)
-        uses = np.bincount(np.fromiter((w for ws in words for w in ws), np.int64), minlength=len(known))
-        wrong = np.array([g is None for g in found["groups"]], bool)
-        if wrong.any():
+        if None in found.groups:
             # a text with a word that tokens do not give back has no tokens at all
-            for i, ws in enumerate(words):
-                if wrong[ws].any():
-                    np.subtract.at(uses, ws, 1)
-                    words[i] = []
-        sizes = np.fromiter(map(len, found["links"]), np.int64, len(known))
-        links = np.concatenate(found["links"]).astype(np.int64) if len(known) and sizes.sum() else np.empty(0, np.int64)
-        n = np.bincount(links, np.repeat(uses, sizes), minlength=len(found["pairs"])).astype(np.int64)
-        counts = [{"a": a, "b": b, "n": k} for (a, b), k in zip(found["pairs"].tolist(), n.tolist())]
-        more = [None] * len(keys)
-        ends = pa.array(np.r_[0, 0, np.cumsum([len(w) for w in words])].astype(np.int32))
-        flat = pa.array(np.fromiter((w for ws in words for w in ws), np.int32))
-        link_lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.array(links.astype(np.int32)))
-        whole = lambda values: pa.ListArray.from_arrays(pa.array([0] + [len(values)] * (len(keys) + 1), pa.int32()), values, mask=pa.array([False] + [True] * len(keys)))
-        pair = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())])
+            wrong = np.array([g is None for g in found.groups])
+            words = [w[:0] if wrong[w].any() else w for w in words]
+        flat = np.concatenate(words)
+        uses = np.bincount(flat, minlength=len(known))
+        n = np.bincount(found.links, np.repeat(uses, found.n_links), minlength=len(found.pairs))
+        numbers = [found.pairs >> 32, found.pairs & 0xFFFFFFFF, n, found.n_a, found.n_b, found.n_groups, found.n_links, found.links]
+        lists = [*(pa.array(x.astype(np.int32)) for x in numbers), pa.array(found.groups, pa.string())]
+        # the lists stand in the first row alone
+        only = pa.array([False] + [True] * len(keys))
+        ends = np.r_[0, 0, np.cumsum([len(w) for w in words])]
         columns = [
             pa.array([number] * (len(keys) + 1), pa.int64()),
             pa.array([None, *keys], pa.int64()),
-            pa.ListArray.from_arrays(ends, flat),
-            pa.array([counts, *more], pa.list_(pair)),
-            whole(pa.array(found["n_a"].astype(np.int32))),
-            whole(pa.array(found["n_b"].astype(np.int32))),
-            whole(pa.array(found["groups"], pa.string())),
-            whole(link_lists),
+            pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat)),
+            *(pa.ListArray.from_arrays(pa.array([0] + [len(x)] * len(only), pa.int32()), x, mask=only) for x in lists),
         ]
-        return pa.RecordBatch.from_arrays(columns, ["block", "key", "words", "counts", "n_a", "n_b", "groups", "links"])
+        return pa.RecordBatch.from_arrays(columns, ["block", "key", "words", *LISTS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = tuple(load_encoder(*m) for m in models)
@@ -204,28 +224,20 @@ def align_blocks(models: list[tuple[bytes, str]]):
 
 def add_up(table: pa.Table, counts: pa.Table) -> pa.Table:
     """The figures of every text of a block, from its words and the corpus-wide ``counts`` of its pairs."""
-    header = table.filter(table.column("counts").is_valid())
-    rows = table.filter(table.column("counts").is_null())
-    total, best = np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64)
-    place = counts.column("place").to_numpy()
-    total[place], best[place] = counts.column("total").to_numpy(), counts.column("best").to_numpy(zero_copy_only=False)
-    links = header.column("links").combine_chunks().flatten()
-    sizes, links = links.value_lengths().to_numpy(), links.flatten().to_numpy()
-    n_a, n_b = (header.column(c).combine_chunks().flatten().to_numpy() for c in ("n_a", "n_b"))
-    groups = header.column("groups").combine_chunks().flatten().to_pylist()
-    ends = np.r_[0, np.cumsum(sizes)]
-    per_link = [np.r_[0, np.cumsum(x[links])] for x in (best, total)]
-    per_word = [n_a, n_b, np.array([g.count("|") if g else 0 for g in groups]), sizes, *(c[ends[1:]] - c[ends[:-1]] for c in per_link)]
+    rows = table.filter(table.column("groups").is_null())
+    header = table.filter(table.column("groups").is_valid())
+    n_a, n_b, n_groups, n_links, links, groups = (header.column(c).combine_chunks().flatten() for c in LISTS[3:])
+    place, ends = counts.column("place").to_numpy(), np.r_[0, np.cumsum(n_links)]
+    per_word = [x.to_numpy() for x in (n_a, n_b, n_groups, n_links)]
+    for name in ("best", "total"):
+        per_pair = np.zeros(len(counts), np.int64)
+        per_pair[place] = counts.column(name).to_numpy()
+        per_word.append(np.diff(np.r_[0, np.cumsum(per_pair[links.to_numpy()])][ends]))
     words = rows.column("words").combine_chunks()
-    first = np.r_[0, np.cumsum(words.value_lengths().to_numpy())]
-    flat = words.flatten().to_numpy()
-    sums = []
-    for values in per_word:
-        running = np.r_[0, np.cumsum(values[flat], dtype=np.int64)]
-        sums.append(pa.array(running[first[1:]] - running[first[:-1]], pa.int64()))
-    flat = flat.tolist()
-    texts = [";".join([groups[w] for w in flat[i:j]]) for i, j in zip(first.tolist(), first[1:].tolist())]
-    return pa.table([rows.column("key"), *sums, pa.array(texts, pa.string())], ["key", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+    first, flat = np.r_[0, np.cumsum(words.value_lengths())], words.flatten().to_numpy()
+    sums = [pa.array(np.diff(np.r_[0, np.cumsum(x[flat], dtype=np.int64)][first])) for x in per_word]
+    texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), groups.take(pa.array(flat))), ";")
+    return pa.table([rows.column("key"), *sums, texts], ["key", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
 
 def align_tokens(df: DataFrame, file_a: str, file_b: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -247,10 +259,10 @@ def align_tokens(df: DataFrame, file_a: str, file_b: str, key: str = "doc_id", t
     docs = df.select(df[key].cast("long").alias("key"), F.coalesce(df[text], F.lit("")).alias("text"))
     blocks = settle(docs.mapInArrow(align_blocks(models), BLOCKS))
 
-    seen = blocks.where("counts is not null").select(F.col("block").alias("home"), F.posexplode("counts").alias("place", "pair"))
-    seen = seen.select("home", "place", "pair.*")
+    pairs = F.posexplode(F.arrays_zip("a", "b", "n")).alias("place", "pair")
+    seen = blocks.where("a is not null").select(F.col("block").alias("home"), pairs).select("home", "place", "pair.*")
     totals = seen.groupBy("a", "b").agg(F.sum("n").alias("total"))
-    best = F.col("total") == F.max("total").over(Window.partitionBy("b"))
+    best = (F.col("total") == F.max("total").over(Window.partitionBy("b"))).cast("long")
     counts = seen.join(totals.withColumn("best", best), ["a", "b"]).select("home", "place", "total", "best")
     out = blocks.groupBy("block").cogroup(counts.groupBy("home")).applyInArrow(add_up, ALIGNED)
     return out.withColumnRenamed("key", key)
@@ -260,7 +272,7 @@ def aligned_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """How a byte-level tokenizer and a piece tokenizer cut every document, side by side. Their files
     are in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
     out = align_tokens(read_corpus(spark, data_dir, "documents"), *files)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return out.withColumn("groups_sha256", digest).drop("groups")

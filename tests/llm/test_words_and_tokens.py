@@ -60,9 +60,20 @@ def test_common_cuts_are_the_intersection():
         assert a[token_alignment.common_cuts(a, b)].tolist() == np.intersect1d(a, b).tolist()
 
 
-def test_alignment_equals_walk_over_whole_texts(docs, rows, nothing):
+def test_rank_files_cut_like_their_tokenizer(rows):
+    folder, encoders = os.environ["TOKENIZER_DIR"], []
+    for kind in ("json", "tiktoken"):
+        with open(os.path.join(folder, f"byte_bpe_50k.{kind}"), "rb") as f:
+            encoders.append(token_alignment.load_encoder(f.read(), kind))
+    texts = [" " + r[1] for r in rows if r[1]] + [" " + "".join(map(chr, range(i, i + 500))) for i in range(1, 0xD000, 500)]
+    assert encoders[0][0](texts) == encoders[1][0](texts)
+    assert encoders[0][1][:-1] == encoders[1][1]
+
+
+@pytest.mark.parametrize("kind", ["json", "tiktoken"])
+def test_alignment_equals_walk_over_whole_texts(docs, rows, nothing, kind):
     folder = os.environ["TOKENIZER_DIR"]
-    files = [os.path.join(folder, f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    files = [os.path.join(folder, f) for f in (f"byte_bpe_50k.{kind}", "piece_bpe_32k.model")]
     encoders = []
     for path in files:
         with open(path, "rb") as f:
