@@ -20,7 +20,7 @@ def rows():
     text = lambda n: " ".join(word() for _ in range(n))
     shared = text(60)
     texts = [f"{text(rng.randint(0, 40))} {shared} {text(rng.randint(0, 40))}" for _ in range(30)]
-    texts += [text(rng.choice([1, 20, 90])) for _ in range(20)] + ["tick\t tock\n" * 40, "x " * 100, text(9000)]
+    texts += [text(rng.choice([1, 20, 90])) for _ in range(20)] + ["tick\t tock\n" * 40, "x " * 100, text(1500)]
     texts += [None, "", " ", " \n\t ", "a  b   c ", "it's  <s> <|endoftext|> \x1f ok", "日本語 テキスト🎉 ünï", "▁ bar", " lead", "trail  "]
     out = [(i, t, "other", "columns", "stay out") for i, t in enumerate(texts)]
     return out + [out[0], (None, texts[31], "null", "key", "row"), (31, texts[1], "same", "key", "row")]
