@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from labelkit.llm.tables import read_corpus, settle
 
 #: Characters of text in a block.
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 #: A space and the word behind it; other white space stays between words, and the end with the last.
 WORD = re.compile(r" \s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?")
 #: How byte-level vocabularies cut a text before they merge bytes.
