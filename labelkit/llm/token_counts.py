@@ -6,6 +6,7 @@ import hashlib
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +16,13 @@ from labelkit.llm.tables import read_corpus
 from labelkit.session import checkpoint_root
 
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens bigint"
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
+#: Counts of words by tokenizer version. A Python worker keeps them from one task to the next.
+_COUNTED: dict[str, dict[str, int]] = {}
 
+
+@lru_cache(maxsize=1)
 def load_encoder(model: bytes, kind: str) -> Callable[[list[str]], list[int]]:
     """A function from texts to token counts for a ``tokenizers`` file (``json``) or a
     SentencePiece file (``model``), without tokens that mark a text's ends."""
@@ -28,7 +33,7 @@ def load_encoder(model: bytes, kind: str) -> Callable[[list[str]], list[int]]:
         tokenizer = Tokenizer.from_str(model.decode())
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: [len(e.ids) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return lambda texts: [len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     if kind == "model":
         from sentencepiece import SentencePieceProcessor
 
@@ -37,10 +42,10 @@ def load_encoder(model: bytes, kind: str) -> Callable[[list[str]], list[int]]:
     raise ValueError(f"no tokenizer library for files of kind {kind!r}")
 
 
-def by_words(encode: Callable[[list[str]], list[int]]) -> Callable[[list[str]], list[int]]:
+def by_words(encode: Callable[[list[str]], list[int]], version: str) -> Callable[[list[str]], list[int]]:
     """The same counts for tokenizers that drop white space: a text has as many tokens as its
     words have one by one, so each word is encoded once and remembered."""
-    known: dict[str, int] = {}
+    known = _COUNTED.setdefault(version, {})
 
     def count(texts: list[str]) -> list[int]:
         words = [t.replace("\n", " ").split(" ") for t in texts]
@@ -77,7 +82,7 @@ def count_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = load_encoder(model, kind)
-        counter = by_words(counter) if drops_white_space else counter
+        counter = by_words(counter, version) if drops_white_space else counter
         for batch in batches:
             counts: list[int] = []
             for start in range(0, batch.num_rows, 64):
