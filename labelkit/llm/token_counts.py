@@ -17,6 +17,7 @@ from labelkit.session import checkpoint_root
 
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens bigint"
 REMEMBERED_WORDS = 1_000_000
+MARKS = ".,;:!?"
 
 #: Counts of words by tokenizer version. A Python worker keeps them from one task to the next.
 _COUNTED: dict[str, dict[str, int]] = {}
@@ -44,7 +45,8 @@ def load_encoder(model: bytes, kind: str) -> Callable[[list[str]], list[int]]:
 
 def by_words(encode: Callable[[list[str]], list[int]], version: str) -> Callable[[list[str]], list[int]]:
     """The same counts for tokenizers that drop white space: a text has as many tokens as its
-    words have one by one, so each word is encoded once and remembered."""
+    words have one by one, so each word is encoded once and remembered. Such tokenizers also cut
+    letters from the marks behind them, so a word that ends with some is the sum of both."""
     known = _COUNTED.setdefault(version, {})
 
     def count(texts: list[str]) -> list[int]:
@@ -53,7 +55,11 @@ def by_words(encode: Callable[[list[str]], list[int]], version: str) -> Callable
         if len(known) + len(new) > REMEMBERED_WORDS:
             known.clear()
             new = list(set().union(*words))
-        known.update(zip(new, encode(new)))
+        stems = [w.rstrip(MARKS) for w in new]
+        stems = [s if s[-1:].isalpha() else w for s, w in zip(stems, new)]
+        parts = list({*stems, *(w[len(s) :] for s, w in zip(stems, new))} - known.keys())
+        known.update(zip(parts, encode(parts)))
+        known.update((w, known[s] + known[w[len(s) :]]) for s, w in zip(stems, new) if s != w)
         return [sum(map(known.__getitem__, w)) for w in words]
 
     return count
