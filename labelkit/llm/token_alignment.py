@@ -30,15 +30,14 @@ from pyspark.sql import functions as F
 from labelkit.llm.tables import read_corpus, settle
 
 #: Characters of text in a block.
-BLOCK = 1 << 21
+BLOCK = 3 << 20
 #: A space and the word behind it; other white space stays between words, and the end with the last.
 WORD = re.compile(r" \s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?")
 #: How byte-level vocabularies cut a text before they merge bytes.
 PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: What is known of a block's distinct pairs of tokens (with the number of their links), words and links.
-LISTS = ["a", "b", "n", "n_a", "n_b", "n_groups", "n_links", "links", "groups"]
-BLOCKS = f"block bigint, key bigint, words array<int>, {', '.join(f'{c} array<int>' for c in LISTS[:-1])}, groups array<string>"
+#: A block's distinct pairs of tokens with the number of their links, and its words and texts, packed.
+BLOCKS = "block bigint, a array<int>, b array<int>, n array<bigint>, packed binary"
 ALIGNED = "key bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
 
 Encoder = tuple[Callable[[list[str]], list[list[int]]], list[bytes]]
@@ -122,54 +121,57 @@ def common_cuts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """Aligned words: for each its numbers of tokens of both kinds and of groups and links, and its
-    groups as text (null if a tokenizer does not give the word back); for each link its place in
-    ``pairs``, the distinct pairs of ids, the first id in the upper half."""
-
-    n_a: np.ndarray
-    n_b: np.ndarray
-    n_groups: np.ndarray
+    """Aligned words. Tokens of one kind stand behind each other in ``ids``, and ``counts`` says how many
+    each word has. The ends of all tokens cut a word into stretches, each inside one token of either
+    kind: ``ends`` holds 1 for a stretch that ends with a first token, 2 with a second one and 3 with
+    both, ``n_links`` the stretches of each word. ``wrong`` words don't come back from a tokenizer."""
+
+    counts: list[np.ndarray]
+    ids: list[np.ndarray]
+    ends: np.ndarray
     n_links: np.ndarray
-    groups: list[str | None]
-    links: np.ndarray
-    pairs: np.ndarray
+    wrong: np.ndarray
 
 
 def align_words(words: list[str], encoders: tuple[Encoder, Encoder]) -> Words:
     """Align the tokens of each word. All words stand on one line, where the end of each is a cut."""
     ids = [encode(words) for encode, _ in encoders]
-    wrong = set()
+    wrong = np.zeros(len(words), bool)
     for found, (_, table) in zip(ids, encoders):
         if b"".join(map(table.__getitem__, chain.from_iterable(found))) != "".join(words).encode():
-            wrong.update(i for i, (w, tokens) in enumerate(zip(words, found)) if b"".join([table[t] for t in tokens]) != w.encode())
-    for i in wrong:
+            wrong |= [b"".join([table[t] for t in tokens]) != w.encode() for w, tokens in zip(words, found)]
+    for i in np.flatnonzero(wrong):
         ids[0][i] = ids[1][i] = []
-    counts = [np.fromiter(map(len, found), np.int64, len(words)) for found in ids]
-    flat = [np.fromiter(chain.from_iterable(found), np.int64, n.sum()) for found, n in zip(ids, counts)]
-    ends = [np.cumsum(np.fromiter(map(len, table), np.int64, len(table))[tokens]) for tokens, (_, table) in zip(flat, encoders)]
-    cuts = ends[0][common_cuts(*ends)]
-    stops = [np.r_[0, e][np.cumsum(n)] for e, n in zip(ends, counts)]
-    n_groups = np.diff(np.searchsorted(cuts, stops[0], "right"), prepend=0)
-
-    # between two neighbouring ends of any kind lies one pair of tokens
-    either = np.union1d(*ends)
-    codes = [tokens[np.searchsorted(e, either)] for tokens, e in zip(flat, ends)]
-    pairs, links = np.unique(codes[0] << 32 | codes[1], return_inverse=True)
-    n_links = np.diff(np.searchsorted(either, stops[0], "right"), prepend=0)
-
-    # write tokens group by group, first those of one kind, then those of the other
-    group = [np.searchsorted(cuts, e) for e in ends]
-    order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
-    last = [np.diff(g, append=-1) != 0 for g in group]
-    kind = np.concatenate([last[0] * 1, last[1] * 2])[order]
-    size = max(len(table) for _, table in encoders)
-    names = [f"{i}{mark}" for mark in ",|;" for i in range(size)]
-    text = [*map(names.__getitem__, (np.concatenate(flat)[order] + size * kind).tolist())]
+    counts = [np.fromiter(map(len, found), np.int32, len(words)) for found in ids]
+    ids = [np.fromiter(chain.from_iterable(found), np.int32, n.sum()) for found, n in zip(ids, counts)]
+    places = [np.cumsum(np.fromiter(map(len, table), np.int64, len(table))[tokens]) for tokens, (_, table) in zip(ids, encoders)]
+    either = np.union1d(*places)
+    ends = np.ones(len(either), np.uint8)
+    ends[np.searchsorted(either, places[1])] = 2
+    ends[np.searchsorted(either, places[0][common_cuts(*places)])] = 3
+    last = np.r_[0, places[0]][np.cumsum(counts[0])]
+    return Words(counts, ids, ends, np.diff(np.searchsorted(either, last, "right"), prepend=0), wrong)
+
+
+def linked_pairs(ids: list[np.ndarray], ends: np.ndarray) -> np.ndarray:
+    """For each stretch the two tokens in which it lies, the first id in the upper half."""
+    a, b = (tokens[np.cumsum(e) - e] for tokens, e in zip(ids, (ends & 1, ends.astype(np.int64) >> 1)))
+    return a.astype(np.int64) << 32 | b
+
+
+def group_texts(counts: list[np.ndarray], ids: list[np.ndarray], ends: np.ndarray) -> list[str]:
+    """The groups of each word, as ``a1,a2|b1;a3|b2,b3``."""
+    cut = ends == 3
+    group = np.cumsum(cut) - cut
+    own = [group[(ends & kind) > 0] for kind in (1, 2)]
+    order = np.argsort(np.concatenate([2 * own[0], 2 * own[1] + 1]), kind="stable")
+    # a comma follows each token, but a bar the last of the first kind in a group, a semicolon that of the second
+    mark = np.concatenate([(np.diff(g, append=-1) != 0) * k for g, k in zip(own, (1, 2))])[order]
+    tokens, place = np.unique(np.concatenate(ids)[order], return_inverse=True)
+    names = [f"{i}{m}" for m in ",|;" for i in tokens.tolist()]
+    text = [*map(names.__getitem__, (place + len(tokens) * mark).tolist())]
     end = np.cumsum(counts[0] + counts[1]).tolist()
-    groups = ["".join(text[i:j])[:-1] for i, j in zip([0, *end], end)]
-    for i in wrong:
-        groups[i] = None
-    return Words(*counts, n_groups, n_links, groups, links, pairs)
+    return ["".join(text[i:j])[:-1] for i, j in zip([0, *end], end)]
 
 
 def split_words(text: str) -> list[str]:
@@ -177,33 +179,44 @@ def split_words(text: str) -> list[str]:
     return (WORD.findall(" " + text) or [" " + text]) if text else []
 
 
+def pack(keys: list[int], *numbers: np.ndarray) -> bytes:
+    """Keys and lists of whole numbers from 0 up as compressed bytes, which take far less room in
+    files and shuffles than arrays do."""
+    small = [pa.array(n.astype(np.min_scalar_type(n.max(initial=0)))) for n in numbers]
+    columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (pa.array(keys, pa.int64()), *small)]
+    batch, out = pa.RecordBatch.from_arrays(columns, [*map(str, range(len(columns)))]), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return out.getvalue().to_pybytes()
+
+
+def unpack(value: pa.Scalar) -> tuple[pa.Array, list[np.ndarray]]:
+    keys, *numbers = (c[0].values for c in pa.ipc.open_stream(value.as_buffer()).read_next_batch().columns)
+    return keys, [n.to_numpy() for n in numbers]
+
+
 def align_blocks(models: list[tuple[bytes, str]]):
-    """Align the distinct words of a block. Its first row holds them; the others hold a text each, as
-    places in the list of words."""
+    """Align the distinct words of each block of texts. A text is kept as places in the list of words."""
 
-    def block_rows(number: int, keys: list[int], texts: list[str], encoders) -> pa.RecordBatch:
+    def align_block(number: int, keys: list[int], texts: list[str], encoders) -> pa.RecordBatch:
         known: dict[str, int] = {}
         words = [np.array([known.setdefault(w, len(known)) for w in split_words(t)], np.int32) for t in texts]
         found = align_words(list(known), encoders)
-        if None in found.groups:
+        if found.wrong.any():
             # a text with a word that tokens do not give back has no tokens at all
-            wrong = np.array([g is None for g in found.groups])
-            words = [w[:0] if wrong[w].any() else w for w in words]
+            words = [w[:0] if found.wrong[w].any() else w for w in words]
         flat = np.concatenate(words)
-        uses = np.bincount(flat, minlength=len(known))
-        n = np.bincount(found.links, np.repeat(uses, found.n_links), minlength=len(found.pairs))
-        numbers = [found.pairs >> 32, found.pairs & 0xFFFFFFFF, n, found.n_a, found.n_b, found.n_groups, found.n_links, found.links]
-        lists = [*(pa.array(x.astype(np.int32)) for x in numbers), pa.array(found.groups, pa.string())]
-        # the lists stand in the first row alone
-        only = pa.array([False] + [True] * len(keys))
-        ends = np.r_[0, 0, np.cumsum([len(w) for w in words])]
-        columns = [
-            pa.array([number] * (len(keys) + 1), pa.int64()),
-            pa.array([None, *keys], pa.int64()),
-            pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat)),
-            *(pa.ListArray.from_arrays(pa.array([0] + [len(x)] * len(only), pa.int32()), x, mask=only) for x in lists),
-        ]
-        return pa.RecordBatch.from_arrays(columns, ["block", "key", "words", *LISTS])
+        uses = np.repeat(np.bincount(flat, minlength=len(known)), found.n_links)
+        pairs, place = np.unique(linked_pairs(found.ids, found.ends), return_inverse=True)
+        row = {
+            "block": number,
+            "a": (pairs >> 32).astype(np.int32),
+            "b": (pairs & 0xFFFFFFFF).astype(np.int32),
+            "n": np.bincount(place, uses, minlength=len(pairs)).astype(np.int64),
+            "packed": pack(keys, *found.counts, *found.ids, found.n_links, found.ends, np.array([*map(len, words)]), flat),
+        }
+        types = [pa.int64(), *[pa.list_(pa.int32())] * 2, pa.list_(pa.int64()), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], list(row))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = tuple(load_encoder(*m) for m in models)
@@ -214,30 +227,30 @@ def align_blocks(models: list[tuple[bytes, str]]):
                 texts.append(text.as_py())
                 size += len(texts[-1])
                 if size > BLOCK:
-                    yield block_rows(number, keys, texts, encoders)
+                    yield align_block(number, keys, texts, encoders)
                     number, keys, texts, size = number + 1, [], [], 0
         if keys:
-            yield block_rows(number, keys, texts, encoders)
+            yield align_block(number, keys, texts, encoders)
 
     return run
 
 
-def add_up(table: pa.Table, counts: pa.Table) -> pa.Table:
+def add_up(block: pa.Table, counts: pa.Table) -> pa.Table:
     """The figures of every text of a block, from its words and the corpus-wide ``counts`` of its pairs."""
-    rows = table.filter(table.column("groups").is_null())
-    header = table.filter(table.column("groups").is_valid())
-    n_a, n_b, n_groups, n_links, links, groups = (header.column(c).combine_chunks().flatten() for c in LISTS[3:])
-    place, ends = counts.column("place").to_numpy(), np.r_[0, np.cumsum(n_links)]
-    per_word = [x.to_numpy() for x in (n_a, n_b, n_groups, n_links)]
-    for name in ("best", "total"):
-        per_pair = np.zeros(len(counts), np.int64)
-        per_pair[place] = counts.column(name).to_numpy()
-        per_word.append(np.diff(np.r_[0, np.cumsum(per_pair[links.to_numpy()])][ends]))
-    words = rows.column("words").combine_chunks()
-    first, flat = np.r_[0, np.cumsum(words.value_lengths())], words.flatten().to_numpy()
-    sums = [pa.array(np.diff(np.r_[0, np.cumsum(x[flat], dtype=np.int64)][first])) for x in per_word]
-    texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), groups.take(pa.array(flat))), ";")
-    return pa.table([rows.column("key"), *sums, texts], ["key", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+    keys, (*found, n_links, ends, n_words, words) = unpack(block.column("packed")[0])
+    sizes, ids = [n.astype(np.int64) for n in found[:2]], found[2:]
+    pairs = counts.column("a").to_numpy().astype(np.int64) << 32 | counts.column("b").to_numpy()
+    order = np.argsort(pairs)
+    place = order[np.searchsorted(pairs[order], linked_pairs(ids, ends))]
+    per_link = [ends == 3, np.ones(len(ends)), *(counts.column(c).to_numpy()[place] for c in ("best", "total"))]
+
+    def totals(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return np.diff(np.r_[0, np.cumsum(values, dtype=np.int64)][np.r_[0, np.cumsum(sizes, dtype=np.int64)]])
+
+    sums = [totals(x[words], n_words) for x in (*sizes, *(totals(x, n_links) for x in per_link))]
+    groups = pa.array(group_texts(sizes, ids, ends), pa.string()).take(pa.array(words))
+    texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n_words)].astype(np.int32)), groups), ";")
+    return pa.table([keys, *map(pa.array, sums), texts], ["key", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
 
 def align_tokens(df: DataFrame, file_a: str, file_b: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -259,12 +272,11 @@ def align_tokens(df: DataFrame, file_a: str, file_b: str, key: str = "doc_id", t
     docs = df.select(df[key].cast("long").alias("key"), F.coalesce(df[text], F.lit("")).alias("text"))
     blocks = settle(docs.mapInArrow(align_blocks(models), BLOCKS))
 
-    pairs = F.posexplode(F.arrays_zip("a", "b", "n")).alias("place", "pair")
-    seen = blocks.where("a is not null").select(F.col("block").alias("home"), pairs).select("home", "place", "pair.*")
+    seen = blocks.select(F.col("block").alias("home"), F.inline(F.arrays_zip("a", "b", "n")))
     totals = seen.groupBy("a", "b").agg(F.sum("n").alias("total"))
     best = (F.col("total") == F.max("total").over(Window.partitionBy("b"))).cast("long")
-    counts = seen.join(totals.withColumn("best", best), ["a", "b"]).select("home", "place", "total", "best")
-    out = blocks.groupBy("block").cogroup(counts.groupBy("home")).applyInArrow(add_up, ALIGNED)
+    counts = seen.join(totals.withColumn("best", best), ["a", "b"]).select("home", "a", "b", "total", "best")
+    out = blocks.select("block", "packed").groupBy("block").cogroup(counts.groupBy("home")).applyInArrow(add_up, ALIGNED)
     return out.withColumnRenamed("key", key)
 
 
