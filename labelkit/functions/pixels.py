@@ -76,14 +76,22 @@ def resize(rgb: np.ndarray, out_h: int, out_w: int, box: tuple[float, float, flo
 
 
 def to_tensor(rgb: np.ndarray, mean=(0.0, 0.0, 0.0), std=(1.0, 1.0, 1.0)) -> np.ndarray:
-    """Channel-first float32 tensor of (p / 255 - mean_c) / std_c."""
+    """Channel-first float32 tensor of (p / 255 - mean_c) / std_c. Floating-point pixels are on the
+    0-1 scale already."""
     # computed in double precision, rounded once to float32 at the end
-    x = rgb.astype(np.float64).transpose(2, 0, 1) / 255.0
+    x = rgb.astype(np.float64).transpose(2, 0, 1) / (1.0 if rgb.dtype.kind == "f" else 255.0)
     m = np.asarray(mean, dtype=np.float64).reshape(3, 1, 1)
     s = np.asarray(std, dtype=np.float64).reshape(3, 1, 1)
     return ((x - m) / s).astype(np.float32).ravel()
 
 
+def stretch_contrast(rgb: np.ndarray) -> np.ndarray:
+    """Pixels spread over the whole range from 0 to 1: the darkest value of the image becomes 0, the
+    brightest 1. An image of one value becomes 0."""
+    low, high = float(rgb.min()), float(rgb.max())
+    return (rgb - low) / ((high - low) or 1.0)
+
+
 def _grey(x: np.ndarray) -> np.ndarray:
     return x[:, :, 0] * 0.299 + x[:, :, 1] * 0.587 + x[:, :, 2] * 0.114
 

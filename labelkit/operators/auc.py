@@ -113,6 +113,47 @@ def auc_counts(
     return auc_from_score_counts(per_score, keys, buckets, extras, list(dict(cell_sums or {})), logit)
 
 
+def running_counts(
+    cells: DataFrame, keys: Sequence[str], y: str = "y", score: str = "score", buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Per group and distinct score: the positives and negatives there (``_pos``, ``_neg``) and at all
+    lower scores (``pos_below``, ``neg_below``), and those of the whole group (``P``, ``N``).
+
+    Counts run inside buckets of the score axis first and over the buckets' sums then, so no task
+    holds a whole group. Keys and scores are not NULL."""
+    keys = list(keys)
+    per_score = score_counts(cells, keys, y, score).withColumn("_b", _bucket(F.col("score"), buckets, False))
+    inside = Window.partitionBy(*keys, "_b").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    lower = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    per_bucket = per_score.groupBy(*keys, "_b").agg(F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
+    per_bucket = per_bucket.select(
+        *keys,
+        "_b",
+        F.sum("_p").over(whole).alias("P"),
+        F.sum("_n").over(whole).alias("N"),
+        *(F.coalesce(F.sum(c).over(lower), F.lit(0)).alias(f"{c}_low") for c in ("_p", "_n")),
+    )
+    below = {f"{n}_below": F.coalesce(F.sum(f"_{n}").over(inside), F.lit(0)) for n in ("pos", "neg")}
+    out = per_score.withColumns(below).join(per_bucket, [*keys, "_b"])
+    sums = [(F.col(f"{n}_below") + F.col(f"_{n[0]}_low")).alias(f"{n}_below") for n in ("pos", "neg")]
+    return out.select(*keys, "score", "_pos", "_neg", *sums, "P", "N")
+
+
+def outscored_shares(cells: DataFrame, keys: Sequence[str], y: str = "y", score: str = "score") -> DataFrame:
+    """Per group and distinct score, ``beats``: the share of the group's negatives that a cell of this
+    score outscores, and ``beaten``: the share of its positives that outscore the cell, ties counted
+    one half. The mean of ``beats`` over the positives is the ROC AUC."""
+    c = running_counts(cells, keys, y, score)
+    higher = F.col("P") - F.col("pos_below") - F.col("_pos") / 2
+    return c.select(
+        *keys,
+        F.col("score").alias(score),
+        F.try_divide(F.col("neg_below") + F.col("_neg") / 2, F.col("N")).alias("beats"),
+        F.try_divide(higher, F.col("P")).alias("beaten"),
+    )
+
+
 def auc_ratio(u2: Column, p: Column, n: Column) -> Column:
     """U / (P * N); NULL when a class is absent."""
     return F.when((p > 0) & (n > 0), u2.cast("double") / (F.lit(2.0) * p.cast("double") * n.cast("double")))

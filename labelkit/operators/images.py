@@ -339,14 +339,36 @@ def color_jitter(images: DataFrame, strength: float = 0.2, seed: str = DEFAULT_S
     return _map_rows(src, fn, IMAGE_SCHEMA, _IMAGE_ARROW)
 
 
-def preprocess_images(images: DataFrame, mean: Sequence[float], std: Sequence[float], size: int = 224) -> DataFrame:
-    """Evaluation chain: RGB, resize to ``size``, channel-first floats in
-    [0, 1], normalized by the given channel statistics. One Arrow pass."""
+#: A caller's step in an image chain: (height, width, 3) RGB bytes in, pixels of the same layout out,
+#: either bytes or floating-point values on the 0-1 scale.
+PixelStep = Callable[[np.ndarray], np.ndarray]
+
+
+def labelled_tensors(rows: DataFrame, transform: PixelStep) -> DataFrame:
+    """Every row of ``rows`` (``path``, ``split``, ``labels`` and an image's columns) with the
+    channel-first ``tensor`` of what ``transform`` makes of its pixels, at the image's own size."""
+
+    def make(row):
+        rgb = pixels.decode_rgb(row["data"], row["height"], row["width"], row["nChannels"])
+        return row["height"], row["width"], pixels.to_tensor(transform(rgb))
+
+    extra = [("path", pa.string()), ("split", pa.string()), ("labels", pa.list_(pa.float32()))]
+    schema = "origin string, path string, split string, labels array<float>, height int, width int, tensor array<float>"
+    src = rows.select("path", "split", "labels", *IMAGE_COLS)
+    return src.mapInArrow(_tensor_batches(make, extra=extra), schema).select("path", "split", "height", "width", "labels", "tensor")
+
+
+def preprocess_images(
+    images: DataFrame, mean: Sequence[float], std: Sequence[float], size: int = 224, transform: PixelStep | None = None
+) -> DataFrame:
+    """Evaluation chain: RGB, resize to ``size``, the caller's ``transform`` if any, channel-first
+    floats in [0, 1], normalized by the given channel statistics. One Arrow pass."""
     mean, std = tuple(float(v) for v in mean), tuple(float(v) for v in std)
 
     def make(row):
         rgb = pixels.decode_rgb(row["data"], row["height"], row["width"], row["nChannels"])
-        return size, size, pixels.to_tensor(pixels.resize(rgb, size, size), mean, std)
+        rgb = pixels.resize(rgb, size, size)
+        return size, size, pixels.to_tensor(transform(rgb) if transform else rgb, mean, std)
 
     src = unique_images(decodable(images)).select(*IMAGE_COLS)
     return src.mapInArrow(_tensor_batches(make), TENSOR_SCHEMA)
@@ -359,10 +381,11 @@ def augment_images(
     epochs: Sequence[int] = tuple(range(10)),
     size: int = 224,
     seed: str = DEFAULT_SEED,
+    transform: PixelStep | None = None,
 ) -> DataFrame:
     """Training chain per image and epoch, in one Arrow pass: RGB, resize,
     random flip, then with probability one half both colour jitter and a
-    random resized crop, tensor, normalize. Draws come from seeded hashes of
+    random resized crop, the caller's ``transform`` if any, tensor, normalize. Draws come from seeded hashes of
     (epoch, origin), so every epoch differs and reruns repeat exactly. The
     tensor (3 x size x size, channel first) is packed as little-endian float32
     bytes, the compact layout for training input (one row per image and
@@ -386,7 +409,7 @@ def augment_images(
             b, c, s, h, order = pixels.jitter_params(rng)
             rgb = pixels.color_jitter(rgb, b, c, s, h, order)
             rgb = pixels.resize(rgb, size, size, pixels.crop_box(size, size, rng))
-        return size, size, pixels.to_tensor(rgb, mean, std)
+        return size, size, pixels.to_tensor(transform(rgb) if transform else rgb, mean, std)
 
     return src.mapInArrow(_tensor_batches(make, extra=[("epoch", pa.int32())], as_bytes=True), schema)
 

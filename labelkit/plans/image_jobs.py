@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelkit.functions.paths import strip_prefix
+from labelkit.functions.pixels import stretch_contrast
 from labelkit.operators import images as im
+from labelkit.operators.policies import label_vector
 from labelkit.operators.splits import hash_sample
+from labelkit.plans.manifest_jobs import label_policy_split
 from labelkit.sources.tables import read_table
 from labelkit.vocab import IMAGE_PREFIX
 
@@ -144,17 +147,38 @@ def _train_stats(spark: SparkSession, data_dir: str) -> tuple[float, ...]:
     return _one_row(im.channel_statistics(im.image_moments(_train_images(spark, data_dir)), "per_image"))
 
 
-def preprocess_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def _listed_with_images(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    listed = label_policy_split(spark, data_dir).where("split is not null")
+    listed = listed.select("path", "split", label_vector(dtype="float").alias("labels"))
+    return im.attach_images(listed, _images(spark, data_dir))
+
+
+def labelled_tensors(spark: SparkSession, data_dir: str, transform: im.PixelStep = stretch_contrast) -> DataFrame:
+    """The data set that training reads: every manifest image that has a side, passed through
+    ``transform``, with its target vector under the default label policy."""
+    return im.labelled_tensors(_listed_with_images(spark, data_dir)[0], transform)
+
+
+def run_labelled_tensors(spark: SparkSession, data_dir: str, out_dir: str, transform: im.PixelStep = stretch_contrast) -> DataFrame:
+    """Write the data set by side, and the listed rows without a decodable image beside it."""
+    found, missing = _listed_with_images(spark, data_dir)
+    tensors, report = os.path.join(out_dir, "tensors"), os.path.join(out_dir, "missing_images")
+    im.labelled_tensors(found, transform).write.mode("overwrite").partitionBy("split").parquet(tensors)
+    missing.select("path", "split").write.mode("overwrite").parquet(report)
+    return spark.read.parquet(tensors)
+
+
+def preprocess_images(spark: SparkSession, data_dir: str, transform: im.PixelStep | None = None) -> DataFrame:
     """Evaluation tensors (224 x 224) of every decodable image, normalized by
     the training images' channel statistics."""
     s = _train_stats(spark, data_dir)
-    return im.preprocess_images(_images(spark, data_dir), s[:3], s[3:])
+    return im.preprocess_images(_images(spark, data_dir), s[:3], s[3:], transform=transform)
 
 
-def augment_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def augment_images(spark: SparkSession, data_dir: str, transform: im.PixelStep | None = None) -> DataFrame:
     """Augmented training tensors for every training image and epoch 0-9."""
     s = _train_stats(spark, data_dir)
-    return im.augment_images(_train_images(spark, data_dir), s[:3], s[3:])
+    return im.augment_images(_train_images(spark, data_dir), s[:3], s[3:], transform=transform)
 
 
 def batch_infer(spark: SparkSession, data_dir: str) -> DataFrame:

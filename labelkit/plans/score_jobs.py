@@ -8,9 +8,9 @@ its own group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelkit.functions.numeric import bce, exact_mean, exact_sum, has_nan, is_finite, safe_ratio
@@ -377,9 +377,10 @@ def missing_test_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.join(read_table(spark, data_dir, "holdout").select("path"), "path", "left_anti")
 
 
-def evaluate_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run and label on the test set: cross-entropy, ROC AUC, confusion
-    counts at 0.5 and F1, all from one pass over the cells. A run whose test
+def evaluate_test_set(spark: SparkSession, data_dir: str, criterion: Callable[[Column, Column], Column] = bce) -> DataFrame:
+    """Per run and label on the test set: loss, ROC AUC, confusion
+    counts at 0.5 and F1, all from one pass over the cells. The loss is the mean of ``criterion``, a
+    function of target and score, which is cross-entropy by default. A run whose test
     scores are all missing or NaN has rows with ``n`` 0."""
     cells = test_cells(spark, data_dir)
     runs = _scores(spark, data_dir).where(F.col("split") == "test").select("run_id").distinct()
@@ -387,7 +388,7 @@ def evaluate_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
     y, p = F.col("y"), cls.predicted(F.col("score"))
     sums = {
         "cells": F.lit(1),
-        "loss_sum": bce(y, F.col("score")),
+        "loss_sum": criterion(y, F.col("score")),
         "tp": ((y == 1.0) & (p == 1)).cast("int"),
         "fp": ((y == 0.0) & (p == 1)).cast("int"),
         "fn": ((y == 1.0) & (p == 0)).cast("int"),

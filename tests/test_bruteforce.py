@@ -201,45 +201,53 @@ def test_fit_heads_reach_the_minimum(spark, sf001, tables):
         assert np.max(np.abs(grad)) < 1e-4
 
 
-def _newton(X, y, l2, iters=60):
-    w = np.zeros(X.shape[1])
-    pen = np.eye(X.shape[1])
-    pen[-1, -1] = 0.0
-    for _ in range(iters):
-        p = 1 / (1 + np.exp(-(X @ w)))
-        g = X.T @ (p - y) / len(X) + l2 * pen @ w
-        H = (X * (p * (1 - p))[:, None]).T @ X / len(X) + l2 * pen + 1e-10 * np.eye(len(w))
-        step = np.linalg.solve(H, g)
-        w = w - step
-        if np.max(np.abs(step)) < 1e-12:
-            break
-    return w
-
-
-def test_compare_policies_matches_numpy(spark, sf001, tables):
+def test_compare_policies_reaches_every_minimum(spark, sf001, tables):
     j, X, raw = _samples(tables)
     tr, va = (j.split == "train").to_numpy(), (j.split == "valid").to_numpy()
     runs = pd.read_parquet(os.path.join(sf001, "training_runs.parquet"))
-    got = {(r["run_id"], r["label"]): r for r in model_jobs.compare_policies(spark, sf001).collect()}
-    checked = 0
+    comparison, heads = model_jobs.compare_policies_tables(spark, sf001)
+    got = {(r["run_id"], r["label"]): r for r in comparison.collect()}
+    found = {(r["run_id"], r["label"]): np.array([*r["weights"], r["bias"]]) for r in heads.collect()}
+    assert len(got) == len(found) == len(runs) * 14
     for _, run in runs.iterrows():
         overrides = {}
         for o in run["label_overrides"] if run["label_overrides"] is not None else []:
             overrides[o["label"]] = (o["implicit_fill"], o["uncertain_fill"])
+        decay = max(run["weight_decay"], 1e-5)
         for i, lab in enumerate(LABELS):
             imp, unc = overrides.get(lab, (run["implicit_fill"], run["uncertain_fill"]))
-            y = _policy(raw[tr, i : i + 1], imp, unc)[:, 0]
-            w = _newton(X[tr], y, run["weight_decay"])
-            yv = raw[va, i]
+            y, w = _policy(raw[tr, i : i + 1], imp, unc)[:, 0], found[run["run_id"], lab]
+            # the objective is strictly convex, so a gradient of zero means its only minimum
+            p = 1 / (1 + np.exp(-(X[tr] @ w)))
+            assert np.abs(X[tr].T @ (p - y) / len(y) + decay * w).max() < 1e-8
+            yv, r = raw[va, i], got[run["run_id"], lab]
             hard = (yv == 0) | (yv == 1)
             a = _auc(yv[hard], X[va][hard] @ w)
-            r = got[(run["run_id"], lab)]
             assert r["n_valid"] == hard.sum()
-            assert (r["auc"] is None) == (a is None)
-            train_loss = _bce(y, 1 / (1 + np.exp(-(X[tr] @ w)))).mean()
-            # a separable label without weight decay has no minimizer: its
-            # ranking depends on where any solver stops, so it is not compared
-            if a is not None and (run["weight_decay"] > 0 or train_loss > 1e-6):
-                assert r["auc"] == pytest.approx(a, abs=1e-6)
-                checked += 1
-    assert checked > 200
+            assert r["auc"] == (None if a is None else pytest.approx(a, abs=1e-9))
+
+
+def test_self_training_matches_numpy(spark, sf001, tables, tmp_path):
+    j, X, raw = _samples(tables)
+    tr, va = (j.split == "train").to_numpy(), (j.split == "valid").to_numpy()
+    state = str(tmp_path)
+    got = {r["label"]: r for r in model_jobs.self_train_heads(spark, sf001, state).collect()}
+    saved = {r["label"]: np.array([*r["weights"], r["bias"]]) for r in spark.read.parquet(os.path.join(state, "heads")).collect()}
+    assert spark.read.parquet(os.path.join(state, "targets")).count() == tr.sum()
+
+    def train(x, y):
+        w = np.zeros(x.shape[1])
+        for _ in range(10 if len(x) else 0):
+            w -= 0.5 * x.T @ (1 / (1 + np.exp(-(x @ w))) - y) / len(x)
+        return w
+
+    for i, lab in enumerate(LABELS):
+        y, unsure = np.nan_to_num(raw[tr, i]), raw[tr, i] == -1
+        first = train(X[tr][~unsure], y[~unsure])
+        y = np.where(unsure, 1 / (1 + np.exp(-(X[tr] @ first))), y)
+        second = train(X[tr], y)
+        assert saved[lab] == pytest.approx(second)
+        hard = np.isin(raw[va, i], (0, 1))
+        want = [int(unsure.sum()), y[unsure].mean() if unsure.any() else None]
+        want += [_auc(raw[va, i][hard], X[va][hard] @ w) for w in (first, second)]
+        assert list(got[lab])[1:] == [None if v is None else pytest.approx(v) for v in want]

@@ -5,7 +5,8 @@ import pytest
 
 from labelkit.functions import pixels
 from labelkit.operators import images as im
-from labelkit.vocab import IMAGE_PREFIX
+from labelkit.plans import image_jobs
+from labelkit.vocab import IMAGE_PREFIX, LABELS
 
 GREY = bytes([0, 64, 128, 255])  # 2 x 2 grey image
 COLOUR = bytes([30, 20, 10, 60, 50, 40])  # two RGB pixels (10,20,30), (40,50,60) stored BGR
@@ -124,3 +125,40 @@ def test_augment_without_draws_equals_preprocess(spark):
     for r in aug.collect():
         if (r["origin"], r["epoch"]) in keys:
             assert np.array_equal(im.unpack_tensor(r["tensor"]), pre[r["origin"]])
+
+
+def test_one_step_works_in_every_chain(spark, tmp_path):
+    """The same function of pixels serves the data set, the evaluation and the training chain."""
+    step = pixels.stretch_contrast
+    images = im.decodable(_images(spark))
+    even = im.preprocess_images(images, (0, 0, 0), (1, 1, 1), size=4, transform=step).collect()
+    assert {(min(r["tensor"]), max(r["tensor"])) for r in even} == {(0.0, 1.0)}
+    trained = im.augment_images(images, (0, 0, 0), (1, 1, 1), epochs=[0, 1], size=4, transform=step).collect()
+    assert len(trained) == 4
+    for r in trained:
+        values = im.unpack_tensor(r["tensor"])
+        assert values.min() == 0 and values.max() == 1
+
+
+def test_labelled_tensors_pair_images_with_targets(spark, tmp_path):
+    """Rows are made up: a repeated one, a listed image without a file, one that cannot be decoded and
+    a path without a patient."""
+    meta = {"sex": "Male", "age": 50, "frontal_lateral": "Frontal", "ap_pa": "AP"}
+    paths = ["p1/s1/grey.jpg", "p1/s1/grey.jpg", "p2/s1/colour.jpg", "p3/s1/broken.jpg", "p4/s1/none.jpg"]
+    rows = [{"path": f"cxr-small/train/{p}", **meta, "no_finding": 1.0, "edema": -1.0} for p in paths] + [{"path": "short", **meta}]
+    schema = "path string, sex string, age int, frontal_lateral string, ap_pa string, " + ", ".join(f"{n} double" for n in LABELS)
+    data = tmp_path / "data"
+    spark.createDataFrame([tuple(r.get(f.split()[0]) for f in schema.split(", ")) for r in rows], schema).write.parquet(str(data / "manifest.parquet"))
+    flat = (IMAGE_PREFIX + "cxr-small/train/p5/s1/flat.jpg", 1, 1, 1, 0, bytes([7]))
+    _images(spark, [flat]).write.parquet(str(data / "images.parquet"))
+    got = image_jobs.run_labelled_tensors(spark, str(data), str(tmp_path / "out")).collect()
+    assert sorted((r["path"][16:], r["height"], r["width"]) for r in got) == [("p1/s1/grey.jpg", 2, 2)] * 2 + [("p2/s1/colour.jpg", 1, 2)]
+    for r in got:
+        assert r["labels"] == pytest.approx([{"no_finding": 1.0, "edema": 0.66}.get(n, 0.0) for n in LABELS])
+        grey, colour = [v / 255 for v in GREY] * 3, [0, 0.6, 0.2, 0.8, 0.4, 1]
+        assert r["tensor"] == pytest.approx(grey if "grey" in r["path"] else colour)
+    missing = spark.read.parquet(str(tmp_path / "out" / "missing_images")).collect()
+    assert sorted(r["path"][16:] for r in missing) == ["p3/s1/broken.jpg", "p4/s1/none.jpg"]
+    doubled = image_jobs.labelled_tensors(spark, str(data), transform=lambda rgb: rgb / 127.5)
+    assert max(max(r["tensor"]) for r in doubled.collect()) == 2.0
+    assert pixels.stretch_contrast(np.full((1, 1, 3), 7, np.uint8)).max() == 0
