@@ -4,7 +4,7 @@ A page is a stream of tags and texts. Pages of one host come from few templates,
 their streams align. Aligning them one after the other gives the host's wrapper, a regular
 expression without alternatives: texts that differ become slots, adjacent repeats become one
 repeated group, and slots that some pages lack become optional. Texts that all pages share are the
-site's own. What a page has in slots of its article, and in no menu, notice or other
+site's own, if there are enough different pages to tell. What a page has in slots of its article, and in no menu, notice or other
 furniture, is its main text."""
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from labelkit.llm.tables import read_corpus
 
@@ -42,6 +43,10 @@ _NAMES = (
 #: Names in class, id and role that stand for furniture: such words alone or joined, as in
 #: ``cookie-banner``, but not ``has-sidebar``.
 FURNITURE_NAMES = re.compile(rf"(?<!\S){_NAMES}(?:[_-]+{_NAMES})*(?!\S)", re.I)
+HEADER = re.compile(r"(?<!\S)header(?!\S)", re.I)
+HEADING = re.compile(r"/h[1-6]$")
+#: Different articles that must share a text before it counts as the site's own.
+EVIDENCE = 5
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(?P<raw>script|style|template|noscript|textarea|title|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
     r"|<(?P<close>/)?(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|(?P<text>[^<]+|<)",
@@ -74,7 +79,11 @@ def walk(page: str) -> Iterator[tuple[str, str, str]]:
                 if names and names[-1] in CLOSED_BY.get(tag, "").split():
                     names.pop(), path.pop()
                 named = " ".join(v.strip("\"'") for v in NAMED.findall(m["rest"]))
-                dropped = tag in FURNITURE or tag in HIDDEN or tag == "header" or tag not in CONTENT and bool(FURNITURE_NAMES.search(named))
+                if "article" in names:
+                    # an article's own header is part of it
+                    named = HEADER.sub("", named)
+                dropped = tag in FURNITURE or tag in HIDDEN or tag == "header" and "article" not in names
+                dropped |= tag not in CONTENT and bool(FURNITURE_NAMES.search(named))
                 names.append(tag)
                 path.append(f"{'-' if dropped else ''}{tag}")
 
@@ -104,8 +113,10 @@ def worded(path: str, text: str) -> str:
 
 
 def skeleton(page: str) -> list[str]:
-    """The tokens of a page in order: its texts with their wording, and furniture as slots."""
-    return fold([path if in_furniture(path) else worded(path, text) for path, text in blocks(page)])
+    """The tokens of a page in order: its texts with their wording; furniture and headings, which
+    articles may share by chance, as slots."""
+    loose = lambda path: in_furniture(path) or HEADING.search(f"/{path}")
+    return fold([path if loose(path) else worded(path, text) for path, text in blocks(page)])
 
 
 def marks(slot: str) -> str:
@@ -194,7 +205,7 @@ def infer_wrappers(pages: DataFrame, parts: int = 16) -> DataFrame:
 
     def finish(group: pd.DataFrame) -> pd.DataFrame:
         merged = merge(group)
-        if merged["n"][0] == 1:
+        if merged["n"][0] < EVIDENCE:
             merged["wrapper"] = ["\n".join(loosen(merged["wrapper"][0].split("\n")))]
         return merged
 
@@ -230,28 +241,24 @@ def extract_main_text(df: DataFrame, url: str = "url", page: str = "html") -> Da
 
     A null or relative address belongs to a host of its own kind; null and empty pages have an
     empty text. Repeated rows stay. Old columns ``text`` and ``host`` are replaced."""
-    hosts = df.select(*(c for c in df.columns if c.lower() not in ("text", "host")))
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), "^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1))
-    hosts = hosts.withColumn("host", host)
-    wrappers = infer_wrappers(hosts.select("host", F.col(page).alias("html")))
-    joined = hosts.join(wrappers, "host", "left").select(*hosts.columns, "wrapper")
-    kept = hosts.drop("host")
-    names = kept.columns
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema] + ["text string"])
+    row = F.struct(*(df[c] for c in df.columns if c.lower() not in ("text", "host")))
+    packed = df.select(row.alias("row"), host.alias("host"), df[page].alias("html"))
+    joined = packed.join(infer_wrappers(packed.select("host", "html")), "host", "left").select("row", "html", "wrapper")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str | None, list[str]] = {}
         for batch in batches:
             texts = []
-            for body, wrapper in zip(batch.column(page).to_pylist(), batch.column("wrapper").to_pylist()):
+            for body, wrapper in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist()):
                 if wrapper not in known:
                     known = {} if len(known) > 10_000 else known
                     known[wrapper] = [t for t in (wrapper or "").split("\n") if "=" in t]
                 texts.append(main_text(body or "", known[wrapper]))
-            columns = [batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], [*names, "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    return joined.mapInArrow(extract, schema)
+    schema = StructType([packed.schema["row"], StructField("text", StringType())])
+    return joined.mapInArrow(extract, schema).select("row.*", "text")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -210,16 +210,38 @@ def test_pages_of_one_host_are_built_differently(spark):
 
 
 def test_texts_of_all_pages_of_a_host_are_not_main_text(spark):
-    """Invented pages: three articles with one notice, a near copy of the first, and a site of copies."""
+    """Invented pages: six articles with one notice, a near copy of the first, and a site of copies."""
     page = lambda name, n: "<article><h1>" + name + "</h1>" + "".join(f"<p>{name} {i}</p>" for i in range(n)) + "<p>Read <b>all</b> for 1 euro</p><p>end " + name
-    pages = [page("One", 3), page("Two", 1), page("Three", 5), page("One", 4), ""]
+    made = [("One", 3), ("Two", 1), ("Three", 5), ("One", 4), ("Four", 2), ("Five", 3), ("Six", 2)]
+    pages = [*(page(*m) for m in made), ""]
     rows = [(i, "http://a.example/x", p) for i, p in enumerate(pages)] + [(i + 10, "http://b.example", pages[0]) for i in range(3)]
     got = html_wrappers.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
     text = lambda name, n, notice="": " ".join([name, *(f"{name} {i}" for i in range(n))]) + f"{notice} end {name}"
-    want = {0: text("One", 3), 1: text("Two", 1), 2: text("Three", 5), 3: text("One", 4), 4: ""}
+    want = {i: text(*m) for i, m in enumerate(made)} | {len(made): ""}
     assert {r["page_id"]: r["text"] for r in got} == want | {i: text("One", 3, " Read all for 1 euro") for i in (10, 11, 12)}
 
 
+def test_articles_keep_their_headers_and_common_headings(spark):
+    """Invented pages of one site whose articles have the same two headings and headers of their own.
+    Other columns keep their values, whatever their names."""
+    page = lambda i: (
+        f"<header>Site</header><article><header><h1>Title {i}</h1></header><h2>Introduction</h2><p>First {i}</p>"
+        f"<div class='header'>Chapter {i}</div><h2>References</h2><p>Last {i}</p></article>"
+    )
+    for n in (2, 9):
+        rows = [(i, "http://a.example/x", page(i), "w", "old") for i in range(n)]
+        table = spark.createDataFrame(rows, "page_id int, url string, html string, wrapper string, text string")
+        got = {r["page_id"]: (r["text"], r["wrapper"]) for r in html_wrappers.extract_main_text(table).collect()}
+        assert got == {i: (f"Title {i} Introduction First {i} Chapter {i} References Last {i}", "w") for i in range(n)}
+    assert html_wrappers.extract_main_text(table.limit(0)).count() == 0
+
+
+def test_quality_without_labels_keeps_everything(docs, rows):
+    nobody = docs.select("text", F.lit(1).alias("quality"), F.lit(0).alias("toxic")).limit(0)
+    got = quality.classify_quality(docs, nobody, path="row").collect()
+    assert len(got) == len(rows) and all(r["kept"] and r["quality"] == 0.5 for r in got)
+
+
 def test_wrappers_take_in_optional_and_repeated_groups():
     wrapper = html_wrappers.align(["a/h1", "a/p"], ["a/h1", "a/div", "a/p+"])
     assert wrapper == ["a/h1", "a/div?", "a/p+"]
