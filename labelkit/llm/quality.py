@@ -115,7 +115,8 @@ def classify_quality(
 
     ``labelled`` holds ``text``, ``quality`` and ``toxic`` (0 or 1). Good texts are of high
     quality and not toxic. Null and empty texts count as texts without terms; null
-    hosts and paths are sites of their own. Old columns of the new names are replaced."""
+    hosts and paths are sites of their own. Without labelled texts nothing tells good ones apart, and
+    all have a quality of one half. Old columns of the new names are replaced."""
     new = ("evidence", "site", "quality", "kept")
     packed = df.select(
         F.struct(*(df[c] for c in df.columns if c.lower() not in new)).alias("row"),
@@ -123,6 +124,9 @@ def classify_quality(
         group_key(df[host]).alias("host_key"),
         group_key(df[path]).alias("path_key"),
     )
+    if labelled.isEmpty():
+        half = F.lit(0.5)
+        return packed.select("row.*", half.alias("evidence"), half.alias("site"), half.alias("quality"), (half >= reject_below).alias("kept"))
     model = fit_classifier(labelled.select(F.coalesce(text, F.lit("")).alias("text"), "quality", "toxic"), "text", ["quality", "toxic"])
     scored = model.transform(_tokens(packed, "text"))
     yes = lambda label: F.get(vector_to_array(f"{label}_probability"), F.lit(1))
