@@ -78,16 +78,21 @@ def scored_rows(
     return joined.select(*SCORE_COLUMNS, y.alias("y"))
 
 
+def fixed_length(vector: str, n: int) -> Column:
+    """An array of exactly ``n`` numbers: a NULL or shorter one is filled up with NULLs. A longer one
+    belongs to another vocabulary, so it fails the job instead of losing values."""
+    nulls = F.array_repeat(F.lit(None).cast("double"), n)
+    values = F.slice(F.concat(F.coalesce(F.col(vector), nulls), nulls), 1, n)
+    message = F.concat(F.lit(f"{vector} has "), F.size(vector).cast("string"), F.lit(f" values for {n} labels"))
+    return F.when(F.size(vector) > n, F.raise_error(message)).otherwise(values)
+
+
 def to_cells(rows: DataFrame, labels: Sequence[str] = LABELS, keep: Sequence[str] = ("run_id", "epoch", "split", "batch_id", "path")) -> DataFrame:
     """Wide score rows to one cell per label: (keep..., label, y, score).
-    ``score`` is NULL when the vector is NULL; NaN stays NaN. Vectors are cut
-    or padded to the vocabulary length, so every row gives one cell per
-    label."""
-    n = len(labels)
+    ``score`` is NULL when the vector is NULL; NaN stays NaN. Every row gives one cell per
+    label; a vector longer than the vocabulary is an error."""
     names = F.array(*[F.lit(name) for name in labels])
-    nulls = F.array_repeat(F.lit(None).cast("double"), n)
-    y = F.slice(F.coalesce(F.col("y"), nulls), 1, n)
-    s = F.slice(F.coalesce(F.col("scores"), nulls), 1, n)
+    y, s = fixed_length("y", len(labels)), fixed_length("scores", len(labels))
     return rows.select(*keep, F.inline(F.arrays_zip(names.alias("label"), y.alias("y"), s.alias("score"))))
 
 

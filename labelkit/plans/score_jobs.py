@@ -505,13 +505,6 @@ def approx_patient_counts(spark: SparkSession, data_dir: str, rsd: float = 0.005
 # --- per-image AUC ----------------------------------------------------------
 
 
-def _fixed(col: str, n: int):
-    """The array column padded with NULLs and cut to exactly ``n`` elements
-    (a NULL array becomes n NULLs)."""
-    nulls = F.array_repeat(F.lit(None).cast("double"), n)
-    return F.slice(F.concat(F.coalesce(F.col(col), nulls), nulls), 1, n)
-
-
 def _row_auc_batches(n: int):
     import numpy as np
     import pyarrow as pa
@@ -549,7 +542,7 @@ def row_padded_auc(rows: DataFrame, n: int = len(LABELS)) -> DataFrame:
     across its labels (soft cells as confident misses, sentinels (0, 1) and
     (1, 0) added, rescaled by (m + 2) / m). Each Arrow batch of rows is
     compared label against label in NumPy, with no shuffle."""
-    src = rows.select("run_id", "epoch", "split", _fixed("y", n).alias("y"), _fixed("scores", n).alias("scores"))
+    src = rows.select("run_id", "epoch", "split", sc.fixed_length("y", n).alias("y"), sc.fixed_length("scores", n).alias("scores"))
     schema = "run_id bigint, epoch int, split string, m bigint, row_auc double"
     return src.mapInArrow(_row_auc_batches(n), schema)
 
@@ -562,12 +555,14 @@ def sample_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_export_predictions(spark: SparkSession, data_dir: str, out_file: str, **kw) -> DataFrame:
     """Write the export as one CSV file with the header SUBJECT_ID,MORTALITY
-    (or the caller's names), failing when ids and probabilities differ in
-    number."""
+    (or the caller's names), failing when the run's test images and the
+    probabilities differ in number."""
     from labelkit.sources.writers import write_single_csv
 
     df = export_predictions(spark, data_dir, **kw)
-    write_single_csv(spark, df, out_file, expect_unique=df.columns[0])
+    runs = read_table(spark, data_dir, "training_runs").where(F.col("run_name") == kw.get("run_name", "baseline"))
+    tested = _scores(spark, data_dir).where(F.col("split") == "test").join(runs.select("run_id"), "run_id", "left_semi")
+    write_single_csv(spark, df, out_file, expect_rows=tested.select("path").distinct().count())
     return df
 
 

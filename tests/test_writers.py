@@ -3,10 +3,13 @@
 import csv
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from labelkit.operators.scores import to_cells
 from labelkit.plans import image_jobs, manifest_jobs, model_jobs, score_jobs
 from labelkit.sources.tables import read_channel_stats
+from labelkit.sources.writers import write_single_csv
 
 
 def test_policy_split_folders(spark, sf001, tmp_path):
@@ -58,3 +61,25 @@ def test_test_report_and_missing_targets(spark, sf001, tmp_path):
     report = score_jobs.run_evaluate_test_set(spark, sf001, str(tmp_path / "t"))
     assert report.count() == score_jobs.evaluate_test_set(spark, sf001).count()
     assert os.path.exists(tmp_path / "t" / "missing_targets" / "_SUCCESS")
+
+
+def test_export_fails_when_numbers_differ(spark, tmp_path):
+    out = tmp_path / "pred.csv"
+    with pytest.raises(ValueError, match="3 probabilities for 4 ids"):
+        write_single_csv(spark, spark.range(3), str(out), expect_rows=4)
+    assert not out.exists()
+
+
+def test_longer_score_vectors_are_reported(spark):
+    """Invented rows: a short, a missing and a long vector."""
+    rows = spark.createDataFrame([("a", [1.0], [0.5]), ("b", None, None), ("c", [1.0, 0.0, 1.0], [0.1, 0.2, 0.3])], "path string, y array<double>, scores array<double>")
+    got = to_cells(rows.where("path < 'c'"), labels=("x", "z"), keep=["path"]).collect()
+    assert {tuple(r) for r in got} == {("a", "x", 1.0, 0.5), ("a", "z", None, None), ("b", "x", None, None), ("b", "z", None, None)}
+    with pytest.raises(Exception, match="has 3 values for 2 labels"):
+        to_cells(rows, labels=("x", "z"), keep=["path"]).collect()
+
+
+def test_best_heads_are_trained_once(spark, sf0001, monkeypatch):
+    first = model_jobs.train_with_history(spark, sf0001).collect()
+    monkeypatch.setattr(model_jobs, "train_heads_history", None)
+    assert first and model_jobs.test_best_heads(spark, sf0001).count() == 14
