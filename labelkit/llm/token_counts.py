@@ -17,7 +17,6 @@ from labelkit.session import checkpoint_root
 
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens bigint"
 REMEMBERED_WORDS = 1_000_000
-MARKS = ".,;:!?"
 
 #: Counts of words by tokenizer version. A Python worker keeps them from one task to the next.
 _COUNTED: dict[str, dict[str, int]] = {}
@@ -45,21 +44,16 @@ def load_encoder(model: bytes, kind: str) -> Callable[[list[str]], list[int]]:
 
 def by_words(encode: Callable[[list[str]], list[int]], version: str) -> Callable[[list[str]], list[int]]:
     """The same counts for tokenizers that drop white space: a text has as many tokens as its
-    words have one by one, so each word is encoded once and remembered. Such tokenizers also cut
-    letters from the marks behind them, so a word that ends with some is the sum of both."""
+    words have one by one, so each word is encoded once and remembered."""
     known = _COUNTED.setdefault(version, {})
 
     def count(texts: list[str]) -> list[int]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
+        words = [t.split(" ") for t in texts]
         new = list(set().union(*words) - known.keys())
         if len(known) + len(new) > REMEMBERED_WORDS:
             known.clear()
             new = list(set().union(*words))
-        stems = [w.rstrip(MARKS) for w in new]
-        stems = [s if s[-1:].isalpha() else w for s, w in zip(stems, new)]
-        parts = list({*stems, *(w[len(s) :] for s, w in zip(stems, new))} - known.keys())
-        known.update(zip(parts, encode(parts)))
-        known.update((w, known[s] + known[w[len(s) :]]) for s, w in zip(stems, new) if s != w)
+        known.update(zip(new, encode(new)))
         return [sum(map(known.__getitem__, w)) for w in words]
 
     return count
@@ -73,8 +67,8 @@ def count_tokens(
     The digest of a text's normalised content and the digest of the tokenizer file are the
     key of a cache table under ``cache_dir``. Distinct texts missing there are encoded once
     and appended; then all rows take their count from the cache. With
-    ``drops_white_space``, for tokenizers that ignore it, texts that differ only in runs of
-    spaces and line ends share one entry.
+    ``drops_white_space``, for tokenizers that ignore it, texts that differ only in having line
+    ends for spaces share one entry.
 
     A null text counts as empty. Repeated rows stay. An old ``n_tokens`` is replaced."""
     with open(tokenizer_file, "rb") as f:
@@ -82,7 +76,7 @@ def count_tokens(
     kind, version = tokenizer_file.rsplit(".", 1)[-1], hashlib.sha256(model).hexdigest()
     spark, content = df.sparkSession, F.coalesce(F.col(text), F.lit(""))
     if drops_white_space:
-        content = F.regexp_replace(content, "[ \n]+", " ")
+        content = F.translate(content, "\n", " ")
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache_dir)
     cache = lambda: spark.read.schema(CACHE_SCHEMA).parquet(cache_dir).where(F.col("tokenizer") == version)
 
