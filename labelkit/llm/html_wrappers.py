@@ -242,15 +242,15 @@ def extract_main_text(df: DataFrame, url: str = "url", page: str = "html") -> Da
     A null or relative address belongs to a host of its own kind; null and empty pages have an
     empty text. Repeated rows stay. Old columns ``text`` and ``host`` are replaced."""
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), "^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1))
-    row = F.struct(*(df[c] for c in df.columns if c.lower() not in ("text", "host")))
-    packed = df.select(row.alias("row"), host.alias("host"), df[page].alias("html"))
-    joined = packed.join(infer_wrappers(packed.select("host", "html")), "host", "left").select("row", "html", "wrapper")
+    packed = df.select(F.struct(*(df[c] for c in df.columns)).alias("row"), host.alias("host"))
+    wrappers = infer_wrappers(df.select(host.alias("host"), df[page].alias("html")))
+    joined = packed.join(wrappers, "host", "left").select("row", "wrapper")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str | None, list[str]] = {}
         for batch in batches:
             texts = []
-            for body, wrapper in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist()):
+            for body, wrapper in zip(batch.column("row").field(page).to_pylist(), batch.column("wrapper").to_pylist()):
                 if wrapper not in known:
                     known = {} if len(known) > 10_000 else known
                     known[wrapper] = [t for t in (wrapper or "").split("\n") if "=" in t]
@@ -258,7 +258,8 @@ def extract_main_text(df: DataFrame, url: str = "url", page: str = "html") -> Da
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
     schema = StructType([packed.schema["row"], StructField("text", StringType())])
-    return joined.mapInArrow(extract, schema).select("row.*", "text")
+    kept = [F.col("row")[c].alias(c) for c in df.columns if c.lower() not in ("text", "host")]
+    return joined.mapInArrow(extract, schema).select(*kept, "text")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
