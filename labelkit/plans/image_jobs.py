@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from labelkit.functions.paths import strip_prefix
 from labelkit.functions.pixels import stretch_contrast
 from labelkit.operators import images as im
+from labelkit.operators.medians import exact_median
 from labelkit.operators.policies import label_vector
 from labelkit.operators.splits import hash_sample
 from labelkit.plans.manifest_jobs import label_policy_split
+from labelkit.session import written
 from labelkit.sources.tables import read_table
 from labelkit.vocab import IMAGE_PREFIX
 
@@ -58,6 +60,29 @@ def run_channel_statistics(spark: SparkSession, data_dir: str, out_path: str, mo
     return {"skipped_undecodable": skipped}
 
 
+def screen_images(spark: SparkSession, data_dir: str, spreads: float = 5.0) -> DataFrame:
+    """Every image's brightness and contrast (mean and deviation of its bytes) and how far they lie from
+    the median image, in median distances. Images more than ``spreads`` of them away are unusual."""
+    total, squares, n = (F.sum(c).cast("decimal(19,0)") for c in ("sum", "sumsq", "n"))
+    sums = im.image_moments(_images(spark, data_dir)).groupBy("origin").agg(total.alias("total"), squares.alias("squares"), n.alias("n"))
+    contrast = F.sqrt((F.col("squares") * F.col("n") - F.col("total") * F.col("total")).cast("double")) / F.col("n")
+    images = written(sums.select("origin", (F.col("total").cast("double") / F.col("n")).alias("brightness"), contrast.alias("contrast")), "screening")
+    unusual = F.lit(False)
+    for measure in ("brightness", "contrast"):
+        centre = exact_median(images, measure, 1 / 16)
+        away = F.col(measure) - F.lit(centre)
+        spread = exact_median(images.select(F.abs(away).alias("distance")), "distance", 1 / 16)
+        images = images.withColumn(f"{measure}_off", F.try_divide(away, F.lit(spread)))
+        unusual = unusual | (F.abs(away) > spreads * F.lit(spread))
+    return images.withColumn("unusual", unusual)
+
+
+def run_screen_images(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Write the unusual images as a quarantine list."""
+    screen_images(spark, data_dir).where("unusual").write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def sample_images(spark: SparkSession, data_dir: str, n: int = 2000) -> DataFrame:
     """A reproducible sample of ``n`` decodable images: the smallest seeded
     hashes of the origin. Chosen on metadata, before any pixel is read."""

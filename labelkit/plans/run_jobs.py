@@ -1,5 +1,5 @@
 """Jobs that compare training runs: against a baseline, under other losses, thresholds and label
-policies, as an ensemble, and by their speed."""
+policies, as an ensemble, and by their speed; and what their scores say about the labels."""
 
 from __future__ import annotations
 
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from labelkit.functions.numeric import bce, exact_mean, is_finite
 from labelkit.operators import auc as aucs
 from labelkit.operators import classification as cls
-from labelkit.operators import policies
+from labelkit.operators import isotonic, policies
 from labelkit.operators import scores as sc
 from labelkit.operators.joins import join_null_safe
 from labelkit.plans.score_jobs import G, best_epoch, evaluate_test_set, scored_rows, test_cells
+from labelkit.session import written
 from labelkit.sources.tables import read_table
 from labelkit.vocab import LABELS
 
@@ -212,3 +213,44 @@ def best_policy_per_label(spark: SparkSession, data_dir: str, tie: float = 1e-9)
     )
     best = F.max("valid_auc").over(Window.partitionBy("label"))
     return table.withColumn("chosen", F.coalesce(best - F.col("valid_auc") < tie, F.lit(False)))
+
+
+# --- labels ---------------------------------------------------------------------
+
+
+def estimate_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each finding's uncertain and unmentioned labels are really positive, as fill values for
+    a next label policy.
+
+    Each run's scores of validation images are calibrated on the certain labels among them; the mean
+    calibrated score of the other labels is the estimate."""
+    cells = written(best_valid_cells(spark, data_dir), "valid_cells")
+    steps = isotonic.calibration_steps(cells.where(F.col("y").isin(0.0, 1.0)), RL)
+    unsure = isotonic.calibrated(cells.where("y is null or y = -1"), steps, RL)
+    uncertain = F.col("y").isNotNull()
+    found = unsure.groupBy("label").agg(
+        F.count_if(uncertain).alias("uncertain"),
+        exact_mean(F.when(uncertain, F.col("value"))).alias("uncertain_fill"),
+        F.count_if(~uncertain).alias("unmentioned"),
+        exact_mean(F.when(~uncertain, F.col("value"))).alias("implicit_fill"),
+    )
+    return _label_names(spark.range(1)).drop("id").join(found, "label", "left").fillna(0, ["uncertain", "unmentioned"])
+
+
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Certain manifest labels beside the mean score of the runs that held the image out. A label is
+    suspect when the runs score it like images with the opposite label: a 0 at least as high as the
+    mean 1, or a 1 no higher than the mean 0."""
+    cells = best_valid_cells(spark, data_dir).where(F.col("y").isin(0.0, 1.0))
+    mean = F.round(exact_mean(F.col("score")), 9)
+    rows = written(cells.groupBy("path", "label").agg(F.max("y").alias("given"), F.count("*").alias("runs"), mean.alias("score")), "label_scores")
+    others = rows.groupBy("label", (1 - F.col("given")).alias("given")).agg(mean.alias("threshold"))
+    against = F.when(F.col("given") == 0, F.col("score") >= F.col("threshold")).otherwise(F.col("score") <= F.col("threshold"))
+    out = rows.join(others, ["label", "given"], "left").withColumn("suspect", F.coalesce(against, F.lit(False)))
+    return out.select("path", "label", "given", "runs", "score", "threshold", "suspect")
+
+
+def run_suspect_labels(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Write the suspect labels as a review list."""
+    suspect_labels(spark, data_dir).where("suspect").write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
