@@ -17,23 +17,48 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: License texts: words in [] may be missing, {n} stands for up to n words of any kind
-#: (names, years, titles). All other words are mandatory and in this order.
+#: License texts and the sentences that put a text under a license: words in [] may be missing, {n} stands
+#: for up to n words of any kind (names, years, titles). All other words are mandatory and in this order,
+#: so a license with changed terms is not taken for the original.
 TEMPLATES = {
-    "permission is hereby granted free of charge to any person obtaining a copy of this software [and associated "
-    "documentation files] [the software] to deal in the software without restriction": "mit",
-    "licensed under the apache license version 2 0 [the license] {12} you may not use this file except in compliance "
-    "with the license": "apache-2",
-    "licensed under the apache license version 2 0": "apache-2",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+    "documentation files the software to deal in the software without restriction including without limitation the "
+    "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+    "persons to whom the software is furnished to do so subject to the following conditions the above copyright notice "
+    "and this permission notice [including the next paragraph] shall be included in all copies or substantial portions "
+    "of the software the software is provided as is without warranty of any kind express or implied including but not "
+    "limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event "
+    "shall {8} be liable for any claim damages or other liability whether in an action of contract tort or otherwise "
+    "arising from out of or in connection with the software or the use or other dealings in the software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the "
-    "following conditions are met": "bsd",
+    "following conditions are met [1] redistributions of source code must retain the above copyright notice this list "
+    "of conditions and the following disclaimer [2] redistributions in binary form must reproduce the above copyright "
+    "notice this list of conditions and the following disclaimer in the documentation and or other materials provided "
+    "with the distribution [[3] neither the name of {16} may be used to endorse or promote products derived from this "
+    "software without specific prior written permission] this software is provided by {8} as is and any express or "
+    "implied warranties including but not limited to the implied warranties of merchantability and fitness for a "
+    "particular purpose are disclaimed in no event shall {8} be liable for any direct indirect incidental special "
+    "exemplary or consequential damages including but not limited to procurement of substitute goods or services loss "
+    "of use data or profits or business interruption however caused and on any theory of liability whether in contract "
+    "strict liability or tort including negligence or otherwise arising in any way out of the use of this software even "
+    "if advised of the possibility of such damage": "bsd",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
-    "granted": "isc",
+    "granted provided that the above copyright notice and this permission notice appear in all copies the software is "
+    "provided as is and {8} disclaims all warranties with regard to this software including all implied warranties of "
+    "merchantability and fitness in no event shall {8} be liable for any special direct indirect or consequential "
+    "damages or any damages whatsoever resulting from loss of use data or profits whether in an action of contract "
+    "negligence or other tortious action arising out of or in connection with the use or performance of this "
+    "software": "isc",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu [lesser] general "
-    "public license as published by the free software foundation": "gpl",
-    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
-    "[this work is] licensed under [a] [the] creative commons attribution {3} license": "cc-by",
-    "released under [the terms of] the {2} mit license": "mit",
+    "public license as published by the free software foundation either version {2} of the license or at your option "
+    "any later version this program is distributed in the hope that it will be useful but without any warranty without "
+    "even the implied warranty of merchantability or fitness for a particular purpose": "gpl",
+    "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not "
+    "distributed with this file you can obtain one at": "mpl-2",
+    "licensed under the apache license version 2 0": "apache-2",
+    "[released] [licensed] under the {2} mit license": "mit",
+    "licensed under the gnu [lesser] general public license": "gpl",
+    "licensed under [a] [the] creative commons attribution {3} license": "cc-by",
     "copyright {8} all rights reserved": "all-rights-reserved",
 }
 
