@@ -2,9 +2,9 @@
 
 Each tree of the forest sorts all signatures by its own minhashes. Neighbours share the
 longest common prefix: where texts are few, one equal minhash makes neighbours; in dense
-regions only longer prefixes do, so depth adapts to the region. Neighbours whose
-sketches agree well enough are joined to loose clusters. Inside these, links are
-confirmed on the full shingle sets."""
+regions only longer prefixes do, so depth adapts to the region, down to the whole
+signature. Neighbours whose sketches agree well enough are joined to loose clusters. Inside
+these, links are confirmed on the full shingle sets."""
 
 from __future__ import annotations
 
@@ -175,9 +175,12 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     least = share - 4.5 * math.sqrt(share * (1 - share) / (TREES * DEPTH))
     forest = classes.select("id", "sketch", "minima", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     place = F.col("tree") * (4 * DEPTH) + 1
-    forest = forest.select("tree", F.substring("minima", place, F.lit(4 * DEPTH)).alias("prefix"), "id", "sketch")
+    # a tree's sketch starts behind its own minhashes, so it orders texts that agree in all of these
+    after = (F.col("tree") + 1) * DEPTH
+    turned = F.concat(F.substring("sketch", after + 1, F.lit(TREES * DEPTH)), F.substring("sketch", F.lit(1), after))
+    forest = forest.select("tree", F.substring("minima", place, F.lit(4 * DEPTH)).alias("prefix"), "id", turned.alias("sketch"))
     runs = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    forest = forest.repartitionByRange(runs, "tree", "prefix", "id").sortWithinPartitions("tree", "prefix", "id")
+    forest = forest.repartitionByRange(runs, "tree", "prefix", "sketch").sortWithinPartitions("tree", "prefix", "sketch", "id")
     forest = forest.select("tree", F.substring("prefix", 1, 4).alias("head"), "id", "sketch")
     loose = connected_components(forest.mapInArrow(_neighbour_links(least), "a bigint, b bigint"))
 

@@ -99,6 +99,19 @@ def test_next_row_wraps_around(docs, rows, nothing):
     assert fingerprints.with_next_row(nothing, "doc_id", {"text": "next"}).count() == 0
 
 
+def test_near_copies_among_many_texts_with_one_passage(spark):
+    """The same passage in every text makes many agree in all minhashes of a tree."""
+    rng = np.random.default_rng(3)
+    shared = " ".join(f"s{i}" for i in range(100))
+    own = rng.integers(0, 1 << 40, (6_000, 80))
+    copies = own[:100].copy()
+    copies[:, [9, 25, 41]] = rng.integers(0, 1 << 40, (100, 3))
+    texts = [(i, shared + " " + " ".join(map(str, row))) for i, row in enumerate(np.vstack([own, copies]).tolist())]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), words=3, percent=85)
+    linked = {r["doc_id"]: r["component"] for r in found.where("doc_id <> component").collect()}
+    assert linked.items() <= {6_000 + i: i for i in range(100)}.items() and len(linked) >= 99
+
+
 @pytest.mark.parametrize("words,percent", [(3, 85), (5, 80)])
 def test_near_duplicates_equal_brute_force(docs, rows, nothing, words, percent):
     sets = {r[0]: shingles(r[1], words) for r in rows}
@@ -172,6 +185,31 @@ def test_license_scan_spans(spark):
     assert [[(s["start"], s["label"]) for s in r["phrase_spans"]] for r in got] == [[(0, "mit"), (4, "mit")], [], [], [(0, "apache-2"), (6, "cc-by-nc")]]
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
+notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+def test_licenses_with_changed_terms_are_not_labelled(spark):
+    texts = {
+        MIT: ["mit"],
+        MIT.replace("THE AUTHORS OR COPYRIGHT HOLDERS", "EXAMPLE CORP"): ["mit"],
+        MIT.replace("without restriction", "without restriction except commercial use"): [],
+        MIT[:300]: [],
+        "This work is licensed under the GNU General Public License, version 3.": ["gpl"],
+        "word " * 50_000 + MIT: ["mit"],
+    }
+    got = licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [[s["label"] for s in r["template_spans"]] for r in got] == list(texts.values())
+    assert licenses.scan_licenses(spark.createDataFrame([], "text string, n_words string")).count() == 0
+
+
 def test_token_cache_is_used_again(spark, docs, rows, tmp_path):
     import os
 
