@@ -94,17 +94,22 @@ def read_block(table: pa.Table, length: int, buckets: int) -> Block:
     parts = [(begin, segments_of(data, offsets, length)) for begin, data, offsets in chunks(text)]
     row = np.concatenate([begin + p[0] for begin, p in parts])
     anchor, digest, first, last = (np.concatenate([p[i] for _, p in parts]) for i in range(1, 5))
-    order = np.lexsort((ids[row], digest, anchor))
-    new = np.diff(anchor[order], prepend=-1) != 0
-    new[1:] |= digest[order][1:] != digest[order][:-1]
-    sample = order[new]
-    owner, bucket = ids[row[sample]], anchor[sample] % buckets
-    rank = np.lexsort((digest[sample], anchor[sample], owner, bucket))
+    # equal digests mean equal segments, so one sort of plain numbers brings all copies together
+    known, holder = np.unique(ids, return_inverse=True)
+    order = np.argsort(digest)
+    new = np.diff(digest[order], prepend=~digest[order[:1]]) != 0
+    group, holder = np.cumsum(new) - 1, holder[row[order]]
+    lowest = np.minimum.reduceat(holder, np.flatnonzero(new))
+    own = np.flatnonzero(holder == lowest[group])
+    sample = order[own[np.diff(group[own], prepend=-1) > 0]]
+    bucket = anchor[sample] % buckets
+    small = [x.astype(np.uint16) if n <= 1 << 16 else x for x, n in ((lowest, len(known)), (bucket, buckets))]
+    rank = np.lexsort(small)
     place = np.empty_like(rank)
     place[rank] = np.arange(len(rank))
     entry = np.empty(len(order), np.int64)
-    entry[order] = place[np.cumsum(new) - 1]
-    sample = sample[rank]
+    entry[order] = place[group]
+    owner, sample = known[lowest], sample[rank]
     return Block(row, first, last, entry, bucket[rank], anchor[sample], digest[sample], owner[rank], sample)
 
 
