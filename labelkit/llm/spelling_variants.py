@@ -50,13 +50,15 @@ def signatures(word: Column, length: Column) -> Column:
 
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of distinct words (``word``, ``n``) that differ by exactly one inserted, deleted or
-    replaced character, in both directions: ``word``, ``n``, ``near``, ``near_n``."""
+    replaced character, in both directions: ``word``, ``n``, ``near``, ``near_n``.
+
+    A table of words is small on disk, but its grams are not, so neither side is broadcast."""
     size = F.length("word")
     chunks = words.select(F.struct("word", "n").alias("a"), F.explode(signatures(F.col("word"), size)).alias("chunk"))
     both = F.concat(signatures(F.col("word"), size), signatures(F.col("word"), size - 1))
     grams = words.select(F.struct("word", "n").alias("b"), F.explode(both).alias("chunk"))
     longer = F.length("b.word") > F.length("a.word")
-    pairs = chunks.join(grams, "chunk").where(longer | (F.length("b.word") == F.length("a.word")) & (F.col("a.word") < F.col("b.word")))
+    pairs = chunks.join(grams.hint("merge"), "chunk").where(longer | (F.length("b.word") == F.length("a.word")) & (F.col("a.word") < F.col("b.word")))
     pairs = pairs.where(F.levenshtein("a.word", "b.word", 1) == 1).select("a", "b").distinct()
     ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("way")
     return pairs.select(ways).select("way.a.word", "way.a.n", F.col("way.b.word").alias("near"), F.col("way.b.n").alias("near_n"))
@@ -71,7 +73,7 @@ def spelling_variants(words: DataFrame, factor: int = 2) -> DataFrame:
     words = settle(words.where("word is not null").select("word", F.col("n").cast("long").alias("n")))
     best = F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best")
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best)
-    table = words.join(near, "word", "left")
+    table = words.join(near.hint("merge"), "word", "left")
     follows = -F.col("best.rank") >= factor * F.col("n")
     table = settle(
         table.select(
@@ -86,9 +88,9 @@ def spelling_variants(words: DataFrame, factor: int = 2) -> DataFrame:
     links = table.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         ahead = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        links = settle(links.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        links = settle(links.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         if links.where("moved").isEmpty():
             break
         links = links.select("word", "root")
-    out = table.join(links.select("word", "root"), "word", "left")
+    out = table.join(links.select("word", "root").hint("merge"), "word", "left")
     return out.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -134,3 +134,8 @@ def test_words_are_counted_with_plain_letters_lowered(spark, nothing):
     got = spelling_variants.count_words(table, min_count=3).collect()
     assert {tuple(r) for r in got} == {("große", 3), ("Ähren", 4)}
     assert spelling_variants.count_words(nothing).count() == 0
+
+
+def test_grams_of_a_small_word_table_are_not_broadcast(spark, capsys):
+    spelling_variants.near_words(spark.createDataFrame([("abcde", 3), ("abcdf", 3)], "word string, n bigint")).explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
