@@ -18,7 +18,6 @@ from labelkit.functions.paths import patient_of
 from labelkit.operators import auc as aucs
 from labelkit.operators import classification as cls
 from labelkit.operators import scores as sc
-from labelkit.operators.joins import join_null_safe
 from labelkit.sources.tables import read_table
 from labelkit.vocab import LABELS
 
@@ -172,22 +171,22 @@ def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- batch metrics and history --------------------------------------------
 
 
-def batch_padded_auc_table(cells: DataFrame) -> DataFrame:
-    return aucs.padded_auc(sc.finite_cells(cells), [*GB, "label"])
+def batch_label_table(rows: DataFrame) -> DataFrame:
+    """Per batch and label: finite cells, padded AUC and summed cross-entropy."""
+    wide = rows.select(*GB, *(sc.fixed_length(c, len(LABELS)).alias(c) for c in ("y", "scores")))
+    return aucs.batch_metrics(wide, GB, LABELS)
 
 
 def batch_padded_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The padded per-batch AUC the training loop reports."""
-    return batch_padded_auc_table(_cells(spark, data_dir)).select(*GB, "label", "n", "auc")
+    return batch_label_table(scored_rows(spark, data_dir)).select(*GB, "label", "n", "auc")
 
 
 def batch_table(rows: DataFrame) -> DataFrame:
     """Per batch: rows with a finite cell, cross-entropy and padded macro AUC."""
-    loss = sc.row_losses(rows).groupBy(*GB).agg(
-        F.count(F.lit(1)).alias("rows"), (F.sum("loss_sum") / F.sum("m")).alias("loss")
+    return batch_label_table(rows).groupBy(*GB).agg(
+        F.max("rows").alias("rows"), (F.sum("loss_sum") / F.sum("n")).alias("loss"), exact_mean(F.col("auc")).alias("auc")
     )
-    auc = batch_padded_auc_table(sc.to_cells(rows)).groupBy(*GB).agg(exact_mean(F.col("auc")).alias("auc"))
-    return join_null_safe(loss, auc, GB, "left")
 
 
 def epoch_table(batches: DataFrame) -> DataFrame:
@@ -223,7 +222,7 @@ def running_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_label_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and label, the padded AUC and its unweighted running mean."""
-    p = batch_padded_auc_table(_cells(spark, data_dir))
+    p = batch_label_table(scored_rows(spark, data_dir))
     w = Window.partitionBy(*G, "label").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return p.select(*GB, "label", "auc", F.avg("auc").over(w).alias("running_auc"))
 
@@ -255,6 +254,11 @@ def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning_curves_table(epoch_metrics(spark, data_dir))
 
 
+def valid_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The epoch metrics of the validation side; no other rows are read."""
+    return epoch_table(batch_table(scored_rows(spark, data_dir).where(F.col("split") == "valid")))
+
+
 def best_so_far(valid: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("run_id").orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
     best_before = F.greatest(F.lit(0.0), F.coalesce(F.max("auc").over(earlier), F.lit(0.0)))
@@ -266,8 +270,7 @@ def best_so_far(valid: DataFrame) -> DataFrame:
 def best_so_far_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Epochs whose validation AUC strictly beats all earlier ones (and 0),
     that is, the epochs at which a checkpoint is saved."""
-    e = epoch_metrics(spark, data_dir).where(F.col("split") == "valid")
-    return best_so_far(e.select("run_id", "epoch", "auc"))
+    return best_so_far(valid_epochs(spark, data_dir).select("run_id", "epoch", "auc"))
 
 
 def best_of(valid: DataFrame, key: str = "run_id") -> DataFrame:
@@ -283,8 +286,7 @@ def best_of(valid: DataFrame, key: str = "run_id") -> DataFrame:
 
 def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The epoch each run keeps for testing."""
-    e = epoch_metrics(spark, data_dir).where(F.col("split") == "valid")
-    return best_of(e)
+    return best_of(valid_epochs(spark, data_dir))
 
 
 # --- run-level reports ----------------------------------------------------
@@ -582,13 +584,17 @@ def study_level_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     the highest score among its views (finite scores only) and its target is
     the views' common target (the highest, if they disagree). Cells with a
     target other than 0 or 1 are left out, ties count one half."""
-    cells = sc.finite_cells(_cells(spark, data_dir)).withColumn("study", study_of_path("path"))
-    per_study = (
-        cells.where(F.col("study").isNotNull())
-        .groupBy(*G, "label", "study")
-        .agg(F.max("score").alias("score"), F.max("y").alias("y"), F.count(F.lit(1)).alias("views"))
-    )
-    hard = per_study.where(F.col("y").isin(0.0, 1.0))
+    rows = scored_rows(spark, data_dir).withColumn("study", study_of_path("path")).where(F.col("study").isNotNull())
+    rows = rows.select(*G, "study", *(sc.fixed_length(c, len(LABELS)).alias(c) for c in ("y", "scores")))
+    # whole rows are grouped, not cells, so that each study is shuffled once for all labels
+    best = []
+    for i in range(len(LABELS)):
+        score, y = F.col("scores")[i], F.col("y")[i]
+        found = is_finite(score)
+        best += [F.max(F.when(found, score)).alias(f"s{i}"), F.max(F.when(found, y)).alias(f"y{i}"), F.count_if(found).alias(f"v{i}")]
+    cells = F.array(*(F.struct(F.lit(n).alias("label"), F.col(f"s{i}").alias("score"), F.col(f"y{i}").alias("y"), F.col(f"v{i}").alias("views")) for i, n in enumerate(LABELS)))
+    per_study = rows.groupBy(*G, "study").agg(*best).select(*G, F.inline(cells))
+    hard = per_study.where((F.col("views") > 0) & F.col("y").isin(0.0, 1.0))
     c = aucs.auc_counts(hard, GL, cell_sums={"views": F.col("views")})
     return c.select(
         *GL,

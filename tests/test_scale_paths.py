@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelkit.functions import pixels
-from labelkit.operators import auc, heads, images, splits
+from labelkit.operators import auc, heads, images, scores, splits
 from labelkit.sources import merge
 from labelkit.sources.tables import SCORES_SCHEMA
 
@@ -91,3 +91,17 @@ def test_increments_merge_in_any_order(spark, tmp_path, order):
     for number in order:
         merged = merge.merge_increment(spark, str(tmp_path / "t"), parts[number], number)
     assert sorted((r["path"], r["scores"]) for r in merged.collect()) == [("a", [0.1]), ("b", [0.2])]
+
+
+def test_batch_metrics_from_whole_rows_equal_those_from_cells(spark, capsys):
+    rng = np.random.default_rng(3)
+    pick = lambda values: [values[i] for i in rng.integers(0, len(values), 3)]
+    made = [(int(i % 4), None if i % 4 == 3 else 1, pick([0.0, 1.0, 0.66, None]), pick([0.0, 0.2, 0.5, 1.0, None, float("nan")])) for i in range(60)]
+    rows = spark.createDataFrame(made + [(9, 1, [0.0] * 3, [None] * 3)], "batch int, epoch int, y array<double>, scores array<double>")
+    keys, labels = ["batch", "epoch"], ["a", "b", "c"]
+    cells = scores.finite_cells(scores.to_cells(rows, labels, keep=keys))
+    want = {tuple(r) for r in auc.padded_auc(cells, [*keys, "label"]).collect()}
+    found = auc.batch_metrics(rows, keys, labels)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert {(r["batch"], r["epoch"], r["label"], r["n"], r["auc"]) for r in found.collect()} == want
