@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from labelkit.operators.heads import row_blocks
 
+#: Rows that a block of queries meets at a time.
+ROWS = 1024
 _FOUND = pa.schema([("path", pa.string()), ("neighbour", pa.string()), ("similarity", pa.float64())])
 
 
@@ -38,15 +40,17 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int = 10, block: int = 2048)
     def search(paths: list[str], vectors: np.ndarray):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = _FOUND.empty_table()
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
-                names = batch.column("path").cast(pa.string())
-                x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            for part in (batch.slice(i, ROWS) for batch in batches for i in range(0, batch.num_rows, ROWS)):
+                part = part.take(pc.sort_indices(part.column("path")))
+                names = part.column("path").cast(pa.string())
+                x = part.column("x").flatten().to_numpy(zero_copy_only=False).reshape(part.num_rows, -1)
                 alike = np.round(vectors @ _unit(x).T, 12)
-                # one more than needed, since the query itself may be among them
-                least = np.partition(alike, -min(k + 1, len(x)), axis=1)[:, -min(k + 1, len(x))]
-                query, row = np.nonzero(alike >= least[:, None])
+                # one more than needed, since the query itself may be among them; of equal ones the first by name
+                most = min(k + 1, len(x))
+                least = np.partition(alike, -most, axis=1)[:, -most, None]
+                above, tied = alike > least, alike == least
+                tied &= tied.cumsum(axis=1) <= most - above.sum(axis=1, keepdims=True)
+                query, row = np.nonzero(above | tied)
                 new = pa.table([pa.array(paths, pa.string()).take(query), names.take(row), pa.array(alike[query, row])], schema=_FOUND)
                 new = new.filter(pc.not_equal(new.column("path"), new.column("neighbour")))
                 best = _closest(pa.concat_tables([best, new]), k)

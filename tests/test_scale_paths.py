@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelkit.functions import pixels
-from labelkit.operators import auc, heads, images, scores, splits
+from labelkit.operators import auc, heads, images, neighbours, scores, splits
 from labelkit.sources import merge
 from labelkit.sources.tables import SCORES_SCHEMA
 
@@ -105,3 +105,10 @@ def test_batch_metrics_from_whole_rows_equal_those_from_cells(spark, capsys):
     found.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert {(r["batch"], r["epoch"], r["label"], r["n"], r["auc"]) for r in found.collect()} == want
+
+
+def test_equal_neighbours_are_cut_to_the_first_by_name(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ROWS", 7)
+    rows = spark.createDataFrame([(f"r{i:03}", [1.0, float(i % 2)]) for i in range(100)], "path string, x array<double>")
+    got = neighbours.nearest(rows.where("path = 'r000'"), rows, k=3).orderBy("rank").collect()
+    assert [r["neighbour"] for r in got] == ["r002", "r004", "r006"]
