@@ -182,7 +182,7 @@ def _tensor_batches(
     as_bytes: bool = False,
 ):
     """Arrow function emitting (origin, [extra...], height, width, tensor);
-    with ``as_bytes`` the tensor is packed little-endian float32 bytes."""
+    with ``as_bytes`` the tensor is compressed without loss (see ``unpack_tensor``)."""
     tensor_type = pa.binary() if as_bytes else pa.list_(pa.float32())
     fields = [("origin", pa.string()), *extra, ("height", pa.int32()), ("width", pa.int32()), ("tensor", tensor_type)]
     arrow = pa.schema(fields)
@@ -203,7 +203,7 @@ def _tensor_batches(
             cols = [pa.array([r["origin"] for r in rows], pa.string())]
             cols += [pa.array([r[name] for r in rows], typ) for name, typ in extra]
             if as_bytes:
-                tensor = pa.array([t.astype("<f4").tobytes() for t in tensors], pa.binary())
+                tensor = pa.array([pixels.pack_tensor(t, h, w) for t, h, w in zip(tensors, heights, widths)], pa.binary())
             else:
                 tensor = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.float32()))
             cols += [pa.array(heights, pa.int32()), pa.array(widths, pa.int32()), tensor]
@@ -359,10 +359,11 @@ def labelled_tensors(rows: DataFrame, transform: PixelStep) -> DataFrame:
 
 
 def preprocess_images(
-    images: DataFrame, mean: Sequence[float], std: Sequence[float], size: int = 224, transform: PixelStep | None = None
+    images: DataFrame, mean: Sequence[float], std: Sequence[float], size: int = 224, transform: PixelStep | None = None, packed: bool = False
 ) -> DataFrame:
     """Evaluation chain: RGB, resize to ``size``, the caller's ``transform`` if any, channel-first
-    floats in [0, 1], normalized by the given channel statistics. One Arrow pass."""
+    floats in [0, 1], normalized by the given channel statistics. One Arrow pass. With
+    ``packed``, tensors are compressed without loss, for storage."""
     mean, std = tuple(float(v) for v in mean), tuple(float(v) for v in std)
 
     def make(row):
@@ -371,7 +372,8 @@ def preprocess_images(
         return size, size, pixels.to_tensor(transform(rgb) if transform else rgb, mean, std)
 
     src = unique_images(decodable(images)).select(*IMAGE_COLS)
-    return src.mapInArrow(_tensor_batches(make), TENSOR_SCHEMA)
+    schema = T.StructType([*TENSOR_SCHEMA.fields[:3], T.StructField("tensor", T.BinaryType())]) if packed else TENSOR_SCHEMA
+    return src.mapInArrow(_tensor_batches(make, as_bytes=packed), schema)
 
 
 def augment_images(
@@ -387,9 +389,8 @@ def augment_images(
     random flip, then with probability one half both colour jitter and a
     random resized crop, the caller's ``transform`` if any, tensor, normalize. Draws come from seeded hashes of
     (epoch, origin), so every epoch differs and reruns repeat exactly. The
-    tensor (3 x size x size, channel first) is packed as little-endian float32
-    bytes, the compact layout for training input (one row per image and
-    epoch)."""
+    tensor (3 x size x size, channel first, float32) is compressed without
+    loss; ``unpack_tensor`` reads it (one row per image and epoch)."""
     mean, std = tuple(float(v) for v in mean), tuple(float(v) for v in std)
     src = with_flip_flags(unique_images(decodable(images)).select(*IMAGE_COLS), epochs, seed)
     src = src.withColumn("_apply", seeded_hash(seed, F.col("epoch"), F.lit("apply"), F.col("origin")) < F.lit(2**31))
@@ -432,4 +433,4 @@ def attach_images(listed: DataFrame, images: DataFrame, root: str = IMAGE_PREFIX
 
 def unpack_tensor(data: bytes) -> np.ndarray:
     """The float32 values of a packed tensor."""
-    return np.frombuffer(data, dtype="<f4")
+    return pixels.unpack_tensor(data)

@@ -195,9 +195,10 @@ def run_labelled_tensors(spark: SparkSession, data_dir: str, out_dir: str, trans
 
 def preprocess_images(spark: SparkSession, data_dir: str, transform: im.PixelStep | None = None) -> DataFrame:
     """Evaluation tensors (224 x 224) of every decodable image, normalized by
-    the training images' channel statistics."""
+    the training images' channel statistics and compressed without loss
+    (``unpack_tensor`` reads them)."""
     s = _train_stats(spark, data_dir)
-    return im.preprocess_images(_images(spark, data_dir), s[:3], s[3:], transform=transform)
+    return im.preprocess_images(_images(spark, data_dir), s[:3], s[3:], transform=transform, packed=True)
 
 
 def augment_images(spark: SparkSession, data_dir: str, transform: im.PixelStep | None = None) -> DataFrame:
@@ -212,6 +213,7 @@ def batch_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     from labelkit.operators.inference import batch_infer as infer
     from labelkit.operators.inference import pooled_projection_network
 
-    tensors = preprocess_images(spark, data_dir)
+    s = _train_stats(spark, data_dir)
+    tensors = im.preprocess_images(_images(spark, data_dir), s[:3], s[3:])
     out = infer(tensors, pooled_projection_network(), "tensor", "scores", input_size=3 * 224 * 224)
     return out.select("origin", "scores")

@@ -162,3 +162,13 @@ def test_labelled_tensors_pair_images_with_targets(spark, tmp_path):
     doubled = image_jobs.labelled_tensors(spark, str(data), transform=lambda rgb: rgb / 127.5)
     assert max(max(r["tensor"]) for r in doubled.collect()) == 2.0
     assert pixels.stretch_contrast(np.full((1, 1, 3), 7, np.uint8)).max() == 0
+
+
+def test_packed_tensors_are_small_and_lossless():
+    ramp = np.add.outer(np.arange(64), np.arange(64)).astype(np.uint8)
+    smooth = pixels.to_tensor(np.stack([ramp, ramp // 2, 255 - ramp], axis=2), (0.5, 0.4, 0.3), (0.2, 0.3, 0.4))
+    packed = pixels.pack_tensor(smooth, 64, 64)
+    assert np.array_equal(pixels.unpack_tensor(packed), smooth) and len(packed) < smooth.nbytes / 8
+    free = np.random.default_rng(1).normal(size=3 * 20 * 30).astype(np.float32)
+    free[:3] = np.nan, -0.0, np.inf
+    assert pixels.unpack_tensor(pixels.pack_tensor(free, 20, 30)).tobytes() == free.tobytes()
