@@ -4,7 +4,9 @@ Byte strings of ``length`` are brought together by an anchor that each contains:
 smallest hash of the short byte runs in it. Neighbouring strings with the same anchor form a
 segment. Documents are dealt to blocks, and each block sends the hashes of its distinct
 segments, but no text, to be matched by anchor. What comes back is two bits a segment: whether an
-earlier document holds all of it, and whether an earlier one has its anchor in other text.
+earlier document holds all of it, and whether another one has its anchor and the text on one side of
+it in other text. A common phrase alone is not enough, so the share of such segments does not grow
+with the number of documents.
 
 Only the latter segments travel as bytes, once each however many copies there are. They are
 sorted in shards, and the shards' transforms are merged by refining their interleave one
@@ -36,11 +38,15 @@ BLOCK_BYTES = 1 << 23
 _BYTE = np.random.default_rng(13).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def segments_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def segments_of(data: np.ndarray, offsets: np.ndarray, length: int, with_sides: bool = False) -> tuple[np.ndarray, ...]:
     """Row, anchor, digest, first and last start (in the row) of every segment: a run of strings of
-    ``length`` bytes that share their anchor's place. Each string of a row lies in one segment."""
+    ``length`` bytes that share their anchor's place. Each string of a row lies in one segment.
+
+    A string reaches past its anchor, on one side or the other, by half of its remaining bytes. So
+    segments share a string only if they agree in such a piece left or right of the anchor. The
+    last array, ``with_sides``, holds short hashes of both pieces, or 0 where a segment ends before."""
     if len(data) < length:
-        return (np.empty(0, np.int64),) * 5
+        return (np.empty(0, np.int64),) * 5 + (np.empty(0, np.int32),) * with_sides
     hashes = run_hasher(_BYTE[data])
     grams = len(data) - ANCHOR + 1
     lowest = hashes(slice(0, grams), slice(ANCHOR, None)) >> np.uint64(32) << np.uint64(32) | np.arange(grams, dtype=np.uint64)
@@ -52,13 +58,20 @@ def segments_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(lowest)]
     starts = np.flatnonzero(np.arange(len(lowest)) + length <= offsets[row + 1])
     if not len(starts):
-        return (np.empty(0, np.int64),) * 5
+        return (np.empty(0, np.int64),) * 5 + (np.empty(0, np.int32),) * with_sides
     picked = lowest[starts]
     begin = np.flatnonzero(np.r_[True, (picked[1:] != picked[:-1]) | (np.diff(starts) != 1)])
     first, last = starts[begin], starts[np.r_[begin[1:], len(starts)] - 1]
     digest = hashes(first, last + length).view(np.int64)
-    row = row[first]
-    return row, (picked[begin] >> np.uint64(32)).astype(np.int64), digest, first - offsets[row], last - offsets[row]
+    found = row[first], (picked[begin] >> np.uint64(32)).astype(np.int64), digest, first - offsets[row[first]], last - offsets[row[first]]
+    if not with_sides:
+        return found
+    at, half = (picked[begin] & np.uint64(0xFFFFFFFF)).astype(np.int64), (length - ANCHOR) // 2
+    sides = np.zeros((len(first), 2), np.uint16)
+    for side, low in enumerate((at - half, at + ANCHOR)):
+        whole = np.flatnonzero((low >= first) & (low + half <= last + length))
+        sides[whole, side] = np.maximum(hashes(low[whole], low[whole] + half) >> np.uint64(48), 1)
+    return *found, sides.view(np.int32).ravel()
 
 
 def to_planes(values: np.ndarray) -> bytes:
@@ -82,6 +95,7 @@ class Block(NamedTuple):
     bucket: np.ndarray
     anchor: np.ndarray
     digest: np.ndarray
+    sides: np.ndarray
     owner: np.ndarray
     sample: np.ndarray
 
@@ -91,9 +105,9 @@ def read_block(table: pa.Table, length: int, buckets: int) -> Block:
     entry, taken from its owner."""
     ids = table.column("id").to_numpy()
     text = table.column("text").cast(pa.large_string()).combine_chunks()
-    parts = [(begin, segments_of(data, offsets, length)) for begin, data, offsets in chunks(text)]
+    parts = [(begin, segments_of(data, offsets, length, with_sides=True)) for begin, data, offsets in chunks(text)]
     row = np.concatenate([begin + p[0] for begin, p in parts])
-    anchor, digest, first, last = (np.concatenate([p[i] for _, p in parts]) for i in range(1, 5))
+    anchor, digest, first, last, sides = (np.concatenate([p[i] for _, p in parts]) for i in range(1, 6))
     # equal digests mean equal segments, so one sort of plain numbers brings all copies together
     known, holder = np.unique(ids, return_inverse=True)
     order = np.argsort(digest)
@@ -110,14 +124,14 @@ def read_block(table: pa.Table, length: int, buckets: int) -> Block:
     entry = np.empty(len(order), np.int64)
     entry[order] = place[group]
     owner, sample = known[lowest], sample[rank]
-    return Block(row, first, last, entry, bucket[rank], anchor[sample], digest[sample], owner[rank], sample)
+    return Block(row, first, last, entry, bucket[rank], anchor[sample], digest[sample], sides[sample], owner[rank], sample)
 
 
 def match_entries(table: pa.Table) -> pa.Table:
     """For the entries of all blocks in one bucket, two bit strings a block: ``repeated`` (an earlier
     document of another block holds the segment) and ``unclear`` (the entry stands for all copies
-    of its segment, and different segments of other documents share its anchor)."""
-    anchors, digests = (table.column(c).combine_chunks() for c in ("anchors", "digests"))
+    of its segment, and different segments of other documents share its anchor and a side of it)."""
+    anchors, digests, sides = (table.column(c).combine_chunks() for c in ("anchors", "digests", "sides"))
     sizes = anchors.value_lengths().to_numpy()
     anchor, digest = anchors.flatten().to_numpy(), digests.flatten().to_numpy()
     owner = np.concatenate([from_planes(x) for x in table.column("owners").to_pylist()])
@@ -130,7 +144,18 @@ def match_entries(table: pa.Table) -> pa.Table:
     several = np.minimum.reduceat(lowest, begin) != np.maximum.reduceat(lowest, begin)
     marks = np.zeros((2, len(order)), bool)
     marks[0, order] = lowest[np.cumsum(new) - 1] < owner
-    marks[1, order] = new & several[np.cumsum(other) - 1]
+    group = np.cumsum(other) - 1
+    tried = np.flatnonzero(new & several[group])
+    pieces = np.ascontiguousarray(sides.flatten().to_numpy()[order[tried]]).view(np.uint16).reshape(-1, 2)
+    for piece in pieces.T:
+        some = tried[piece > 0]
+        if len(some):
+            place = group[some] << 16 | piece[piece > 0]
+            by_place = np.argsort(place)
+            some, place = some[by_place], place[by_place]
+            begin = np.flatnonzero(np.diff(place, prepend=-1))
+            several = np.minimum.reduceat(owner[some], begin) != np.maximum.reduceat(owner[some], begin)
+            marks[1, order[some]] |= np.repeat(several, np.diff(begin, append=len(some)))
     cuts = np.cumsum(sizes)[:-1]
     repeated, unclear = ([np.packbits(m).tobytes() for m in np.split(x, cuts)] for x in marks)
     columns = {"repeated": pa.array(repeated, pa.binary()), "unclear": pa.array(unclear, pa.binary())}
@@ -269,11 +294,13 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
         held, begin = np.unique(block.bucket, return_index=True)
         ends = pa.array(np.r_[begin, len(block.bucket)].astype(np.int32))
         anchors, digests = (pa.ListArray.from_arrays(ends, pa.array(x)) for x in (block.anchor.astype(np.uint32).view(np.int32), block.digest))
+        sides = pa.ListArray.from_arrays(ends, pa.array(block.sides))
         owners = pa.array([to_planes(x) for x in np.split(block.owner, begin[1:])] if len(held) else [], pa.binary())
         number = pa.array(np.full(len(held), table.column("block")[0].as_py(), np.int32))
-        return pa.table([pa.array(held.astype(np.int32)), number, anchors, digests, owners], ["bucket", "block", "anchors", "digests", "owners"])
+        columns = {"bucket": pa.array(held.astype(np.int32)), "block": number, "anchors": anchors, "digests": digests}
+        return pa.table(columns | {"sides": sides, "owners": owners})
 
-    entries = known.groupBy("block").applyInArrow(send, "bucket int, block int, anchors array<int>, digests array<bigint>, owners binary")
+    entries = known.groupBy("block").applyInArrow(send, "bucket int, block int, anchors array<int>, digests array<bigint>, sides array<int>, owners binary")
     marks = entries.groupBy("bucket").applyInArrow(match_entries, "block int, bucket int, repeated binary, unclear binary")
 
     def fetch(table: pa.Table, marks: pa.Table) -> pa.Table:

@@ -321,3 +321,20 @@ def test_quality_on_held_out_labels(spark, sf001):
     good = (F.col("l.quality") == 1) & (F.col("l.toxic") == 0)
     right, n = judged.alias("j").join(held.alias("l"), "doc_id").agg(F.avg((F.col("j.kept") == good).cast("int")), F.count("*")).first()
     assert n > 50 and right > 0.93
+
+
+def test_a_phrase_in_other_text_is_no_reason_to_compare_segments():
+    def unclear(*texts):
+        parts = [repeated_text.segments_of(np.frombuffer(t, np.uint8), np.array([0, len(t)]), 50, with_sides=True) for t in texts]
+        anchors, digests, sides = ([p[i] for p in parts] for i in (1, 2, 5))
+        owners = [repeated_text.to_planes(np.full(len(a), i)) for i, a in enumerate(anchors)]
+        table = pa.table({"block": range(len(texts)), "bucket": [0] * len(texts), "anchors": anchors, "digests": digests, "sides": sides, "owners": owners})
+        marks = repeated_text.match_entries(table).column("unclear").to_pylist()
+        return [int(np.unpackbits(np.frombuffer(m, np.uint8)).sum()) for m in marks]
+
+    # random letters made up for the test
+    a, b, c, d, shared = (bytes(np.random.default_rng(i).integers(97, 123, 60, np.uint8)) for i in range(5))
+    for n in range(20, 35):
+        assert unclear(a + shared[:n] + b, c + shared[:n] + d) == [0, 0]
+    for n in range(50, 61):
+        assert min(unclear(a + shared[:n] + b, c + shared[:n] + d)) > 0
