@@ -254,14 +254,15 @@ _IMAGE_ARROW = pa.schema(
 )
 
 
-def _as_bgr_row(row: dict, rgb: np.ndarray) -> dict:
+def _as_bgr_row(row: dict, rgb: np.ndarray, packed: bool = False) -> dict:
+    data = pixels.encode_bgr(rgb)
     return {
         "origin": row["origin"],
         "height": int(rgb.shape[0]),
         "width": int(rgb.shape[1]),
         "nChannels": 3,
         "mode": 16,
-        "data": pixels.encode_bgr(rgb),
+        "data": pixels.pack_pixels(data, *rgb.shape) if packed else data,
     }
 
 
@@ -294,14 +295,15 @@ def flip_images(images: DataFrame, epochs: Sequence[int] = tuple(range(10)), see
     return _map_rows(src.select("epoch", "flipped", *IMAGE_COLS), fn, schema, arrow)
 
 
-def resize_images(images: DataFrame, size: int = 224) -> DataFrame:
+def resize_images(images: DataFrame, size: int = 224, packed: bool = False) -> DataFrame:
     """Resize to ``size`` x ``size`` RGB with antialiased bilinear
     interpolation, ignoring aspect ratio; output in the image-source layout
-    (BGR bytes, mode 16)."""
+    (BGR bytes, mode 16). With ``packed``, the bytes are compressed without
+    loss, for storage (see ``unpack_pixels``)."""
 
     def fn(row):
         rgb = pixels.decode_rgb(row["data"], row["height"], row["width"], row["nChannels"])
-        return [_as_bgr_row(row, pixels.resize(rgb, size, size))]
+        return [_as_bgr_row(row, pixels.resize(rgb, size, size), packed)]
 
     return _map_rows(unique_images(decodable(images)).select(*IMAGE_COLS), fn, IMAGE_SCHEMA, _IMAGE_ARROW)
 
@@ -310,17 +312,19 @@ def _row_rng(row: dict, key: str = "_rs") -> np.random.Generator:
     return np.random.default_rng(int(row[key]))
 
 
-def random_resized_crop(images: DataFrame, size: int = 224, seed: str = DEFAULT_SEED, epoch: int = 0) -> DataFrame:
+def random_resized_crop(
+    images: DataFrame, size: int = 224, seed: str = DEFAULT_SEED, epoch: int = 0, packed: bool = False
+) -> DataFrame:
     """Crop a random box of 85-100% of the area at aspect ratio 3/4 to 4/3,
     then resize it to ``size`` x ``size``. The box is drawn from the seeded
-    hash of (epoch, origin)."""
+    hash of (epoch, origin). ``packed`` is that of ``resize_images``."""
     src = unique_images(decodable(images)).select(*IMAGE_COLS)
     src = src.withColumn("_rs", seeded_hash(seed, F.lit(epoch), F.lit("crop"), F.col("origin")))
 
     def fn(row):
         rgb = pixels.decode_rgb(row["data"], row["height"], row["width"], row["nChannels"])
         box = pixels.crop_box(rgb.shape[0], rgb.shape[1], _row_rng(row))
-        return [_as_bgr_row(row, pixels.resize(rgb, size, size, box))]
+        return [_as_bgr_row(row, pixels.resize(rgb, size, size, box), packed)]
 
     return _map_rows(src, fn, IMAGE_SCHEMA, _IMAGE_ARROW)
 
@@ -431,6 +435,11 @@ def attach_images(listed: DataFrame, images: DataFrame, root: str = IMAGE_PREFIX
     return with_image, missing
 
 
+def unpack_pixels(data: bytes) -> bytes:
+    """The image-source bytes of a packed image."""
+    return pixels.unpack_pixels(data)
+
+
 def unpack_tensor(data: bytes) -> np.ndarray:
     """The float32 values of a packed tensor."""
     return pixels.unpack_tensor(data)

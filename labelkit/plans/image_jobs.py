@@ -154,8 +154,9 @@ def flip_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resize_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every decodable image resized to 224 x 224."""
-    return im.resize_images(_images(spark, data_dir))
+    """Every decodable image resized to 224 x 224, its bytes compressed
+    without loss (``unpack_pixels`` reads them)."""
+    return im.resize_images(_images(spark, data_dir), packed=True)
 
 
 def random_resized_crop(spark: SparkSession, data_dir: str) -> DataFrame:
