@@ -160,8 +160,9 @@ def resize_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_resized_crop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A random 85-100% crop of each image resized to 224 x 224."""
-    return im.random_resized_crop(_images(spark, data_dir))
+    """A random 85-100% crop of each image resized to 224 x 224, compressed
+    like those of ``resize_images``."""
+    return im.random_resized_crop(_images(spark, data_dir), packed=True)
 
 
 def color_jitter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,7 +178,7 @@ def test_resized_images_are_stored_small_and_lossless(spark, tmp_path):
     ramp = np.add.outer(np.arange(40), np.arange(30)).astype(np.uint8)
     shaded = (IMAGE_PREFIX + "cxr-small/train/p6/s1/ramp.jpg", 40, 30, 1, 0, ramp.tobytes())
     _images(spark, [shaded]).write.parquet(str(tmp_path / "images.parquet"))
-    for job, plain in ((image_jobs.resize_images, im.resize_images),):
+    for job, plain in ((image_jobs.resize_images, im.resize_images), (image_jobs.random_resized_crop, im.random_resized_crop)):
         want = {r["origin"]: bytes(r["data"]) for r in plain(_images(spark, [shaded])).collect()}
         got = {r["origin"]: r["data"] for r in job(spark, str(tmp_path)).collect()}
         assert {k: im.unpack_pixels(v) for k, v in got.items()} == want and len(want) == 3
