@@ -2,8 +2,10 @@
 image, several blocks of heads, increments out of order."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from labelkit.functions import pixels
 from labelkit.operators import auc, heads, images, neighbours, scores, splits
@@ -112,3 +114,20 @@ def test_equal_neighbours_are_cut_to_the_first_by_name(spark, monkeypatch):
     rows = spark.createDataFrame([(f"r{i:03}", [1.0, float(i % 2)]) for i in range(100)], "path string, x array<double>")
     got = neighbours.nearest(rows.where("path = 'r000'"), rows, k=3).orderBy("rank").collect()
     assert [r["neighbour"] for r in got] == ["r002", "r004", "r006"]
+
+
+def test_scores_come_in_small_batches(monkeypatch):
+    class Samples:
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, function, schema):
+            return function
+
+    monkeypatch.setattr(heads, "BATCH_SCORES", 60)
+    W = np.random.default_rng(5).normal(size=(7, 3))
+    X = np.random.default_rng(6).normal(size=(50, 2))
+    score = heads.score_matrix_rows(Samples(), W, [(i,) for i in range(7)], [("head", T.IntegerType(), pa.int32())], logit=True)
+    made = list(score(iter([pa.RecordBatch.from_arrays([pa.array(X.tolist())], names=["x"])])))
+    assert max(b.num_rows for b in made) <= 60
+    assert np.allclose(np.concatenate([b.column("score") for b in made]).reshape(50, 7), X @ W[:, :2].T + W[:, 2])
