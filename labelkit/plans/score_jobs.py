@@ -595,7 +595,7 @@ def study_level_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = F.array(*(F.struct(F.lit(n).alias("label"), F.col(f"s{i}").alias("score"), F.col(f"y{i}").alias("y"), F.col(f"v{i}").alias("views")) for i, n in enumerate(LABELS)))
     per_study = rows.groupBy(*G, "study").agg(*best).select(*G, F.inline(cells))
     hard = per_study.where((F.col("views") > 0) & F.col("y").isin(0.0, 1.0))
-    c = aucs.auc_counts(hard, GL, cell_sums={"views": F.col("views")})
+    c = aucs.auc_counts(hard, GL, cell_sums={"views": F.col("views")}, few_ties=True)
     return c.select(
         *GL,
         F.col("P").alias("positive_studies"),

@@ -131,3 +131,13 @@ def test_scores_come_in_small_batches(monkeypatch):
     made = list(score(iter([pa.RecordBatch.from_arrays([pa.array(X.tolist())], names=["x"])])))
     assert max(b.num_rows for b in made) <= 60
     assert np.allclose(np.concatenate([b.column("score") for b in made]).reshape(50, 7), X @ W[:, :2].T + W[:, 2])
+
+
+def test_cells_with_few_ties_are_shuffled_once(spark):
+    rng = np.random.default_rng(8)
+    rows = [(None if g == 2 else int(g), float(y), float(s)) for g, y, s in zip(rng.integers(0, 3, 600), rng.integers(0, 2, 600), rng.integers(0, 90, 600) / 90)]
+    cells = spark.createDataFrame(rows, "g int, y double, score double")
+    plain, once = (auc.auc_counts(cells, ["g"], cell_sums={"n": F.lit(1)}, few_ties=few) for few in (False, True))
+    assert sorted(plain.collect(), key=str) == sorted(once.collect(), key=str)
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") for df in (plain, once)]
+    assert shuffles[1] == shuffles[0] - 1
