@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from labelkit.functions import pixels
 from labelkit.operators import images as im
@@ -109,6 +110,15 @@ def test_augment_repeats_for_seed(spark):
     assert all(im.unpack_tensor(r["tensor"]).size == 3 * 8 * 8 for r in a)
 
 
+def test_augmenting_spreads_the_images_of_one_file(spark, tmp_path, monkeypatch):
+    flat = [(f"{IMAGE_PREFIX}cxr-small/train/p{i}/s1/flat.jpg", 1, 1, 1, 0, bytes([i])) for i in range(40)]
+    _images(spark, flat).coalesce(1).write.parquet(str(tmp_path / "images"))
+    monkeypatch.setattr(im, "TASK_IMAGES", 10)
+    out = im.augment_images(spark.read.parquet(str(tmp_path / "images")), (0,) * 3, (1,) * 3, epochs=[0, 1, 2], size=4)
+    tasks = out.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 2 and sum(r["count"] for r in tasks) == 42 * 3
+
+
 def test_augment_without_draws_equals_preprocess(spark):
     """An epoch whose hashes pick neither flip nor jitter/crop gives exactly
     the evaluation tensor."""
@@ -174,6 +184,25 @@ def test_packed_tensors_are_small_and_lossless():
     assert pixels.unpack_tensor(pixels.pack_tensor(free, 20, 30)).tobytes() == free.tobytes()
 
 
+def test_image_tensors_are_packed_like_any_tensor():
+    rng = np.random.default_rng(4)
+    colour = rng.integers(40, 200, (9, 7, 3)).astype(np.uint8)
+    for rgb in (colour, np.repeat(colour[:, :, :1], 3, axis=2), colour / 255):
+        for std in ((0.2, 0.3, 0.4), (0.2, -0.3, 1e9)):
+            tensor = pixels.to_tensor(rgb, (0.5, 0.4, 0.3), std)
+            assert pixels.pack_image_tensor(rgb, (0.5, 0.4, 0.3), std) == pixels.pack_tensor(tensor, 9, 7)
+
+
+def test_grey_stays_grey_and_is_jittered_like_colour():
+    grey = np.repeat(np.random.default_rng(6).integers(0, 256, (8, 9, 1)).astype(np.uint8), 3, axis=2)
+    tinted = np.concatenate([grey, grey[:1]])
+    tinted[-1, :, 0] ^= 1
+    for order in ([0, 3, 2], [2, 0, 3]):
+        out = pixels.color_jitter(grey, 1.1, 1.0, 0.9, 0.1, order)
+        assert (out == out[:, :, :1]).all()
+        assert np.array_equal(out, pixels.color_jitter(tinted, 1.1, 1.0, 0.9, 0.1, order)[:-1])
+
+
 def test_resized_images_are_stored_small_and_lossless(spark, tmp_path):
     ramp = np.add.outer(np.arange(40), np.arange(30)).astype(np.uint8)
     shaded = (IMAGE_PREFIX + "cxr-small/train/p6/s1/ramp.jpg", 40, 30, 1, 0, ramp.tobytes())
